@@ -65,8 +65,7 @@ class Mart:
         """The last completed load (seq, load_date, dimension versions), or None."""
         if self._head is None:
             try:
-                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_root)
-                row = log.orderBy(F.col("seq").desc()).limit(1).collect()
+                row = self._log().orderBy(F.col("seq").desc()).limit(1).collect()
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
@@ -74,11 +73,14 @@ class Mart:
             self._head = row[0].asDict() if row else None
         return self._head
 
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commits_root}/*")
+
     def completed_loads(self) -> set:
-        """Load days with a commit."""
+        """Load days with a commit (one small row per load)."""
         if self.head() is None:
             return set()
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_root)
+        log = self._log()
         return {r.load_date for r in log.select("load_date").distinct().collect()
                 if r.load_date is not None}
 
@@ -88,8 +90,11 @@ class Mart:
         entry = {"seq": seq, "load_date": as_date(load_date) if load_date else None,
                  "dim_repo": versions["repo"], "dim_actor": versions["actor"],
                  "dim_org": versions["org"]}
-        (self.spark.createDataFrame([entry], COMMIT_SCHEMA).coalesce(1).write
-         .mode("overwrite").parquet(f"{self.commits_root}/seq={seq:08d}"))
+        row = self.spark.range(1).select(
+            F.lit(seq).cast("bigint").alias("seq"),
+            F.lit(entry["load_date"]).cast("date").alias("load_date"),
+            *[F.lit(versions[e]).alias(f"dim_{e}") for e in ("repo", "actor", "org")])
+        row.write.mode("overwrite").parquet(f"{self.commits_root}/{seq:08d}")
         self._head = entry
         return entry
 
@@ -110,20 +115,25 @@ class Mart:
     def fact(self) -> DataFrame:
         """The whole stored fact; filters on load_date and event_date prune folders."""
         return (self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root)
-                .parquet(self.fact_root))
+                .parquet(self.fact_root).select(*FACT_EVENTS_STORED.fieldNames()))
 
     def daily(self) -> DataFrame:
         """The whole daily aggregate."""
         return (self.spark.read.schema(DAILY_COUNTS).option("basePath", self.daily_root)
-                .parquet(self.daily_root))
+                .parquet(self.daily_root).select(*DAILY_COUNTS.fieldNames()))
 
     # ---- writers
     def write_dim(self, entity: str, df: DataFrame, seq: int) -> str:
-        """Write a new dimension version, rows kept together and sorted by key."""
+        """Write a new dimension version, each file sorted by key.
+
+        The upsert's join already hash-partitions rows by key; sorting inside those
+        partitions keeps each file's key range tight for min/max pruning without a
+        second, sampled range shuffle over the whole dimension.
+        """
         key = DIM_KEYS[entity]
         path = f"{self.dim_root(entity)}/v{seq:08d}"
-        (df.select(*DIM_SCHEMAS[entity].fieldNames()).repartitionByRange(key)
-         .sortWithinPartitions(key).write.mode("overwrite").parquet(path))
+        (df.select(*DIM_SCHEMAS[entity].fieldNames()).sortWithinPartitions(key)
+         .write.mode("overwrite").parquet(path))
         return path
 
     def write_fact_load(self, rows: DataFrame, day) -> None:
@@ -135,6 +145,18 @@ class Mart:
         (rows.select(*cols).sortWithinPartitions("event_date", "event_id")
          .write.mode("overwrite").partitionBy("event_date").parquet(path))
 
+    def clear_fact_load(self, day) -> None:
+        """Remove every fact row of load ``day``."""
+        empty = self.spark.createDataFrame([], FACT_EVENTS_STORED)
+        self.write_fact_load(empty, day)
+
+    def append_fact_load(self, rows: DataFrame, day) -> None:
+        """Append rows to load ``day``, columns matched by name."""
+        path = f"{self.fact_root}/load_date={as_date(day).isoformat()}"
+        cols = [f.name for f in FACT_EVENTS_STORED.fields if f.name != "load_date"]
+        (rows.select(*cols).sortWithinPartitions("event_date", "event_id")
+         .write.mode("append").partitionBy("event_date").parquet(path))
+
     def write_fact(self, fact: DataFrame) -> None:
         """Write a whole fact (used to start a mart from an existing one)."""
         (fact.select(*FACT_EVENTS_STORED.fieldNames())

@@ -19,13 +19,15 @@ already have a commit, so it resumes where a stopped run ended.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions.expressions import as_date, day_range, folder_day
 from eventmart.operators.dimensions import stage_to_source, upsert_entity
-from eventmart.operators.facts import daily_event_counts, filter_event_day
+from eventmart.operators.facts import daily_event_counts
 from eventmart.operators.latest import latest_entity
 from eventmart.operators.normalize import flatten_events, to_fact_rows
 from eventmart.sources.mart import DIM_SCHEMAS, Mart
@@ -98,7 +100,7 @@ def daily_counts_for_day(spark: SparkSession, mart: Mart, day,
     else:
         actor, org, repo = (spark.read.schema(DIM_SCHEMAS[e]).parquet(versions[e])
                             for e in ("actor", "org", "repo"))
-    return daily_event_counts(filter_event_day(mart.fact(), d), actor, org, repo)
+    return daily_event_counts(mart.fact_event_day(d), actor, org, repo)
 
 
 def recompute_daily(spark: SparkSession, mart: Mart, day,
@@ -107,6 +109,19 @@ def recompute_daily(spark: SparkSession, mart: Mart, day,
     mart.write_daily_day(daily_counts_for_day(spark, mart, day, versions), day)
 
 
+def run_together(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs and wait for all of them.
+
+    Jobs submitted from several driver threads share the executors, so the fixed cost of
+    each small job overlaps instead of adding up.  The first error is raised.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: str, day,
                null_safe: bool = False, null_keys: str = "skip",
                database: str | None = None) -> dict:
@@ -114,28 +129,32 @@ def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root:
 
     The day's narrow projection is persisted once.  It is written to the stage area and
     the same in-memory rows feed the dimension upserts and the fact reload, so the day is
-    read from the archive once.  Passing an older day replays it: the last load wins.
-    ``database`` registers the mart tables in the catalog (created if absent) after the
-    commit.
+    read from the archive once.  The stage writes, the three dimension versions and the
+    fact reload do not depend on each other and run as concurrent jobs; the aggregate
+    then reads the new fact and dimensions, and the commit comes last.  Passing an older
+    day replays it: the last load wins.  ``database`` registers the mart tables in the
+    catalog (created if absent) after the commit.
     """
     d = as_date(day)
     rows = folder_day_records(records, d).select(
         "id", "type", "actor", "repo", "public", "created_at", "org")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    seq = mart.next_seq()
+    versions = {}
     try:
         events = flatten_events(rows, with_parts=False)
-        write_stage_day(events, stage_root, "events", d)
-        seq = mart.next_seq()
-        versions = {}
+        tasks = [lambda: write_stage_day(events, stage_root, "events", d),
+                 lambda: mart.write_fact_load(to_fact_rows(events, load_date=d), d)]
         for entity in DIM_ENTITIES:
-            latest = latest_entity(rows, entity).persist(StorageLevel.MEMORY_AND_DISK)
-            write_stage_day(latest, stage_root, entity, d)
+            latest = latest_entity(rows, entity)
             new = upsert_entity(mart.dim(entity), stage_to_source(latest, entity), entity,
                                 null_safe=null_safe,
                                 null_keys=null_keys if entity == "org" else "skip")
-            versions[entity] = mart.write_dim(entity, new, seq)
-            latest.unpersist()
-        mart.write_fact_load(to_fact_rows(events, load_date=d), d)
+            tasks.append(lambda latest=latest, entity=entity:
+                         write_stage_day(latest, stage_root, entity, d))
+            tasks.append(lambda new=new, entity=entity:
+                         versions.__setitem__(entity, mart.write_dim(entity, new, seq)))
+        run_together(tasks)
     finally:
         rows.unpersist()
     recompute_daily(spark, mart, d, versions)

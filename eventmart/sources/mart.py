@@ -117,6 +117,22 @@ class Mart:
         return (self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root)
                 .parquet(self.fact_root).select(*FACT_EVENTS_STORED.fieldNames()))
 
+    def fact_event_day(self, day) -> DataFrame:
+        """Fact rows of one event day from every load.
+
+        Only the ``load_date=*/event_date=day`` folders are listed, so reading one day
+        does not list the whole fact however many loads it holds.
+        """
+        d = as_date(day)
+        try:
+            df = (self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root)
+                  .parquet(f"{self.fact_root}/load_date=*/event_date={d.isoformat()}"))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            df = self.spark.createDataFrame([], FACT_EVENTS_STORED)
+        return df.select(*FACT_EVENTS_STORED.fieldNames())
+
     def daily(self) -> DataFrame:
         """The whole daily aggregate."""
         return (self.spark.read.schema(DAILY_COUNTS).option("basePath", self.daily_root)

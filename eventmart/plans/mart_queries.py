@@ -405,3 +405,183 @@ def run_aggregate_reconciliation(spark, tables_dir):
     aggregated = F.coalesce(F.col("aggregated"), F.lit(0)).cast("bigint")
     return j.select("event_date", "fact_rows", aggregated.alias("aggregated"),
                     (F.col("fact_rows") - aggregated).alias("missing"))
+
+
+# ------------------------------------------------------------------ results stated in SQL
+_TS = "strptime(created_at, '%Y-%m-%dT%H:%M:%SZ')"
+_VALID_FILE = r"regexp_full_match(archive_file, '(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz')"
+_SQL_FIELDS = {"repo": ("repo", "name"), "actor": ("actor", "login"), "org": ("org", "login")}
+
+
+def _day_records_sql(day) -> str:
+    return (f"SELECT * FROM event_records WHERE archive_file LIKE '{as_date(day).isoformat()}-%'"
+            f" AND {_VALID_FILE}")
+
+
+def _source_sql(entity: str, day) -> str:
+    """Latest (k, n, u) per entity id among one folder day's records."""
+    struct, name = _SQL_FIELDS[entity]
+    return (f"SELECT CAST({struct}.id AS DECIMAL(20,0)) AS k, {struct}.{name} AS n, {struct}.url AS u "
+            f"FROM ({_day_records_sql(day)}) "
+            f"QUALIFY row_number() OVER (PARTITION BY {struct}.id ORDER BY created_at DESC, "
+            f"TRY_CAST(id AS DECIMAL(20,0)) DESC, id DESC) = 1")
+
+
+def _upsert_sql(entity: str, day, null_safe: bool = False, null_keys: str = "skip") -> str:
+    key, name_col, url_col = DIMENSIONS[entity]
+    if null_safe:
+        diff = "(t.n IS DISTINCT FROM s.n OR t.u IS DISTINCT FROM s.u)"
+    else:
+        diff = "(COALESCE(t.n <> s.n, false) OR COALESCE(t.u <> s.u, false))"
+    take = f"(s.k IS NOT NULL AND (t.k IS NULL OR {diff}))"
+    sql = (f"SELECT COALESCE(t.k, s.k) AS {key}, "
+           f"CASE WHEN {take} THEN s.n ELSE t.n END AS {name_col}, "
+           f"CASE WHEN {take} THEN s.u ELSE t.u END AS {url_col} "
+           f"FROM (SELECT {key} AS k, {name_col} AS n, {url_col} AS u FROM {entity}_dim) t "
+           f"FULL OUTER JOIN (SELECT * FROM ({_source_sql(entity, day)}) WHERE k IS NOT NULL) s "
+           f"ON t.k = s.k")
+    if null_keys == "insert":
+        sql += f" UNION ALL SELECT k, n, u FROM ({_source_sql(entity, day)}) WHERE k IS NULL"
+    return sql
+
+
+UPSERT_DIM_REPO_SQL = _upsert_sql("repo", FIRST_DAY)
+UPSERT_DIM_ACTOR_SQL = _upsert_sql("actor", FIRST_DAY)
+UPSERT_DIM_ORG_SQL = _upsert_sql("org", FIRST_DAY)
+UPSERT_DIM_ACTOR_NULL_SAFE_SQL = _upsert_sql("actor", FIRST_DAY, null_safe=True)
+UPSERT_DIM_ORG_INSERT_NULL_KEYS_SQL = _upsert_sql("org", FIRST_DAY, null_keys="insert")
+
+
+def _classify_sql(entity: str, day) -> str:
+    key, name_col, url_col = DIMENSIONS[entity]
+    return (f"SELECT '{entity}' AS entity, COALESCE(t.k, s.k) AS id, CASE "
+            f"WHEN t.k IS NULL THEN 'new' WHEN s.k IS NULL THEN 'target_only' "
+            f"WHEN COALESCE(t.n <> s.n, false) OR COALESCE(t.u <> s.u, false) THEN 'changed' "
+            f"ELSE 'unchanged' END AS status "
+            f"FROM (SELECT {key} AS k, {name_col} AS n, {url_col} AS u FROM {entity}_dim "
+            f"WHERE {key} IS NOT NULL) t "
+            f"FULL OUTER JOIN (SELECT * FROM ({_source_sql(entity, day)}) WHERE k IS NOT NULL) s "
+            f"ON t.k = s.k")
+
+
+CLASSIFY_DIMENSION_CHANGES_SQL = " UNION ALL ".join(
+    _classify_sql(e, FIRST_DAY) for e in ("repo", "actor", "org"))
+
+DIMENSION_KEY_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, {k} AS id, COUNT(*) AS row_count FROM {e}_dim GROUP BY {k} "
+    f"HAVING {k} IS NULL OR COUNT(*) > 1"
+    for e, k in (("repo", "repo_id"), ("actor", "actor_id"), ("org", "org_id")))
+
+ORPHAN_FACT_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, f.{k} AS id, COUNT(*) AS fact_rows FROM fact_history f "
+    f"WHERE f.{k} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {e}_dim d WHERE d.{k} = f.{k}) "
+    f"GROUP BY f.{k}"
+    for e, k in (("actor", "actor_id"), ("org", "org_id"), ("repo", "repo_id")))
+
+FACT_LOAD_MATRIX_SQL = """
+SELECT load_date, event_date, COUNT(*) AS rows, COUNT(DISTINCT event_id) AS distinct_events,
+       CAST(load_date - event_date AS INTEGER) AS days_late
+FROM fact_history GROUP BY 1, 2
+"""
+
+_FACT_COLS = ("event_id, event_ts, actor_id, org_id, repo_id, public, type, load_date, event_date")
+
+
+def _new_fact_sql(day=None) -> str:
+    source = "event_records" if day is None else f"({_day_records_sql(day)})"
+    return (f"SELECT CAST(id AS DECIMAL(20,0)) AS event_id, {_TS} AS event_ts, "
+            f"CAST(actor.id AS DECIMAL(20,0)) AS actor_id, CAST(org.id AS DECIMAL(20,0)) AS org_id, "
+            f"CAST(repo.id AS DECIMAL(20,0)) AS repo_id, public, type, "
+            f"CAST(substr(archive_file, 1, 10) AS DATE) AS load_date, "
+            f"CAST({_TS} AS DATE) AS event_date FROM {source}")
+
+
+TO_FACT_ROWS_SQL = _new_fact_sql()
+
+RELOAD_FACT_DAY_SQL = (f"SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
+                       f"DATE '{FIRST_DAY}' UNION ALL {_new_fact_sql(FIRST_DAY)}")
+
+RELOAD_FACT_BY_EVENT_DAY_ORIGINAL_SQL = (
+    f"SELECT {_FACT_COLS} FROM fact_history WHERE event_date IS DISTINCT FROM "
+    f"DATE '{FIRST_DAY}' UNION ALL {_new_fact_sql(FIRST_DAY)}")
+
+DELETE_FACT_DAY_SQL = (f"SELECT {_FACT_COLS} FROM fact_history WHERE event_date IS DISTINCT FROM "
+                       f"DATE '{FACT_EXAMPLE_DAY}'")
+
+FLATTEN_EVENTS_SQL = """
+SELECT created_at, id, actor.id AS actor_id, org.id AS org_id, repo.id AS repo_id, public, type,
+       CAST(substr(archive_file, 1, 4) AS BIGINT) AS year,
+       CAST(substr(archive_file, 6, 2) AS BIGINT) AS month,
+       CAST(substr(archive_file, 9, 2) AS BIGINT) AS day
+FROM event_records
+"""
+
+RAW_TO_STAGE_DAY_SQL = FLATTEN_EVENTS_SQL.replace(
+    "FROM event_records", f"FROM ({_day_records_sql(STAGE_EXAMPLE_DAY)})")
+
+
+def _star_counts_sql(fact: str, actor: str, org: str, repo: str, event_date: str = "f.event_date") -> str:
+    return (f"SELECT {event_date} AS event_date, a.actor_login, a.actor_url, o.org_login, o.org_url, "
+            f"r.repo_name, r.repo_url, f.public, f.type AS event_type, "
+            f"CAST(COUNT(*) AS DECIMAL(20,0)) AS count FROM ({fact}) f "
+            f"LEFT JOIN ({actor}) a ON f.actor_id = a.actor_id "
+            f"LEFT JOIN (SELECT * FROM ({org}) WHERE org_id IS NOT NULL) o ON f.org_id = o.org_id "
+            f"LEFT JOIN ({repo}) r ON f.repo_id = r.repo_id "
+            f"GROUP BY ALL")
+
+
+ENRICHED_EVENTS_SQL = """
+SELECT f.event_id, f.event_date, a.actor_login, a.actor_url, o.org_login, o.org_url,
+       r.repo_name, r.repo_url, f.public, f.type
+FROM fact_history f
+LEFT JOIN actor_dim a ON f.actor_id = a.actor_id
+LEFT JOIN (SELECT * FROM org_dim WHERE org_id IS NOT NULL) o ON f.org_id = o.org_id
+LEFT JOIN repo_dim r ON f.repo_id = r.repo_id
+"""
+
+DAILY_EVENT_COUNTS_ALL_DAYS_SQL = _star_counts_sql(
+    "SELECT * FROM fact_history WHERE event_date IS NOT NULL", "SELECT * FROM actor_dim",
+    "SELECT * FROM org_dim", "SELECT * FROM repo_dim")
+
+RELOAD_DAILY_COUNTS_SQL = _star_counts_sql(
+    f"SELECT * FROM fact_history WHERE event_date = DATE '{FACT_EXAMPLE_DAY}'",
+    "SELECT * FROM actor_dim", "SELECT * FROM org_dim", "SELECT * FROM repo_dim")
+
+
+def _latest_all_sql(entity: str) -> str:
+    key, name_col, url_col = DIMENSIONS[entity]
+    struct, name = _SQL_FIELDS[entity]
+    return (f"SELECT CAST({struct}.id AS DECIMAL(20,0)) AS {key}, {struct}.{name} AS {name_col}, "
+            f"{struct}.url AS {url_col} FROM event_records "
+            f"QUALIFY row_number() OVER (PARTITION BY {struct}.id ORDER BY created_at DESC, "
+            f"TRY_CAST(id AS DECIMAL(20,0)) DESC, id DESC) = 1")
+
+
+SINGLE_BATCH_DAILY_COUNTS_SQL = _star_counts_sql(
+    _new_fact_sql(), _latest_all_sql("actor"), _latest_all_sql("org"), _latest_all_sql("repo"))
+
+DAILY_LOAD_SQL = _star_counts_sql(
+    f"SELECT * FROM (SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
+    f"DATE '{FIRST_DAY}' UNION ALL {_new_fact_sql(FIRST_DAY)}) WHERE event_date = DATE '{FIRST_DAY}'",
+    _upsert_sql("actor", FIRST_DAY), _upsert_sql("org", FIRST_DAY), _upsert_sql("repo", FIRST_DAY))
+
+
+def _stage_entity_sql(entity: str) -> str:
+    struct, name = _SQL_FIELDS[entity]
+    return (f"SELECT '{entity}' AS entity, CAST(substr(archive_file, 1, 4) AS BIGINT) AS year, "
+            f"CAST(substr(archive_file, 6, 2) AS BIGINT) AS month, "
+            f"CAST(substr(archive_file, 9, 2) AS BIGINT) AS day, {struct}.id AS id, "
+            f"{struct}.{name} AS value, {struct}.url AS url FROM event_records "
+            f"QUALIFY row_number() OVER (PARTITION BY substr(archive_file, 1, 10), {struct}.id "
+            f"ORDER BY created_at DESC, TRY_CAST(id AS DECIMAL(20,0)) DESC, id DESC) = 1")
+
+
+STAGE_ENTITIES_ALL_DAYS_SQL = " UNION ALL ".join(_stage_entity_sql(e) for e in ("repo", "actor", "org"))
+
+REGISTER_STAGE_TABLES_SQL = (
+    "SELECT 'events' AS entity, CAST(substr(archive_file, 1, 4) AS BIGINT) AS year, "
+    "CAST(substr(archive_file, 6, 2) AS BIGINT) AS month, "
+    "CAST(substr(archive_file, 9, 2) AS BIGINT) AS day, COUNT(*) AS rows "
+    "FROM event_records GROUP BY 1, 2, 3, 4 UNION ALL "
+    "SELECT entity, year, month, day, COUNT(*) AS rows FROM (" + STAGE_ENTITIES_ALL_DAYS_SQL +
+    ") GROUP BY 1, 2, 3, 4")

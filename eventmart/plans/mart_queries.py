@@ -585,3 +585,99 @@ REGISTER_STAGE_TABLES_SQL = (
     "FROM event_records GROUP BY 1, 2, 3, 4 UNION ALL "
     "SELECT entity, year, month, day, COUNT(*) AS rows FROM (" + STAGE_ENTITIES_ALL_DAYS_SQL +
     ") GROUP BY 1, 2, 3, 4")
+
+
+def _step_sql(prev: str, source: str) -> str:
+    """One day's plain-inequality upsert of (k, n, u) rows, NULL source keys skipped."""
+    take = ("(s.k IS NOT NULL AND (t.k IS NULL OR COALESCE(t.n <> s.n, false) "
+            "OR COALESCE(t.u <> s.u, false)))")
+    return (f"SELECT COALESCE(t.k, s.k) AS k, CASE WHEN {take} THEN s.n ELSE t.n END AS n, "
+            f"CASE WHEN {take} THEN s.u ELSE t.u END AS u FROM {prev} t "
+            f"FULL OUTER JOIN (SELECT * FROM ({source}) WHERE k IS NOT NULL) s ON t.k = s.k")
+
+
+def _history_ctes(days) -> list[str]:
+    """CTEs ``<entity>_<i>``: each dimension after the first i days, in date order."""
+    ctes = []
+    for entity in ("repo", "actor", "org"):
+        key, name_col, url_col = DIMENSIONS[entity]
+        ctes.append(f"{entity}_0 AS (SELECT {key} AS k, {name_col} AS n, {url_col} AS u "
+                    f"FROM {entity}_dim)")
+        for i, d in enumerate(days, 1):
+            ctes.append(f"{entity}_{i} AS ({_step_sql(f'{entity}_{i - 1}', _source_sql(entity, d))})")
+    return ctes
+
+
+def _named(entity: str, cte: str) -> str:
+    key, name_col, url_col = DIMENSIONS[entity]
+    return f"SELECT k AS {key}, n AS {name_col}, u AS {url_col} FROM {cte}"
+
+
+def _backfill_sql(days) -> str:
+    first = days[0]
+    ctes = _history_ctes(days)
+    parts = []
+    for i, d in enumerate(days, 1):
+        fact = (f"SELECT * FROM (SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS NULL OR "
+                f"load_date NOT BETWEEN DATE '{first}' AND DATE '{d}' UNION ALL "
+                f"SELECT * FROM ({_new_fact_sql()}) WHERE load_date BETWEEN DATE '{first}' AND "
+                f"DATE '{d}') WHERE event_date = DATE '{d}'")
+        parts.append(_star_counts_sql(fact, _named("actor", f"actor_{i}"),
+                                      _named("org", f"org_{i}"), _named("repo", f"repo_{i}")))
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+_BACKFILL_DAYS = day_range(FIRST_DAY, LAST_DAY)
+BACKFILL_DAYS_SQL = _backfill_sql(_BACKFILL_DAYS)
+RESUME_BACKFILL_AFTER_STOP_SQL = BACKFILL_DAYS_SQL
+
+TOP_REPOSITORIES_FROM_AGGREGATE_SQL = (
+    f"WITH agg AS ({BACKFILL_DAYS_SQL}), totals AS (SELECT repo_name, repo_url, "
+    f"CAST(SUM(count) AS BIGINT) AS events FROM agg GROUP BY 1, 2) "
+    f"SELECT CAST(row_number() OVER (ORDER BY events DESC, repo_name ASC NULLS LAST, "
+    f"repo_url ASC NULLS LAST) AS INTEGER) AS rank, repo_name, repo_url, events FROM totals "
+    f"ORDER BY events DESC, repo_name ASC NULLS LAST, repo_url ASC NULLS LAST LIMIT 10")
+
+EVENT_TIMELINE_FROM_AGGREGATE_SQL = (
+    f"WITH agg AS ({BACKFILL_DAYS_SQL}) SELECT event_date, event_type, "
+    f"CAST(SUM(count) AS BIGINT) AS events FROM agg GROUP BY 1, 2")
+
+_FINAL_FACT_SQL = (
+    f"SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS NULL OR load_date NOT BETWEEN "
+    f"DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}' UNION ALL SELECT * FROM ({_new_fact_sql()}) "
+    f"WHERE load_date BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'")
+
+AGGREGATE_RECONCILIATION_SQL = (
+    f"WITH agg AS ({BACKFILL_DAYS_SQL}), f AS (SELECT event_date, COUNT(*) AS fact_rows "
+    f"FROM ({_FINAL_FACT_SQL}) GROUP BY 1), a AS (SELECT event_date, "
+    f"CAST(SUM(count) AS BIGINT) AS aggregated FROM agg GROUP BY 1) "
+    f"SELECT f.event_date, f.fact_rows, COALESCE(a.aggregated, 0) AS aggregated, "
+    f"f.fact_rows - COALESCE(a.aggregated, 0) AS missing FROM f LEFT JOIN a USING (event_date)")
+
+_N = len(_BACKFILL_DAYS)
+BACKFILL_DIMENSIONS_SQL = "WITH " + ",\n".join(_history_ctes(_BACKFILL_DAYS)) + "\n" + \
+    "\nUNION ALL\n".join(f"SELECT '{e}' AS entity, k AS id, n AS value, u AS url FROM {e}_{_N}"
+                         for e in ("repo", "actor", "org"))
+
+REPLAY_DAY_SQL = ("WITH " + ",\n".join(_history_ctes(_BACKFILL_DAYS)) +
+                  f",\nreplayed AS ({_step_sql(f'repo_{_N}', _source_sql('repo', REPLAY_DAY))})\n"
+                  "SELECT k AS repo_id, n AS repo_name, u AS repo_url FROM replayed")
+
+
+def _changes_sql(days) -> str:
+    parts = []
+    for i, d in enumerate(days, 1):
+        for e in ("repo", "actor", "org"):
+            parts.append(
+                f"SELECT DATE '{d}' AS load_date, '{e}' AS entity, "
+                f"COUNT(*) FILTER (WHERE t.k IS NULL) AS inserted, "
+                f"COUNT(*) FILTER (WHERE t.k IS NOT NULL AND (COALESCE(t.n <> s.n, false) "
+                f"OR COALESCE(t.u <> s.u, false))) AS updated, "
+                f"COUNT(*) FILTER (WHERE t.k IS NOT NULL AND NOT (COALESCE(t.n <> s.n, false) "
+                f"OR COALESCE(t.u <> s.u, false))) AS unchanged "
+                f"FROM (SELECT * FROM ({_source_sql(e, d)}) WHERE k IS NOT NULL) s "
+                f"LEFT JOIN (SELECT * FROM {e}_{i - 1} WHERE k IS NOT NULL) t ON t.k = s.k")
+    return "WITH " + ",\n".join(_history_ctes(days)) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+DIMENSION_CHANGES_PER_DAY_SQL = _changes_sql(_BACKFILL_DAYS)

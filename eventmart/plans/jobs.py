@@ -31,7 +31,7 @@ from eventmart.operators.facts import daily_event_counts
 from eventmart.operators.latest import latest_entity
 from eventmart.operators.normalize import flatten_events, to_fact_rows
 from eventmart.sources.mart import DIM_SCHEMAS, Mart
-from eventmart.sources.stage import read_stage_day, write_stage_day
+from eventmart.sources.stage import read_stage_day, write_stage_day, write_stage_days
 
 DIM_ENTITIES = ("repo", "actor", "org")
 
@@ -67,6 +67,40 @@ def stage_day(records: DataFrame, stage_root: str, day) -> dict[str, str]:
     return paths
 
 
+def run_together(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs and wait for all of them.
+
+    Jobs submitted from several driver threads share the executors, so the fixed cost of
+    each small job overlaps instead of adding up.  The first error is raised.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def stage_days(records: DataFrame, stage_root: str,
+               entities=("events", "repo", "actor", "org")) -> None:
+    """Stage every folder day present in ``records`` with one job per entity.
+
+    The folders written are the ones ``stage_day`` writes day by day: stage events per
+    record, and the latest row per id per folder day.  Only the days present are
+    replaced.  The entity jobs are independent and run concurrently.
+    """
+    def stage(entity):
+        if entity == "events":
+            df = flatten_events(records)
+        else:
+            df = latest_entity(records, entity, by_folder_day=True)
+            df = df.select("*", F.year("folder_day").cast("bigint").alias("year"),
+                           F.month("folder_day").cast("bigint").alias("month"),
+                           F.dayofmonth("folder_day").cast("bigint").alias("day"))
+        write_stage_days(df.where(F.col("year").isNotNull()), stage_root, entity)
+
+    run_together([lambda e=e: stage(e) for e in entities])
+
+
 def upsert_dimensions(spark: SparkSession, mart: Mart, stage_root: str, day,
                       null_safe: bool = False, null_keys: str = "skip") -> dict[str, str]:
     """Write new versions of the three dimensions with the day's stage rows applied.
@@ -109,22 +143,9 @@ def recompute_daily(spark: SparkSession, mart: Mart, day,
     mart.write_daily_day(daily_counts_for_day(spark, mart, day, versions), day)
 
 
-def run_together(tasks: list, max_workers: int = 8) -> list:
-    """Run independent Spark actions as concurrent jobs and wait for all of them.
-
-    Jobs submitted from several driver threads share the executors, so the fixed cost of
-    each small job overlaps instead of adding up.  The first error is raised.
-    """
-    if len(tasks) == 1:
-        return [tasks[0]()]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: str, day,
                null_safe: bool = False, null_keys: str = "skip",
-               database: str | None = None) -> dict:
+               database: str | None = None, staged: bool = False) -> dict:
     """Load one folder day from raw records to the mart and commit it.
 
     The day's narrow projection is persisted once.  It is written to the stage area and
@@ -143,15 +164,17 @@ def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root:
     versions = {}
     try:
         events = flatten_events(rows, with_parts=False)
-        tasks = [lambda: write_stage_day(events, stage_root, "events", d),
-                 lambda: mart.write_fact_load(to_fact_rows(events, load_date=d), d)]
+        tasks = [lambda: mart.write_fact_load(to_fact_rows(events, load_date=d), d)]
+        if not staged:
+            tasks.append(lambda: write_stage_day(events, stage_root, "events", d))
         for entity in DIM_ENTITIES:
             latest = latest_entity(rows, entity)
             new = upsert_entity(mart.dim(entity), stage_to_source(latest, entity), entity,
                                 null_safe=null_safe,
                                 null_keys=null_keys if entity == "org" else "skip")
-            tasks.append(lambda latest=latest, entity=entity:
-                         write_stage_day(latest, stage_root, entity, d))
+            if not staged:
+                tasks.append(lambda latest=latest, entity=entity:
+                             write_stage_day(latest, stage_root, entity, d))
             tasks.append(lambda new=new, entity=entity:
                          versions.__setitem__(entity, mart.write_dim(entity, new, seq)))
         run_together(tasks)
@@ -173,7 +196,8 @@ def backfill(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: st
     arguments carries on from the first day whose load did not complete.  That day is the
     only one a stop can leave half-written; its fact load is cleared first, so nothing of
     it is seen before it is loaded again.  ``repeat_last`` also reruns the last completed
-    day of the range, which changes nothing.
+    day of the range, which changes nothing.  All pending days are staged first, one job
+    per entity, and each day's mart load then runs in date order.
     """
     done = mart.completed_loads()
     days = [d for d in day_range(start, end) if d not in done]
@@ -182,8 +206,12 @@ def backfill(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: st
         finished = [d for d in day_range(start, end) if d in done and d < days[0]]
         if repeat_last and finished:
             days = [finished[-1]] + days
+    if days:
+        fday = folder_day(F.col("archive_file"))
+        pending = records.where((fday >= F.lit(min(days))) & (fday <= F.lit(max(days))))
+        stage_days(pending, stage_root)
     for d in days:
-        daily_load(spark, records, mart, stage_root, d, **options)
+        daily_load(spark, records, mart, stage_root, d, staged=True, **options)
     if database:
         mart.register(database)
     return mart

@@ -21,7 +21,8 @@ from eventmart.operators.facts import daily_event_counts, star_join
 from eventmart.operators.latest import ENTITY_FIELDS, latest_entity
 from eventmart.operators.normalize import flatten_events, records_to_fact_rows
 from eventmart.plans.jobs import (backfill, daily_load, folder_day_records, recompute_daily,
-                                  reload_fact, stage_day, start_mart, upsert_dimensions)
+                                  reload_fact, stage_day, stage_days, start_mart,
+                                  upsert_dimensions)
 from eventmart.plans.reports import ranked
 from eventmart.session import run_folder
 from eventmart.sources.mart import Mart
@@ -85,20 +86,8 @@ def run_raw_to_stage_day(spark, tables_dir, day=STAGE_EXAMPLE_DAY):
 
 
 def stage_all_days(records: DataFrame, stage_root: str, entities=("events", "repo", "actor", "org")):
-    """Stage every folder day of ``records`` in one job per entity.
-
-    Equivalent to staging each day on its own: the latest row per id is taken per folder
-    day, and each day's folder is replaced.
-    """
-    for entity in entities:
-        if entity == "events":
-            df = flatten_events(records)
-        else:
-            df = latest_entity(records, entity, by_folder_day=True)
-            df = df.select("*", F.year("folder_day").cast("bigint").alias("year"),
-                           F.month("folder_day").cast("bigint").alias("month"),
-                           F.dayofmonth("folder_day").cast("bigint").alias("day"))
-        write_stage_days(df.where(F.col("year").isNotNull()), stage_root, entity)
+    """Stage every folder day of ``records`` in one job per entity."""
+    stage_days(records, stage_root, entities)
 
 
 def run_stage_entities_all_days(spark, tables_dir):

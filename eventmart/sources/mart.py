@@ -211,15 +211,17 @@ class Mart:
         """Start the mart from existing dimensions and fact, unless it already has loads."""
         if self.head() is not None:
             return self.head()
+        from concurrent.futures import ThreadPoolExecutor
         seq = 0
-        versions = {e: self.write_dim(e, df, seq)
+        if fact is None:
+            fact = self.spark.createDataFrame([], FACT_EVENTS_STORED)
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            dims = {e: pool.submit(self.write_dim, e, df, seq)
                     for e, df in (("repo", repo_dim), ("actor", actor_dim), ("org", org_dim))}
-        if fact is not None:
-            self.write_fact(fact)
-        else:
-            self.spark.createDataFrame([], FACT_EVENTS_STORED).write.mode("append") \
-                .partitionBy("load_date", "event_date").parquet(self.fact_root)
-        self.ensure_daily()
+            others = [pool.submit(self.write_fact, fact), pool.submit(self.ensure_daily)]
+            versions = {e: f.result() for e, f in dims.items()}
+            for f in others:
+                f.result()
         return self.commit(None, versions)
 
     def register(self, database: str = "eventmart") -> dict[str, str]:

@@ -7,7 +7,7 @@ average).  NULL and NaN are both missing.  A column with no value keeps its NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,25 +25,61 @@ def select_number_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def upper_medians(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per column: name, upper median as double (NULL if none), value count.
+def _long(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, v) rows of the present values of ``cols``, as double."""
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), present(df, c).cast("double").alias("v"))
+        for c in cols]))
+    return df.select(stacked.alias("r")).select("r.*").where(F.col("v").isNotNull())
 
-    ``percentile_disc(0.5)`` in descending order is the exact upper median: in that
-    order the first value whose cumulative share reaches one half sits at ascending
-    position floor(n/2).
+
+def upper_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
+    """One row per column: name, exact upper median as double (NULL if none), value count.
+
+    The selection is distributed; no task ever holds all values of a column:
+
+    1. one aggregate gives n and an approximate bracket [lo, hi] around rank floor(n/2)
+       (``percentile_approx`` ranks are within n/accuracy of the target);
+    2. one aggregate counts the values below ``lo`` and checks that rank floor(n/2) lies
+       inside the bracket (otherwise the bracket widens to the whole column);
+    3. the distinct values inside the bracket, at most a few n/accuracy of them plus ties
+       at its ends, are counted and the one reaching the target rank is taken.
     """
-    aggs = []
-    for c in cols:
-        v = present(df, c)
-        aggs += [F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY v DESC)".replace(
-                     "v", f"`__{c}`")).alias(f"m_{c}"),
-                 F.count(F.col(f"__{c}")).alias(f"n_{c}")]
-    prepared = df.select(*[present(df, c).alias(f"__{c}") for c in cols])
-    wide = prepared.agg(*aggs)
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"m_{c}").cast("double").alias("median"),
-                 F.col(f"n_{c}").cast("bigint").alias("values")) for c in cols])).alias("r")
-    ).select("r.*")
+    values = _long(df, cols)
+    margin = 3.0 / accuracy
+    probs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    bounds = (values.groupBy("column_name")
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx("v", probs, accuracy).alias("b"))
+              .select("column_name", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")))
+    bounds = bounds.withColumn("k", F.floor(F.col("n") / 2))
+    below = (values.join(F.broadcast(bounds), "column_name")
+             .groupBy("column_name")
+             .agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"),
+                  F.count(F.when(F.col("v") <= F.col("hi"), 1)).alias("through_hi")))
+    checked = bounds.join(below, "column_name").select(
+        "column_name", "n", "k",
+        F.when((F.col("below") <= F.col("k")) & (F.col("k") < F.col("through_hi")),
+               F.col("lo")).alias("lo"),
+        F.when((F.col("below") <= F.col("k")) & (F.col("k") < F.col("through_hi")),
+               F.col("hi")).alias("hi"),
+        F.when((F.col("below") <= F.col("k")) & (F.col("k") < F.col("through_hi")),
+               F.col("below")).otherwise(F.lit(0)).alias("below"))
+    inside = (values.join(F.broadcast(checked), "column_name")
+              .where(F.col("lo").isNull() | F.col("v").between(F.col("lo"), F.col("hi")))
+              .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
+    order = Window.partitionBy("column_name").orderBy("v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = (inside.join(F.broadcast(checked.select("column_name", "k", "below")), "column_name")
+              .withColumn("through", F.col("below") + F.sum("c").over(order))
+              .where(F.col("through") > F.col("k"))
+              .groupBy("column_name").agg(F.min("v").alias("median")))
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
+                                            "column_name string, _pos int")
+    out = (names.join(bounds.select("column_name", "n"), "column_name", "left")
+           .join(ranked, "column_name", "left").orderBy("_pos"))
+    return out.select("column_name", F.col("median").cast("double").alias("median"),
+                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("values"))
 
 
 def approx_upper_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:

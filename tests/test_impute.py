@@ -76,3 +76,13 @@ def test_survival_classifier_beats_majority(spark, sf001):
     majority = df.agg(F.avg("Survived")).first()[0]
     assert accuracy > max(majority, 1 - majority)
     assert scored.count() == df.where(F.col("Survived").isNotNull()).count()
+
+
+def test_exact_selection_on_many_distinct_values(spark):
+    import random
+    rng = random.Random(11)
+    vals = [rng.random() * 1000 for _ in range(100_000)] + [500.0] * 20_000
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(7)
+    row = upper_medians(df, ["x"]).first()
+    assert row.median == sorted(vals)[len(vals) // 2]
+    assert row.values == len(vals)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.plans.mart_queries import STAGE_EVENT_ORDER, stage_all_days
-from eventmart.session import run_folder
+from eventmart.session import entry_point, run_folder
 from eventmart.sources.raw import (days_in_files, good_records, hour_status, hourly_manifest,
                                    land_lines, parse_lines, quarantine)
 from eventmart.sources.stage import read_stage
@@ -33,6 +33,7 @@ def ingest_lines(lines: DataFrame, stage_root: str, quarantine_root: str) -> Non
         parsed.unpersist()
 
 
+@entry_point
 def run_ingest_archive_lines(spark, tables_dir):
     """Stage events parsed from the landed lines, read back from the stage area."""
     root = run_folder(spark, "ingest")
@@ -59,6 +60,7 @@ FROM good
 """
 
 
+@entry_point
 def run_quarantined_lines(spark, tables_dir):
     """Lines that are empty or not exactly one JSON object, with the reason."""
     parsed = parse_lines(_lines(spark, tables_dir))
@@ -74,6 +76,7 @@ WHERE CASE WHEN regexp_full_match(line, '\\s*') THEN true WHEN NOT json_valid(li
 """
 
 
+@entry_point
 def run_land_archive_files(spark, tables_dir):
     """Write the landed lines as hourly gzip files; the written files and line counts."""
     root = run_folder(spark, "land")
@@ -89,6 +92,7 @@ FROM archive_lines GROUP BY file_name
 """
 
 
+@entry_point
 def run_hourly_manifest(spark, tables_dir):
     """The 24 expected files of every day between the first and last landed day."""
     return hourly_manifest(days_in_files(_lines(spark, tables_dir)))
@@ -109,6 +113,7 @@ SELECT load_date, hour, file_name, 'https://archive.example.test/' || file_name
 """
 
 
+@entry_point
 def run_archive_hour_status(spark, tables_dir):
     """Per expected hourly file: lines received, bad lines, and 'ok' or 'missing'."""
     lines = _lines(spark, tables_dir)
@@ -127,3 +132,32 @@ SELECT m.file_name, m.load_date, m.hour, COALESCE(c.lines, 0) AS lines,
        CASE WHEN COALESCE(c.lines, 0) = 0 THEN 'missing' ELSE 'ok' END AS status
 FROM m LEFT JOIN c USING (file_name)
 """
+
+
+@entry_point
+def run_daily_load_from_archive_files(spark, tables_dir, day=None):
+    """The daily load as it runs on arriving files, for folder day 2024-03-15.
+
+    The newly arrived lines are landed as hourly gzip files; the day's folder is read
+    back as text, parsed with the declared schema (bad lines quarantined), and loaded into
+    a mart started from the existing dimensions and fact.  Returns that event day's
+    aggregate.
+    """
+    from eventmart.functions.expressions import as_date
+    from eventmart.plans.jobs import daily_load
+    from eventmart.plans.mart_queries import ARCHIVE_LOAD_DAY, new_mart
+    from eventmart.sources.raw import read_raw_day
+
+    d = as_date(day or ARCHIVE_LOAD_DAY)
+    mart, stage_root = new_mart(spark, tables_dir, "archive-load")
+    raw_root = f"{mart.root.rsplit('/', 1)[0]}/raw"
+    land_lines(_lines(spark, tables_dir), raw_root).write.mode("overwrite").parquet(
+        f"{raw_root}/_landed")
+    parsed = parse_lines(read_raw_day(spark, raw_root, d)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine(parsed).write.mode("overwrite").parquet(
+            f"{mart.root.rsplit('/', 1)[0]}/quarantine/{d.isoformat()}")
+        daily_load(spark, good_records(parsed), mart, stage_root, d)
+    finally:
+        parsed.unpersist()
+    return mart.daily().where(F.col("event_date") == F.lit(d))

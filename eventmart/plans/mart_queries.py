@@ -24,7 +24,7 @@ from eventmart.plans.jobs import (backfill, daily_load, folder_day_records, reco
                                   reload_fact, stage_day, stage_days, start_mart,
                                   upsert_dimensions)
 from eventmart.plans.reports import ranked
-from eventmart.session import run_folder
+from eventmart.session import entry_point, run_folder
 from eventmart.sources.mart import Mart
 from eventmart.sources.stage import (read_stage, read_stage_day, register_stage_tables,
                                      write_stage_days)
@@ -78,6 +78,7 @@ def backfilled_mart(spark: SparkSession, tables_dir: str) -> Mart:
 
 
 # ------------------------------------------------------------------ stage
+@entry_point
 def run_raw_to_stage_day(spark, tables_dir, day=STAGE_EXAMPLE_DAY):
     """Stage folder day 2024-03-09 and read back its stage events."""
     stage_root = f"{run_folder(spark, 'stage')}/stage"
@@ -90,6 +91,7 @@ def stage_all_days(records: DataFrame, stage_root: str, entities=("events", "rep
     stage_days(records, stage_root, entities)
 
 
+@entry_point
 def run_stage_entities_all_days(spark, tables_dir):
     """Latest repo, actor and org rows per folder day, as written to the stage area."""
     stage_root = f"{run_folder(spark, 'stage-all')}/stage"
@@ -103,6 +105,7 @@ def run_stage_entities_all_days(spark, tables_dir):
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+@entry_point
 def run_register_stage_tables(spark, tables_dir):
     """Stage all days, register the four stage tables and count rows per partition."""
     root = run_folder(spark, "stage-tables")
@@ -120,6 +123,7 @@ def run_register_stage_tables(spark, tables_dir):
 
 
 # ------------------------------------------------------------------ dimensions
+@entry_point
 def run_classify_dimension_changes(spark, tables_dir, day=FIRST_DAY):
     """Each dimension id as new, changed, unchanged or target-only for load day D."""
     records = folder_day_records(event_records(spark, tables_dir), day)
@@ -153,26 +157,31 @@ def _upsert_query(entity, **options):
     return run
 
 
+@entry_point
 def run_upsert_dim_repo(spark, tables_dir):
     """Repo dimension after applying load day 2024-03-01."""
     return _upsert_query("repo")(spark, tables_dir)
 
 
+@entry_point
 def run_upsert_dim_actor(spark, tables_dir):
     """Actor dimension after applying load day 2024-03-01."""
     return _upsert_query("actor")(spark, tables_dir)
 
 
+@entry_point
 def run_upsert_dim_org(spark, tables_dir):
     """Org dimension after applying load day 2024-03-01, NULL-id source row skipped."""
     return _upsert_query("org")(spark, tables_dir)
 
 
+@entry_point
 def run_upsert_dim_actor_null_safe(spark, tables_dir):
     """Actor upsert where a change to or from NULL counts as a change."""
     return _upsert_query("actor", null_safe=True)(spark, tables_dir)
 
 
+@entry_point
 def run_upsert_dim_org_insert_null_keys(spark, tables_dir):
     """Org upsert inserting the NULL-id source row on every load, as a SQL MERGE does."""
     return _upsert_query("org", null_keys="insert")(spark, tables_dir)
@@ -188,6 +197,7 @@ def dimension_history(spark, tables_dir, start=FIRST_DAY, end=LAST_DAY) -> dict[
             for entity, target in (("repo", repo), ("actor", actor), ("org", org))}
 
 
+@entry_point
 def run_backfill_dimensions(spark, tables_dir):
     """All three dimensions after upserting folder days 2024-03-01..14 in date order."""
     out = None
@@ -199,6 +209,7 @@ def run_backfill_dimensions(spark, tables_dir):
     return out
 
 
+@entry_point
 def run_dimension_changes_per_day(spark, tables_dir):
     """Ids inserted, updated and left unchanged per load day and entity."""
     counts = None
@@ -218,6 +229,7 @@ def run_dimension_changes_per_day(spark, tables_dir):
                       for c in ("inserted", "updated", "unchanged")])
 
 
+@entry_point
 def run_dimension_key_check(spark, tables_dir):
     """Dimension ids that are NULL or appear more than once."""
     repo, actor, org = _dims(spark, tables_dir)
@@ -231,6 +243,7 @@ def run_dimension_key_check(spark, tables_dir):
 
 
 # ------------------------------------------------------------------ fact
+@entry_point
 def run_fact_load_matrix(spark, tables_dir):
     """Fact rows per (load day, event day), distinct events, and days late."""
     fact = read_table(spark, tables_dir, "fact_history")
@@ -239,6 +252,7 @@ def run_fact_load_matrix(spark, tables_dir):
             .withColumn("days_late", F.datediff("load_date", "event_date")))
 
 
+@entry_point
 def run_orphan_fact_keys(spark, tables_dir):
     """Fact ids without a dimension row, with the fact rows using each."""
     fact = read_table(spark, tables_dir, "fact_history")
@@ -252,6 +266,7 @@ def run_orphan_fact_keys(spark, tables_dir):
     return out
 
 
+@entry_point
 def run_enriched_events(spark, tables_dir):
     """Every fact row with actor, org and repo names; unknown or NULL ids give NULLs."""
     fact = read_table(spark, tables_dir, "fact_history")
@@ -261,6 +276,7 @@ def run_enriched_events(spark, tables_dir):
         "repo_name", "repo_url", "public", "type")
 
 
+@entry_point
 def run_daily_event_counts_all_days(spark, tables_dir):
     """The daily aggregate of the existing fact over all its event days."""
     fact = read_table(spark, tables_dir, "fact_history").where(F.col("event_date").isNotNull())
@@ -268,6 +284,7 @@ def run_daily_event_counts_all_days(spark, tables_dir):
     return daily_event_counts(fact, actor, org, repo)
 
 
+@entry_point
 def run_single_batch_daily_counts(spark, tables_dir):
     """All raw records as one batch: latest names per id, star join, daily counts."""
     records = event_records(spark, tables_dir)
@@ -282,16 +299,19 @@ def run_single_batch_daily_counts(spark, tables_dir):
                               names["repo"])
 
 
+@entry_point
 def run_to_fact_rows(spark, tables_dir):
     """All raw records cast to fact types with load day and event day."""
     return records_to_fact_rows(event_records(spark, tables_dir))
 
 
+@entry_point
 def run_flatten_events(spark, tables_dir):
     """Every raw record as a stage event row with its folder day's year, month, day."""
     return flatten_events(event_records(spark, tables_dir))
 
 
+@entry_point
 def run_reload_fact_day(spark, tables_dir, day=FIRST_DAY):
     """The fact after replacing load day 2024-03-01 with that folder day's records."""
     mart, _ = new_mart(spark, tables_dir, "reload-fact")
@@ -300,6 +320,7 @@ def run_reload_fact_day(spark, tables_dir, day=FIRST_DAY):
     return mart.fact()
 
 
+@entry_point
 def run_reload_fact_by_event_day_original(spark, tables_dir, day=FIRST_DAY):
     """The original reload: delete event day D, then append folder day D's rows."""
     mart, _ = new_mart(spark, tables_dir, "reload-original")
@@ -309,6 +330,7 @@ def run_reload_fact_by_event_day_original(spark, tables_dir, day=FIRST_DAY):
     return mart.fact()
 
 
+@entry_point
 def run_delete_fact_day(spark, tables_dir, day=FACT_EXAMPLE_DAY):
     """The fact after deleting event day 2024-02-28 from every load."""
     mart, _ = new_mart(spark, tables_dir, "delete-day")
@@ -316,6 +338,7 @@ def run_delete_fact_day(spark, tables_dir, day=FACT_EXAMPLE_DAY):
     return mart.fact()
 
 
+@entry_point
 def run_reload_daily_counts(spark, tables_dir, day=FACT_EXAMPLE_DAY):
     """Recompute and store the aggregate of event day 2024-02-28; read it back."""
     mart, _ = new_mart(spark, tables_dir, "reload-daily")
@@ -324,6 +347,7 @@ def run_reload_daily_counts(spark, tables_dir, day=FACT_EXAMPLE_DAY):
 
 
 # ------------------------------------------------------------------ daily load and backfill
+@entry_point
 def run_daily_load(spark, tables_dir, day=FIRST_DAY):
     """Load folder day 2024-03-01 into the mart; return that event day's aggregate."""
     mart, stage_root = new_mart(spark, tables_dir, "daily-load")
@@ -332,11 +356,13 @@ def run_daily_load(spark, tables_dir, day=FIRST_DAY):
     return mart.daily().where(F.col("event_date") == F.lit(as_date(day)))
 
 
+@entry_point
 def run_backfill_days(spark, tables_dir):
     """The whole daily aggregate after loading 2024-03-01..14 in date order."""
     return backfilled_mart(spark, tables_dir).daily()
 
 
+@entry_point
 def run_replay_day(spark, tables_dir):
     """Backfill, then reload 2024-03-09 again; the repo dimension it leaves."""
     mart, stage_root = new_mart(spark, tables_dir, "replay")
@@ -346,6 +372,7 @@ def run_replay_day(spark, tables_dir):
     return mart.dim("repo")
 
 
+@entry_point
 def run_resume_backfill_after_stop(spark, tables_dir, stop_day=dt.date(2024, 3, 7)):
     """A backfill stopped in the middle of a day and restarted; the final aggregate.
 
@@ -364,6 +391,7 @@ def run_resume_backfill_after_stop(spark, tables_dir, stop_day=dt.date(2024, 3,
     return restarted.daily()
 
 
+@entry_point
 def run_top_repositories_from_aggregate(spark, tables_dir, k=10):
     """Dashboard ranking: repositories by total count in the backfilled aggregate."""
     daily = backfilled_mart(spark, tables_dir).daily()
@@ -380,11 +408,13 @@ def event_timeline_from_daily(daily: DataFrame, by_type: bool = True) -> DataFra
     return daily.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("events"))
 
 
+@entry_point
 def run_event_timeline_from_aggregate(spark, tables_dir):
     """Dashboard timeline: aggregated count per event day and type."""
     return event_timeline_from_daily(backfilled_mart(spark, tables_dir).daily())
 
 
+@entry_point
 def run_aggregate_reconciliation(spark, tables_dir):
     """Fact rows against aggregated counts per event day after the backfill."""
     mart = backfilled_mart(spark, tables_dir)
@@ -402,21 +432,22 @@ _VALID_FILE = r"regexp_full_match(archive_file, '(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[
 _SQL_FIELDS = {"repo": ("repo", "name"), "actor": ("actor", "login"), "org": ("org", "login")}
 
 
-def _day_records_sql(day) -> str:
-    return (f"SELECT * FROM event_records WHERE archive_file LIKE '{as_date(day).isoformat()}-%'"
+def _day_records_sql(day, records: str = "event_records") -> str:
+    return (f"SELECT * FROM {records} WHERE archive_file LIKE '{as_date(day).isoformat()}-%'"
             f" AND {_VALID_FILE}")
 
 
-def _source_sql(entity: str, day) -> str:
+def _source_sql(entity: str, day, records: str = "event_records") -> str:
     """Latest (k, n, u) per entity id among one folder day's records."""
     struct, name = _SQL_FIELDS[entity]
     return (f"SELECT CAST({struct}.id AS DECIMAL(20,0)) AS k, {struct}.{name} AS n, {struct}.url AS u "
-            f"FROM ({_day_records_sql(day)}) "
+            f"FROM ({_day_records_sql(day, records)}) "
             f"QUALIFY row_number() OVER (PARTITION BY {struct}.id ORDER BY created_at DESC, "
             f"TRY_CAST(id AS DECIMAL(20,0)) DESC, id DESC) = 1")
 
 
-def _upsert_sql(entity: str, day, null_safe: bool = False, null_keys: str = "skip") -> str:
+def _upsert_sql(entity: str, day, null_safe: bool = False, null_keys: str = "skip",
+                records: str = "event_records") -> str:
     key, name_col, url_col = DIMENSIONS[entity]
     if null_safe:
         diff = "(t.n IS DISTINCT FROM s.n OR t.u IS DISTINCT FROM s.u)"
@@ -427,10 +458,10 @@ def _upsert_sql(entity: str, day, null_safe: bool = False, null_keys: str = "ski
            f"CASE WHEN {take} THEN s.n ELSE t.n END AS {name_col}, "
            f"CASE WHEN {take} THEN s.u ELSE t.u END AS {url_col} "
            f"FROM (SELECT {key} AS k, {name_col} AS n, {url_col} AS u FROM {entity}_dim) t "
-           f"FULL OUTER JOIN (SELECT * FROM ({_source_sql(entity, day)}) WHERE k IS NOT NULL) s "
+           f"FULL OUTER JOIN (SELECT * FROM ({_source_sql(entity, day, records)}) WHERE k IS NOT NULL) s "
            f"ON t.k = s.k")
     if null_keys == "insert":
-        sql += f" UNION ALL SELECT k, n, u FROM ({_source_sql(entity, day)}) WHERE k IS NULL"
+        sql += f" UNION ALL SELECT k, n, u FROM ({_source_sql(entity, day, records)}) WHERE k IS NULL"
     return sql
 
 
@@ -476,8 +507,8 @@ FROM fact_history GROUP BY 1, 2
 _FACT_COLS = ("event_id, event_ts, actor_id, org_id, repo_id, public, type, load_date, event_date")
 
 
-def _new_fact_sql(day=None) -> str:
-    source = "event_records" if day is None else f"({_day_records_sql(day)})"
+def _new_fact_sql(day=None, records: str = "event_records") -> str:
+    source = records if day is None else f"({_day_records_sql(day, records)})"
     return (f"SELECT CAST(id AS DECIMAL(20,0)) AS event_id, {_TS} AS event_ts, "
             f"CAST(actor.id AS DECIMAL(20,0)) AS actor_id, CAST(org.id AS DECIMAL(20,0)) AS org_id, "
             f"CAST(repo.id AS DECIMAL(20,0)) AS repo_id, public, type, "
@@ -670,3 +701,35 @@ def _changes_sql(days) -> str:
 
 
 DIMENSION_CHANGES_PER_DAY_SQL = _changes_sql(_BACKFILL_DAYS)
+
+
+# Raw lines of archive_lines parsed into records of the event_records shape.
+ARCHIVE_RECORDS_SQL = """
+SELECT json_extract_string(line, '$.id') AS id, json_extract_string(line, '$.type') AS type,
+       {'id': TRY_CAST(json_extract(line, '$.actor.id') AS BIGINT),
+        'login': json_extract_string(line, '$.actor.login'),
+        'url': json_extract_string(line, '$.actor.url')} AS actor,
+       {'id': TRY_CAST(json_extract(line, '$.repo.id') AS BIGINT),
+        'name': json_extract_string(line, '$.repo.name'),
+        'url': json_extract_string(line, '$.repo.url')} AS repo,
+       TRY_CAST(json_extract(line, '$.public') AS BOOLEAN) AS public,
+       json_extract_string(line, '$.created_at') AS created_at,
+       CASE WHEN json_type(line, '$.org') IS NULL OR json_type(line, '$.org') = 'NULL' THEN NULL
+            ELSE {'id': TRY_CAST(json_extract(line, '$.org.id') AS BIGINT),
+                  'login': json_extract_string(line, '$.org.login'),
+                  'url': json_extract_string(line, '$.org.url')} END AS org,
+       file_name AS archive_file
+FROM archive_lines
+WHERE CASE WHEN regexp_full_match(line, '\\s*') THEN false WHEN NOT json_valid(line) THEN false
+           ELSE json_type(line) = 'OBJECT' END
+"""
+
+ARCHIVE_LOAD_DAY = dt.date(2024, 3, 15)
+
+DAILY_LOAD_FROM_ARCHIVE_FILES_SQL = (
+    f"WITH archive_records AS ({ARCHIVE_RECORDS_SQL}) " + _star_counts_sql(
+        f"SELECT * FROM (SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
+        f"DATE '{ARCHIVE_LOAD_DAY}' UNION ALL {_new_fact_sql(ARCHIVE_LOAD_DAY, 'archive_records')}) "
+        f"WHERE event_date = DATE '{ARCHIVE_LOAD_DAY}'",
+        *[_upsert_sql(e, ARCHIVE_LOAD_DAY, records="archive_records")
+          for e in ("actor", "org", "repo")]))

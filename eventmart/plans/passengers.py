@@ -9,12 +9,14 @@ from eventmart.operators.impute import (approx_upper_medians, impute_median, mis
                                         select_number_columns, upper_medians)
 from eventmart.schemas import PASSENGER_NUMBERS
 from eventmart.sources.tables import read_table
+from eventmart.session import entry_point
 
 
 def _passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "passengers")
 
 
+@entry_point
 def run_passenger_upper_medians(spark, tables_dir):
     """Upper median and value count of each numeric passenger column."""
     return upper_medians(_passengers(spark, tables_dir), PASSENGER_NUMBERS)
@@ -29,6 +31,7 @@ def _upper_median_sql(c: str) -> str:
 PASSENGER_UPPER_MEDIANS_SQL = "\nUNION ALL\n".join(_upper_median_sql(c) for c in PASSENGER_NUMBERS)
 
 
+@entry_point
 def run_impute_passengers(spark, tables_dir):
     """The six numeric columns with missing values filled by their upper medians."""
     df = _passengers(spark, tables_dir)
@@ -43,6 +46,7 @@ IMPUTE_PASSENGERS_SQL = "WITH m AS (" + "\nUNION ALL\n".join(
     + "\nFROM passengers"
 
 
+@entry_point
 def run_passenger_missing_profile(spark, tables_dir):
     """NULL and NaN counts per numeric passenger column."""
     return missing_profile(_passengers(spark, tables_dir), PASSENGER_NUMBERS)
@@ -55,6 +59,7 @@ PASSENGER_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in PASSENGER_NUMBERS)
 
 
+@entry_point
 def run_approx_upper_median_passengers(spark, tables_dir):
     """Approximate upper medians (rank error well under 1%) and exact value counts."""
     return approx_upper_medians(_passengers(spark, tables_dir), PASSENGER_NUMBERS)
@@ -91,6 +96,7 @@ def _imputed_with_ids(df: DataFrame) -> DataFrame:
     return impute_median(df, PASSENGER_NUMBERS, keep=["passenger_id"])
 
 
+@entry_point
 def run_survival_classifier(spark, tables_dir):
     """Score every passenger with a survival model trained on the imputed columns.
 

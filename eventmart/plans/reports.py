@@ -14,6 +14,7 @@ from eventmart.functions.expressions import (ARCHIVE_FILE_RE, archive_hour, even
                                              event_ts, folder_day, try_event_ts)
 from eventmart.operators.latest import latest_per_key, record_order
 from eventmart.sources.tables import event_records
+from eventmart.session import entry_point
 
 
 def _day(records_col: str = "created_at") -> Column:
@@ -427,81 +428,101 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_records(spark, tables_dir)
 
 
+@entry_point
 def run_event_timeline(spark, tables_dir):
     return event_timeline(_records(spark, tables_dir))
 
 
+@entry_point
 def run_event_timeline_by_type(spark, tables_dir):
     return event_timeline_by_type(_records(spark, tables_dir))
 
 
+@entry_point
 def run_hourly_event_counts(spark, tables_dir):
     return hourly_event_counts(_records(spark, tables_dir))
 
 
+@entry_point
 def run_visibility_by_day(spark, tables_dir):
     return visibility_by_day(_records(spark, tables_dir))
 
 
+@entry_point
 def run_repo_daily_activity(spark, tables_dir):
     return repo_daily_activity(_records(spark, tables_dir))
 
 
+@entry_point
 def run_new_actors_per_day(spark, tables_dir):
     return new_actors_per_day(_records(spark, tables_dir))
 
 
+@entry_point
 def run_top_repositories(spark, tables_dir):
     return top_repositories(_records(spark, tables_dir))
 
 
+@entry_point
 def run_top_repositories_by_distinct_actors(spark, tables_dir):
     return top_repositories_by_distinct_actors(_records(spark, tables_dir))
 
 
+@entry_point
 def run_top_repositories_per_type(spark, tables_dir):
     return top_repositories_per_type(_records(spark, tables_dir))
 
 
+@entry_point
 def run_top_actors(spark, tables_dir):
     return top_actors(_records(spark, tables_dir))
 
 
+@entry_point
 def run_top_orgs(spark, tables_dir):
     return top_orgs(_records(spark, tables_dir))
 
 
+@entry_point
 def run_latest_repo(spark, tables_dir):
     return latest_entity_rows(_records(spark, tables_dir), "repo")
 
 
+@entry_point
 def run_latest_actor(spark, tables_dir):
     return latest_entity_rows(_records(spark, tables_dir), "actor")
 
 
+@entry_point
 def run_latest_org(spark, tables_dir):
     return latest_entity_rows(_records(spark, tables_dir), "org")
 
 
+@entry_point
 def run_repo_name_history(spark, tables_dir):
     return repo_name_history(_records(spark, tables_dir))
 
 
+@entry_point
 def run_shared_repo_names(spark, tables_dir):
     return shared_repo_names(_records(spark, tables_dir))
 
 
+@entry_point
 def run_validate_event_records(spark, tables_dir):
     return validate_event_records(_records(spark, tables_dir))
 
 
+@entry_point
 def run_late_event_report(spark, tables_dir):
     return late_event_report(_records(spark, tables_dir))
 
 
+@entry_point
 def run_duplicate_event_report(spark, tables_dir):
     return duplicate_event_report(_records(spark, tables_dir))
 
 
+@entry_point
 def run_dedup_event_records(spark, tables_dir):
     return dedup_event_records(_records(spark, tables_dir))

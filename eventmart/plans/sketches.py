@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.expressions import event_date, event_ts
 from eventmart.sources.tables import event_records
+from eventmart.session import entry_point
 
 
 def approx_distinct_actors_per_repo_day(records: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -54,15 +55,18 @@ def heavy_hitters(records: DataFrame, key: F.Column, share: float = 0.01) -> Dat
             .select("k", "c"))
 
 
+@entry_point
 def run_approx_distinct_actors_per_repo_day(spark, tables_dir):
     return approx_distinct_actors_per_repo_day(event_records(spark, tables_dir))
 
 
+@entry_point
 def run_approx_top_repositories(spark, tables_dir):
     """Repositories holding at least 1% of all records, with their record counts."""
     hh = heavy_hitters(event_records(spark, tables_dir), F.col("repo.id"))
     return hh.select(F.col("k").alias("repo_id"), F.col("c").alias("approx_events"))
 
 
+@entry_point
 def run_approx_event_timeline_by_hour(spark, tables_dir):
     return approx_event_timeline_by_hour(event_records(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -27,6 +28,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def entry_point(fn):
+    """Mark a ``(spark, tables_dir)`` job: the session settings are applied first.
+
+    Day boundaries depend on the session zone, so a job never relies on the caller
+    having set it.
+    """
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+    return run
+
+
 def build_session(master: str | None = None, app_name: str = "eventmart",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs need."""

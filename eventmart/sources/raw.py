@@ -124,14 +124,22 @@ def _filesystem(root: str):
     return fs.LocalFileSystem(), root
 
 
-def _write_atomic(filesystem, path: str, data: bytes) -> None:
-    # A retried task rewrites the same name: write a temporary file, then rename.
+def _copy_atomic(filesystem, path: str, source) -> int:
+    """Stream ``source`` to ``path``; a retried task rewrites the same name, so the bytes
+    go to a temporary file first and are renamed when complete.  Returns the size."""
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
+    size = 0
     with filesystem.open_output_stream(tmp) as out:
-        out.write(data)
+        while True:
+            chunk = source.read(1 << 20)
+            if not chunk:
+                break
+            out.write(chunk)
+            size += len(chunk)
     filesystem.move(tmp, path)
+    return size
 
 
 LANDED = T.StructType([T.StructField("raw_path", T.StringType()),
@@ -218,9 +226,8 @@ def fetch_files(manifest: DataFrame, dest_root: str, partitions: int | None = No
             for name, url, rel in zip(pdf["file_name"], pdf["url"], pdf["raw_path"]):
                 try:
                     with open_url(url) as resp:
-                        data = resp.read()
-                    _write_atomic(filesystem, f"{base.rstrip('/')}/{rel}", data)
-                    rows.append((name, url, rel, "ok", len(data), None))
+                        size = _copy_atomic(filesystem, f"{base.rstrip('/')}/{rel}", resp)
+                    rows.append((name, url, rel, "ok", size, None))
                 except urllib.error.HTTPError as err:
                     rows.append((name, url, rel, "missing" if err.code == 404 else "error",
                                  0, f"HTTP {err.code}"))

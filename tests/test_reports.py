@@ -63,3 +63,18 @@ def test_heavy_hitters_bounds(spark, sf001, duck_sf001):
             assert repo not in got
     for repo, c in got.items():
         assert abs(c - counts[repo]) <= n / 1000
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf001, duck_sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = reports.run_event_timeline(spark, sf001)
+        assert_same(df, duck_sf001, reports.EVENT_TIMELINE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_daily_load_from_archive_files_matches_sql(spark, sf001, duck_sf001):
+    from eventmart.plans import mart_queries
+    assert_same(archive.run_daily_load_from_archive_files(spark, sf001), duck_sf001,
+                mart_queries.DAILY_LOAD_FROM_ARCHIVE_FILES_SQL)

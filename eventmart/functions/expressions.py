@@ -12,7 +12,7 @@ __all__ = [
     "date_parts", "truncate_to_day", "event_ts", "try_event_ts", "event_date", "to_decimal_id",
     "numeric_id", "latest_order", "folder_day", "archive_hour", "file_name_for",
     "raw_day_folder", "stage_day_folder", "is_single_json_object", "is_blank", "as_date",
-    "day_range",
+    "day_range", "cast_temporal", "cast_ids_and_flags",
 ]
 
 # Format of created_at in the archive: second precision, UTC designator.
@@ -62,6 +62,20 @@ def truncate_to_day(ts: Column) -> Column:
     return F.date_trunc("day", ts)
 
 
+def cast_temporal(c: Column, to: str) -> Column:
+    """String to date or timestamp, date to timestamp, timestamp to date (UTC session)."""
+    if to not in ("date", "timestamp"):
+        raise ValueError("to must be 'date' or 'timestamp'")
+    return c.cast(to)
+
+
+def cast_ids_and_flags(df, ids: list[str], flags: list[str]):
+    """Cast id columns to decimal(20,0) and flag columns to boolean, failing on bad text."""
+    return df.select(*[to_decimal_id(F.col(c)).alias(c) if c in ids
+                       else F.col(c).cast("boolean").alias(c) if c in flags else F.col(c)
+                       for c in df.columns])
+
+
 def event_ts(created_at: Column) -> Column:
     """created_at as a timestamp.  Under ANSI mode an unreadable value fails the job."""
     return F.to_timestamp(created_at, TS_FORMAT)

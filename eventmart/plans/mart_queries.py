@@ -391,10 +391,16 @@ def run_resume_backfill_after_stop(spark, tables_dir, stop_day=dt.date(2024, 3,
     return restarted.daily()
 
 
-@entry_point
-def run_top_repositories_from_aggregate(spark, tables_dir, k=10):
-    """Dashboard ranking: repositories by total count in the backfilled aggregate."""
-    daily = backfilled_mart(spark, tables_dir).daily()
+def top_repositories_from_daily(daily: DataFrame, k: int = 10, start=None, end=None) -> DataFrame:
+    """The k repositories with the largest total count in the daily aggregate.
+
+    ``start`` and ``end`` limit the event days (inclusive); on a stored aggregate they
+    prune its day partitions.  A renamed repository appears under each name it had.
+    """
+    if start is not None:
+        daily = daily.where(F.col("event_date") >= F.lit(as_date(start)))
+    if end is not None:
+        daily = daily.where(F.col("event_date") <= F.lit(as_date(end)))
     totals = daily.groupBy("repo_name", "repo_url").agg(
         F.sum("count").cast("bigint").alias("events"))
     order = [F.col("events").desc(), F.col("repo_name").asc_nulls_last(),
@@ -402,6 +408,12 @@ def run_top_repositories_from_aggregate(spark, tables_dir, k=10):
     return ranked(totals, order, k).select("rank", "repo_name", "repo_url", "events")
 
 
+@entry_point
+def run_top_repositories_from_aggregate(spark, tables_dir, k=10):
+    """Dashboard ranking: repositories by total count in the backfilled aggregate."""
+    return top_repositories_from_daily(backfilled_mart(spark, tables_dir).daily(), k)
+
+
 def event_timeline_from_daily(daily: DataFrame, by_type: bool = True) -> DataFrame:
     """Total aggregated count per event day, optionally split by event type."""
     keys = ["event_date"] + (["event_type"] if by_type else [])

@@ -36,6 +36,24 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+TABLE_COMMENTS = {
+    "dim_repo": "Repositories: current name and URL per repository id (SCD type 1)",
+    "dim_actor": "Actors: current login and URL per actor id (SCD type 1)",
+    "dim_org": "Organizations: current login and URL per organization id (SCD type 1)",
+    "fct_events": "One row per archive record loaded, by load day and UTC event day",
+    "fct_events_dd": "Daily event counts by actor, organization and repository names",
+}
+
+
+def write_clustered(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
+    """Write rows with nearby keys together: range-partitioned and sorted by ``key``.
+
+    Files then hold disjoint key ranges, so Parquet min/max statistics prune lookups.  The
+    range shuffle samples its input first, which computes ``df`` one more time.
+    """
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode(mode).parquet(path)
+
+
 class Mart:
     """Paths and read/write helpers for one mart root."""
 
@@ -235,7 +253,7 @@ class Mart:
                              for f in DIM_SCHEMAS[entity].fields)
             location = self.head()[f"dim_{entity}"]
             spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                      f"LOCATION '{location}'")
+                      f"COMMENT '{TABLE_COMMENTS[f'dim_{entity}']}' LOCATION '{location}'")
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             names[entity] = name
         for name, schema, parts, root in (
@@ -243,7 +261,8 @@ class Mart:
                 ("fct_events_dd", DAILY_COUNTS, "event_date", self.daily_root)):
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
-                      f"PARTITIONED BY ({parts}) LOCATION '{root}'")
+                      f"PARTITIONED BY ({parts}) COMMENT '{TABLE_COMMENTS[name]}' "
+                      f"LOCATION '{root}'")
             spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
             names[name] = f"{database}.{name}"
         return names

@@ -131,7 +131,7 @@ def _copy_atomic(filesystem, path: str, source) -> int:
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
     size = 0
-    with filesystem.open_output_stream(tmp) as out:
+    with filesystem.open_output_stream(tmp, compression=None) as out:
         while True:
             chunk = source.read(1 << 20)
             if not chunk:
@@ -176,7 +176,7 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
             parent = path.rsplit("/", 1)[0]
             filesystem.create_dir(parent, recursive=True)
             tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
-            stream = filesystem.open_output_stream(tmp)
+            stream = filesystem.open_output_stream(tmp, compression=None)
             open_file.update(name=name, rel=rel, path=path, tmp=tmp, stream=stream, count=0,
                              gz=gzip.GzipFile(fileobj=stream, mode="wb", mtime=0))
 
@@ -196,6 +196,52 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
     return ordered.mapInPandas(write_files, LANDED)
 
 
+def shared_source(df: DataFrame, name: str) -> DataFrame:
+    """Persist a parsed input once and name it for several SQL consumers."""
+    from pyspark import StorageLevel
+    shared = df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared.createOrReplaceTempView(name)
+    return shared
+
+
+COPIED = T.StructType([T.StructField("raw_path", T.StringType()),
+                       T.StructField("bytes", T.LongType())])
+
+
+def land_raw_files(spark: SparkSession, src_root: str, raw_root: str, day,
+                   pattern: str = "*.json.gz") -> DataFrame:
+    """Copy a folder tree of downloaded files unchanged to ``raw_root/YYYY/MM/DD/``.
+
+    Relative paths are kept; files already in the day folder under other names stay, and
+    a rerun replaces the same files.  Only the file list goes through Spark (the file
+    source reads no content when only paths are selected); each executor task streams
+    its files to the destination.  Returns one row per copied file, lazily.
+    """
+    from eventmart.functions.expressions import as_date
+    d = as_date(day)
+    src = src_root.rstrip("/")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", pattern).load(src).select("path"))
+
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        src_fs, _ = _filesystem(src_root)
+        dst_fs, base = _filesystem(raw_root)
+        base = f"{base.rstrip('/')}/{d:%Y/%m/%d}"
+        local = "://" not in src or src.startswith("file:")
+        prefix = local_path(src) if local else src
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                source = local_path(path) if local else path
+                rel = source.split(prefix.rstrip("/") + "/", 1)[-1]
+                with src_fs.open_input_stream(source, compression=None) as stream:
+                    size = _copy_atomic(dst_fs, f"{base}/{rel}", stream)
+                rows.append((f"{d:%Y/%m/%d}/{rel}", size))
+            yield pd.DataFrame(rows, columns=["raw_path", "bytes"])
+
+    return listing.mapInPandas(copy, COPIED)
+
+
 # ---------------------------------------------------------------- fetching
 FETCHED = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("url", T.StringType()),
@@ -246,6 +292,10 @@ def fetch_files(manifest: DataFrame, dest_root: str, partitions: int | None = No
 
 def local_path(uri_or_path: str) -> str:
     """A ``file://`` URI or plain path as a local path."""
-    return uri_or_path[len("file://"):] if uri_or_path.startswith("file://") else uri_or_path
+    if uri_or_path.startswith("file://"):
+        return uri_or_path[len("file://"):]
+    if uri_or_path.startswith("file:"):
+        return uri_or_path[len("file:"):]
+    return uri_or_path
 
 

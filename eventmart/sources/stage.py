@@ -27,6 +27,18 @@ def write_stage_day(df: DataFrame, stage_root: str, entity: str, day) -> str:
     return path
 
 
+def write_compacted(df: DataFrame, path: str, files: int | None = None,
+                    mode: str = "overwrite") -> None:
+    """Write ``df`` as a bounded number of files.
+
+    With ``files`` the rows are spread evenly over exactly that many files; without it the
+    ``rebalance`` hint lets adaptive execution pick partitions of the advisory size, so
+    file sizes follow the data instead of a fixed count.
+    """
+    out = df.repartition(files) if files else df.hint("rebalance")
+    out.write.mode(mode).parquet(path)
+
+
 def write_stage_days(df: DataFrame, stage_root: str, entity: str) -> None:
     """Replace the folders of every day present in ``df`` (with year, month, day columns).
 

@@ -59,21 +59,26 @@ def new_mart(spark: SparkSession, tables_dir: str, name: str, with_fact: bool =
     return start_mart(spark, f"{root}/mart", repo, actor, org, fact), f"{root}/stage"
 
 
-_BACKFILLED: dict[str, Mart] = {}
+_BACKFILLED: dict[str, str] = {}
 
 
 def backfilled_mart(spark: SparkSession, tables_dir: str) -> Mart:
-    """The mart after loading folder days 2024-03-01 to 2024-03-14, built once per session.
+    """The mart after loading folder days 2024-03-01 to 2024-03-14, built once per process.
 
-    Dashboards read this mart; the backfill resumes from its commit log, so asking again
-    loads nothing.
+    Dashboards read this mart.  Only its location is remembered; it is reopened with the
+    current session and the backfill resumes from its commit log, so asking again loads
+    nothing, and a mart whose files are gone is built again.
     """
-    mart = _BACKFILLED.get(tables_dir)
-    if mart is None:
-        mart, stage_root = new_mart(spark, tables_dir, "backfill")
-        backfill(spark, event_records(spark, tables_dir), mart, stage_root, FIRST_DAY, LAST_DAY,
-                 database=_database(mart.root))
-        _BACKFILLED[tables_dir] = mart
+    records = event_records(spark, tables_dir)
+    root = _BACKFILLED.get(tables_dir)
+    if root is not None:
+        mart = Mart(spark, f"{root}/mart")
+        if mart.head() is not None:
+            backfill(spark, records, mart, f"{root}/stage", FIRST_DAY, LAST_DAY)
+            return mart
+    mart, stage_root = new_mart(spark, tables_dir, "backfill")
+    backfill(spark, records, mart, stage_root, FIRST_DAY, LAST_DAY, database=_database(mart.root))
+    _BACKFILLED[tables_dir] = mart.root.rsplit("/", 1)[0]
     return mart
 
 
@@ -517,6 +522,8 @@ FROM fact_history GROUP BY 1, 2
 """
 
 _FACT_COLS = ("event_id, event_ts, actor_id, org_id, repo_id, public, type, load_date, event_date")
+# fact_history's event_ts is an instant; state it as a UTC wall-clock timestamp.
+_FH_COLS = _FACT_COLS.replace("event_ts,", "timezone('UTC', event_ts) AS event_ts,")
 
 
 def _new_fact_sql(day=None, records: str = "event_records") -> str:
@@ -530,14 +537,14 @@ def _new_fact_sql(day=None, records: str = "event_records") -> str:
 
 TO_FACT_ROWS_SQL = _new_fact_sql()
 
-RELOAD_FACT_DAY_SQL = (f"SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
+RELOAD_FACT_DAY_SQL = (f"SELECT {_FH_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
                        f"DATE '{FIRST_DAY}' UNION ALL {_new_fact_sql(FIRST_DAY)}")
 
 RELOAD_FACT_BY_EVENT_DAY_ORIGINAL_SQL = (
-    f"SELECT {_FACT_COLS} FROM fact_history WHERE event_date IS DISTINCT FROM "
+    f"SELECT {_FH_COLS} FROM fact_history WHERE event_date IS DISTINCT FROM "
     f"DATE '{FIRST_DAY}' UNION ALL {_new_fact_sql(FIRST_DAY)}")
 
-DELETE_FACT_DAY_SQL = (f"SELECT {_FACT_COLS} FROM fact_history WHERE event_date IS DISTINCT FROM "
+DELETE_FACT_DAY_SQL = (f"SELECT {_FH_COLS} FROM fact_history WHERE event_date IS DISTINCT FROM "
                        f"DATE '{FACT_EXAMPLE_DAY}'")
 
 FLATTEN_EVENTS_SQL = """
@@ -593,7 +600,7 @@ SINGLE_BATCH_DAILY_COUNTS_SQL = _star_counts_sql(
     _new_fact_sql(), _latest_all_sql("actor"), _latest_all_sql("org"), _latest_all_sql("repo"))
 
 DAILY_LOAD_SQL = _star_counts_sql(
-    f"SELECT * FROM (SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
+    f"SELECT * FROM (SELECT {_FH_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
     f"DATE '{FIRST_DAY}' UNION ALL {_new_fact_sql(FIRST_DAY)}) WHERE event_date = DATE '{FIRST_DAY}'",
     _upsert_sql("actor", FIRST_DAY), _upsert_sql("org", FIRST_DAY), _upsert_sql("repo", FIRST_DAY))
 
@@ -650,7 +657,7 @@ def _backfill_sql(days) -> str:
     ctes = _history_ctes(days)
     parts = []
     for i, d in enumerate(days, 1):
-        fact = (f"SELECT * FROM (SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS NULL OR "
+        fact = (f"SELECT * FROM (SELECT {_FH_COLS} FROM fact_history WHERE load_date IS NULL OR "
                 f"load_date NOT BETWEEN DATE '{first}' AND DATE '{d}' UNION ALL "
                 f"SELECT * FROM ({_new_fact_sql()}) WHERE load_date BETWEEN DATE '{first}' AND "
                 f"DATE '{d}') WHERE event_date = DATE '{d}'")
@@ -675,7 +682,7 @@ EVENT_TIMELINE_FROM_AGGREGATE_SQL = (
     f"CAST(SUM(count) AS BIGINT) AS events FROM agg GROUP BY 1, 2")
 
 _FINAL_FACT_SQL = (
-    f"SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS NULL OR load_date NOT BETWEEN "
+    f"SELECT {_FH_COLS} FROM fact_history WHERE load_date IS NULL OR load_date NOT BETWEEN "
     f"DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}' UNION ALL SELECT * FROM ({_new_fact_sql()}) "
     f"WHERE load_date BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'")
 
@@ -740,7 +747,7 @@ ARCHIVE_LOAD_DAY = dt.date(2024, 3, 15)
 
 DAILY_LOAD_FROM_ARCHIVE_FILES_SQL = (
     f"WITH archive_records AS ({ARCHIVE_RECORDS_SQL}) " + _star_counts_sql(
-        f"SELECT * FROM (SELECT {_FACT_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
+        f"SELECT * FROM (SELECT {_FH_COLS} FROM fact_history WHERE load_date IS DISTINCT FROM "
         f"DATE '{ARCHIVE_LOAD_DAY}' UNION ALL {_new_fact_sql(ARCHIVE_LOAD_DAY, 'archive_records')}) "
         f"WHERE event_date = DATE '{ARCHIVE_LOAD_DAY}'",
         *[_upsert_sql(e, ARCHIVE_LOAD_DAY, records="archive_records")

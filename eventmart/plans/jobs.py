@@ -30,7 +30,7 @@ from eventmart.operators.dimensions import stage_to_source, upsert_entity
 from eventmart.operators.facts import daily_event_counts
 from eventmart.operators.latest import latest_entity
 from eventmart.operators.normalize import flatten_events, to_fact_rows
-from eventmart.sources.mart import DIM_SCHEMAS, Mart
+from eventmart.sources.mart import Mart
 from eventmart.sources.stage import read_stage_day, write_stage_day, write_stage_days
 
 DIM_ENTITIES = ("repo", "actor", "org")
@@ -132,8 +132,7 @@ def daily_counts_for_day(spark: SparkSession, mart: Mart, day,
     if versions is None:
         actor, org, repo = mart.dims()
     else:
-        actor, org, repo = (spark.read.schema(DIM_SCHEMAS[e]).parquet(versions[e])
-                            for e in ("actor", "org", "repo"))
+        actor, org, repo = (mart.dim_version(e, versions[e]) for e in ("actor", "org", "repo"))
     return daily_event_counts(mart.fact_event_day(d), actor, org, repo)
 
 
@@ -218,8 +217,11 @@ def backfill(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: st
 
 
 def start_mart(spark: SparkSession, root: str, repo_dim: DataFrame, actor_dim: DataFrame,
-               org_dim: DataFrame, fact: DataFrame | None) -> Mart:
-    """A mart at ``root``, started from existing tables unless it already has loads."""
-    mart = Mart(spark, root)
+               org_dim: DataFrame, fact: DataFrame | None, buckets: int | None = None) -> Mart:
+    """A mart at ``root``, started from existing tables unless it already has loads.
+
+    ``buckets`` stores the dimensions bucketed by key (see ``Mart``).
+    """
+    mart = Mart(spark, root, buckets=buckets)
     mart.bootstrap(repo_dim, actor_dim, org_dim, fact)
     return mart

@@ -51,12 +51,18 @@ def _database(root: str) -> str:
     return "mart_" + hashlib.sha1(root.encode()).hexdigest()[:12]
 
 
+# Buckets of the example marts' dimensions.  A deployment sizes this to the dimension,
+# about 128-256 MB of Parquet per bucket.
+DIM_BUCKETS = 8
+
+
 def new_mart(spark: SparkSession, tables_dir: str, name: str, with_fact: bool = True) -> tuple[Mart, str]:
     """A new mart started from the given dimensions and fact, and its stage root."""
     root = run_folder(spark, name)
     repo, actor, org = _dims(spark, tables_dir)
     fact = read_table(spark, tables_dir, "fact_history") if with_fact else None
-    return start_mart(spark, f"{root}/mart", repo, actor, org, fact), f"{root}/stage"
+    return (start_mart(spark, f"{root}/mart", repo, actor, org, fact, buckets=DIM_BUCKETS),
+            f"{root}/stage")
 
 
 _BACKFILLED: dict[str, str] = {}
@@ -72,7 +78,7 @@ def backfilled_mart(spark: SparkSession, tables_dir: str) -> Mart:
     records = event_records(spark, tables_dir)
     root = _BACKFILLED.get(tables_dir)
     if root is not None:
-        mart = Mart(spark, f"{root}/mart")
+        mart = Mart(spark, f"{root}/mart", buckets=DIM_BUCKETS)
         if mart.head() is not None:
             backfill(spark, records, mart, f"{root}/stage", FIRST_DAY, LAST_DAY)
             return mart
@@ -391,7 +397,7 @@ def run_resume_backfill_after_stop(spark, tables_dir, stop_day=dt.date(2024, 3,
     stage_day(records, stage_root, stop_day)
     upsert_dimensions(spark, mart, stage_root, stop_day)
     reload_fact(spark, mart, stage_root, stop_day)
-    restarted = Mart(spark, mart.root)
+    restarted = Mart(spark, mart.root, buckets=DIM_BUCKETS)
     backfill(spark, records, restarted, stage_root, FIRST_DAY, LAST_DAY, repeat_last=True)
     return restarted.daily()
 

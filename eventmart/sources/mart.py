@@ -17,6 +17,8 @@ written to a folder that no running plan reads.  One writer at a time is assumed
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("dim_repo", T.StringType()),
     T.StructField("dim_actor", T.StringType()),
     T.StructField("dim_org", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 
@@ -55,12 +58,29 @@ def write_clustered(df: DataFrame, path: str, key: str, mode: str = "overwrite")
 
 
 class Mart:
-    """Paths and read/write helpers for one mart root."""
+    """Paths and read/write helpers for one mart root.
+
+    With ``buckets`` the dimension versions are written bucketed and sorted by key and
+    read through catalog tables, so a day's upsert joins the dimension without shuffling
+    it: only the day's source rows are shuffled into the dimension's buckets.  The bucket
+    count is recorded with each commit; tables are registered again from their folders in
+    a new session.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._head: dict | None = None
+        self._buckets = buckets
+        self.database = "mart_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+
+    @property
+    def buckets(self) -> int | None:
+        """Bucket count of the dimensions: the committed one, else the one asked for."""
+        head = self.head()
+        if head is not None and head.get("buckets"):
+            return head["buckets"]
+        return self._buckets
 
     # ---- paths
     @property
@@ -105,13 +125,15 @@ class Mart:
     def commit(self, load_date, versions: dict) -> dict:
         """Record a completed load.  Written last, so a stopped load is never visible."""
         seq = (self.head() or {"seq": -1})["seq"] + 1
+        buckets = self.buckets
         entry = {"seq": seq, "load_date": as_date(load_date) if load_date else None,
                  "dim_repo": versions["repo"], "dim_actor": versions["actor"],
-                 "dim_org": versions["org"]}
+                 "dim_org": versions["org"], "buckets": buckets}
         row = self.spark.range(1).select(
             F.lit(seq).cast("bigint").alias("seq"),
             F.lit(entry["load_date"]).cast("date").alias("load_date"),
-            *[F.lit(versions[e]).alias(f"dim_{e}") for e in ("repo", "actor", "org")])
+            *[F.lit(versions[e]).alias(f"dim_{e}") for e in ("repo", "actor", "org")],
+            F.lit(buckets).cast("int").alias("buckets"))
         row.write.mode("overwrite").parquet(f"{self.commits_root}/{seq:08d}")
         self._head = entry
         return entry
@@ -125,7 +147,25 @@ class Mart:
         head = self.head()
         if head is None:
             raise RuntimeError(f"mart at {self.root} has no committed load")
-        return self.spark.read.schema(DIM_SCHEMAS[entity]).parquet(head[f"dim_{entity}"])
+        return self.dim_version(entity, head[f"dim_{entity}"])
+
+    def dim_version(self, entity: str, path: str) -> DataFrame:
+        """One written version of a dimension (through its bucketed table if bucketed)."""
+        if self.buckets:
+            return self.spark.table(self._bucketed_table(entity, path))
+        return self.spark.read.schema(DIM_SCHEMAS[entity]).parquet(path)
+
+    def _bucketed_table(self, entity: str, path: str, create: bool = True) -> str:
+        name = f"{self.database}.dim_{entity}_{path.rsplit('/', 1)[1]}"
+        if create:
+            key = DIM_KEYS[entity]
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                             for f in DIM_SCHEMAS[entity].fields)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                           f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS "
+                           f"LOCATION '{path}'")
+        return name
 
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dim("actor"), self.dim("org"), self.dim("repo")
@@ -166,8 +206,15 @@ class Mart:
         """
         key = DIM_KEYS[entity]
         path = f"{self.dim_root(entity)}/v{seq:08d}"
-        (df.select(*DIM_SCHEMAS[entity].fieldNames()).sortWithinPartitions(key)
-         .write.mode("overwrite").parquet(path))
+        rows = df.select(*DIM_SCHEMAS[entity].fieldNames())
+        if self.buckets:
+            name = self._bucketed_table(entity, path, create=False)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            (rows.write.mode("overwrite").bucketBy(self.buckets, key).sortBy(key)
+             .option("path", path).saveAsTable(name))
+        else:
+            rows.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
         return path
 
     def write_fact_load(self, rows: DataFrame, day) -> None:

@@ -41,9 +41,10 @@ def records(spark, rows=ROWS):
     return spark.createDataFrame(data, RECORD_SCHEMA)
 
 
-def empty_mart(spark, scratch):
+def empty_mart(spark, scratch, buckets=None):
     empty = lambda schema: spark.createDataFrame([], schema)
-    return start_mart(spark, f"{scratch}/mart", empty(DIM_REPO), empty(DIM_ACTOR), empty(DIM_ORG), None)
+    return start_mart(spark, f"{scratch}/mart", empty(DIM_REPO), empty(DIM_ACTOR), empty(DIM_ORG),
+                      None, buckets=buckets)
 
 
 def dim(mart, entity):
@@ -59,8 +60,9 @@ def day_totals(mart, day):
     return len(rows), sum(int(r["count"]) for r in rows)
 
 
-def test_load_rename_replay(spark, scratch):
-    mart = empty_mart(spark, scratch)
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_load_rename_replay(spark, scratch, buckets):
+    mart = empty_mart(spark, scratch, buckets)
     rec, stage = records(spark), f"{scratch}/stage"
     daily_load(spark, rec, mart, stage, D09)
     assert dim(mart, "actor") == [(1, "ann2"), (2, None), (3, "cy2")]

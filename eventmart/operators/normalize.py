@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from eventmart.functions.expressions import (date_parts, event_date, event_ts, folder_day,
                                              to_decimal_id)
 
-STAGE_EVENT_COLUMNS = ["created_at", "id", "actor_id", "org_id", "repo_id", "public", "type"]
-FACT_COLUMNS = ["event_id", "event_ts", "actor_id", "org_id", "repo_id", "public", "type"]
+def _event_columns() -> list:
+    return [F.col("created_at"), F.col("id"), F.col("actor.id").alias("actor_id"),
+            F.col("org.id").alias("org_id"), F.col("repo.id").alias("repo_id"),
+            F.col("public"), F.col("type")]
 
 
 def flatten_events(records: DataFrame, with_parts: bool = True) -> DataFrame:
@@ -18,9 +20,7 @@ def flatten_events(records: DataFrame, with_parts: bool = True) -> DataFrame:
     Repeated records are kept.  With ``with_parts`` the folder day of ``archive_file``
     becomes the ``year``, ``month`` and ``day`` partition values.
     """
-    cols = [F.col("created_at"), F.col("id"), F.col("actor.id").alias("actor_id"),
-            F.col("org.id").alias("org_id"), F.col("repo.id").alias("repo_id"),
-            F.col("public"), F.col("type")]
+    cols = _event_columns()
     if with_parts:
         cols += date_parts(folder_day(F.col("archive_file")))
     return records.select(*cols)
@@ -55,9 +55,5 @@ def to_fact_rows(stage_events: DataFrame, load_date=None) -> DataFrame:
 
 def records_to_fact_rows(records: DataFrame) -> DataFrame:
     """Typed fact rows straight from raw records, the folder day as load day."""
-    return to_fact_rows(
-            records.select(F.col("created_at"), F.col("id"), F.col("actor.id").alias("actor_id"),
-                           F.col("org.id").alias("org_id"), F.col("repo.id").alias("repo_id"),
-                           F.col("public"), F.col("type"),
-                           folder_day(F.col("archive_file")).alias("_load")),
-            load_date=F.col("_load"))
+    events = records.select(*_event_columns(), folder_day(F.col("archive_file")).alias("_load"))
+    return to_fact_rows(events, load_date=F.col("_load"))

@@ -86,3 +86,20 @@ def test_exact_selection_on_many_distinct_values(spark):
     row = upper_medians(df, ["x"]).first()
     assert row.median == sorted(vals)[len(vals) // 2]
     assert row.values == len(vals)
+
+
+def test_approx_passenger_medians_within_one_percent(spark, sf001, duck_sf001):
+    from eventmart.plans.passengers import run_approx_upper_median_passengers
+    from eventmart.schemas import PASSENGER_NUMBERS
+    for r in run_approx_upper_median_passengers(spark, sf001).collect():
+        c = r.column_name
+        vals = sorted(x[0] for x in duck_sf001.sql(
+            f"SELECT CAST({c} AS DOUBLE) FROM passengers WHERE {c} IS NOT NULL "
+            f"AND NOT isnan(CAST({c} AS DOUBLE))").fetchall())
+        n = len(vals)
+        assert r.values == n
+        lo, hi = n // 2 - n // 100, n // 2 + n // 100
+        first = vals.index(r.approx_median)
+        last = n - 1 - vals[::-1].index(r.approx_median)
+        assert first <= hi and last >= lo
+    assert len(PASSENGER_NUMBERS) == 6

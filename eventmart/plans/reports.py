@@ -106,37 +106,55 @@ FROM event_records GROUP BY 1, 2
 """
 
 
-def new_actors_per_day(records: DataFrame) -> DataFrame:
-    """Actors first seen on each UTC day, beside all actors active that day.
+def first_seen_per_day(records: DataFrame, key: Column, label: str) -> DataFrame:
+    """Ids first seen on each UTC day (``new_<label>``) beside all ids active that day.
 
-    Both counts come from one aggregate of (actor, day) pairs: the pair table is shuffled
-    once by actor to find first days, and once by day to count.
+    Both counts come from one table of distinct (id, day) pairs, at most one row per id and
+    day however active the id: it is shuffled once by id to find first days and once by
+    day to count.  Days on which no id is new have no row.
     """
-    pairs = (records.where(F.col("actor.id").isNotNull())
-             .groupBy(F.col("actor.id").alias("actor_id"), _day().alias("event_date"))
+    pairs = (records.where(key.isNotNull())
+             .groupBy(key.alias("_id"), _day().alias("event_date"))
              .agg(F.lit(1).alias("_one")))
-    first = pairs.withColumn("_first", F.min("event_date").over(Window.partitionBy("actor_id")))
+    first = pairs.withColumn("_first", F.min("event_date").over(Window.partitionBy("_id")))
     per_day = first.groupBy("event_date").agg(
-        F.count(F.when(F.col("event_date") == F.col("_first"), 1)).alias("new_actors"),
-        F.count(F.lit(1)).alias("active_actors"))
-    return per_day.where(F.col("new_actors") > 0).select("event_date", "new_actors",
-                                                         "active_actors")
+        F.count(F.when(F.col("event_date") == F.col("_first"), 1)).alias(f"new_{label}"),
+        F.count(F.lit(1)).alias(f"active_{label}"))
+    return per_day.where(F.col(f"new_{label}") > 0).select(
+        "event_date", f"new_{label}", f"active_{label}")
+
+
+def new_actors_per_day(records: DataFrame) -> DataFrame:
+    """Actors first seen on each UTC day of the span, beside all actors active that day."""
+    return first_seen_per_day(records, F.col("actor.id"), "actors")
 
 
-NEW_ACTORS_PER_DAY_SQL = """
+def new_repos_per_day(records: DataFrame) -> DataFrame:
+    """Repositories first seen on each UTC day of the span, beside all active that day."""
+    return first_seen_per_day(records, F.col("repo.id"), "repos")
+
+
+def _first_seen_sql(key: str, label: str) -> str:
+    return f"""
 WITH firsts AS (
-  SELECT actor.id AS actor_id,
+  SELECT {key} AS k,
          CAST(strptime(MIN(created_at), '%Y-%m-%dT%H:%M:%SZ') AS DATE) AS event_date
-  FROM event_records WHERE actor.id IS NOT NULL GROUP BY 1),
+  FROM event_records WHERE {key} IS NOT NULL GROUP BY 1),
 active AS (
   SELECT CAST(strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') AS DATE) AS event_date,
-         COUNT(DISTINCT actor.id) AS active_actors
+         COUNT(DISTINCT {key}) AS active_{label}
   FROM event_records GROUP BY 1)
-SELECT f.event_date, COUNT(*) AS new_actors, any_value(a.active_actors) AS active_actors
+SELECT f.event_date, COUNT(*) AS new_{label}, any_value(a.active_{label}) AS active_{label}
 FROM firsts f JOIN active a USING (event_date) GROUP BY f.event_date
 """
 
 
+NEW_ACTORS_PER_DAY_SQL = _first_seen_sql("actor.id", "actors")
+
+
+NEW_REPOS_PER_DAY_SQL = _first_seen_sql("repo.id", "repos")
+
+
 # ------------------------------------------------------------------ rankings
 def _per_repo(records: DataFrame) -> DataFrame:
     """Per repo id: records and its latest name and url, in one aggregate."""
@@ -458,6 +476,11 @@ def run_new_actors_per_day(spark, tables_dir):
     return new_actors_per_day(_records(spark, tables_dir))
 
 
+@entry_point
+def run_new_repos_per_day(spark, tables_dir):
+    return new_repos_per_day(_records(spark, tables_dir))
+
+
 @entry_point
 def run_top_repositories(spark, tables_dir):
     return top_repositories(_records(spark, tables_dir))

@@ -209,13 +209,58 @@ def backfill(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: st
         fday = folder_day(F.col("archive_file"))
         pending = records.where((fday >= F.lit(min(days))) & (fday <= F.lit(max(days))))
         stage_days(pending, stage_root)
-    for d in days:
-        daily_load(spark, records, mart, stage_root, d, staged=True, **options)
+        load_staged_days(spark, mart, stage_root, days, **options)
     if database:
         mart.register(database)
     return mart
 
 
+def load_staged_days(spark: SparkSession, mart: Mart, stage_root: str, days: list,
+                     null_safe: bool = False, null_keys: str = "skip") -> None:
+    """Load already staged folder days into the mart in date order, overlapping days.
+
+    Each day does what ``daily_load`` does after staging, with the same result.  The
+    steps of neighbouring days overlap where they do not depend on each other: the
+    dimension upserts of day D+1 need only day D's dimension versions, so they run
+    while day D's aggregate is computed; the fact load of day D+1 holds late rows of
+    event day D, so it is written only after day D's aggregate, together with day D's
+    commit.  Versions are numbered by day, so a stop anywhere leaves the last commit
+    consistent and a restart redoes the first uncommitted day.
+    """
+    days = [as_date(d) for d in days]
+    seq0 = mart.next_seq()
+    head = mart.head()
+    versions: list[dict | None] = [None] * len(days)
+
+    def dims(i: int, previous: dict) -> None:
+        d = days[i]
+        out = {}
+        for entity in DIM_ENTITIES:
+            source = stage_to_source(read_stage_day(spark, stage_root, entity, d), entity)
+            new = upsert_entity(mart.dim_version(entity, previous[entity]), source, entity,
+                                null_safe=null_safe,
+                                null_keys=null_keys if entity == "org" else "skip")
+            out[entity] = new
+        versions[i] = dict(zip(out, run_together(
+            [lambda e=e, df=df: mart.write_dim(e, df, seq0 + i) for e, df in out.items()])))
+
+    def fact(i: int) -> None:
+        events = read_stage_day(spark, stage_root, "events", days[i])
+        mart.write_fact_load(to_fact_rows(events, load_date=days[i]), days[i])
+
+    current = {e: head[f"dim_{e}"] for e in DIM_ENTITIES}
+    run_together([lambda: dims(0, current), lambda: fact(0)])
+    for i, d in enumerate(days):
+        step = [lambda i=i, d=d: recompute_daily(spark, mart, d, versions[i])]
+        if i + 1 < len(days):
+            step.append(lambda i=i: dims(i + 1, versions[i]))
+        run_together(step)
+        step = [lambda i=i, d=d: mart.commit(d, versions[i])]
+        if i + 1 < len(days):
+            step.append(lambda i=i: fact(i + 1))
+        run_together(step)
+
+
 def start_mart(spark: SparkSession, root: str, repo_dim: DataFrame, actor_dim: DataFrame,
                org_dim: DataFrame, fact: DataFrame | None, buckets: int | None = None) -> Mart:
     """A mart at ``root``, started from existing tables unless it already has loads.

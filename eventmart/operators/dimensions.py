@@ -114,8 +114,9 @@ def fold_history(target: DataFrame, daily_source: DataFrame, entity: str,
     ``daily_source`` holds at most one row per (load_date, key).  Rows of one key are
     gathered (at most one per loaded day, so the group is bounded by the number of days)
     and folded in date order with the same change rule as ``scd1_upsert``.  Returns, per
-    key, the final attributes and one status per source day: 'inserted', 'updated' or
-    'unchanged'.  Target rows with a NULL key are returned unchanged with no steps.
+    key, the final attributes and a ``log`` with one entry per source day: the day, its
+    status ('inserted', 'updated' or 'unchanged') and the attributes after that day.
+    Target rows with a NULL key are returned unchanged with an empty log.
     """
     key, name_col, url_col = DIMENSIONS[entity]
     steps = (daily_source.where(F.col(key).isNotNull())
@@ -128,17 +129,17 @@ def fold_history(target: DataFrame, daily_source: DataFrame, entity: str,
     j = t.join(steps, F.col("_tk") == F.col(key), "full_outer")
     init = F.struct(F.col("_tk").isNotNull().alias("present"), F.col("_tn").alias("n"),
                     F.col("_tu").alias("u"),
-                    F.array().cast("array<struct<d:date,s:string>>").alias("log"))
+                    F.array().cast("array<struct<d:date,s:string,n:string,u:string>>").alias("log"))
 
     def step(acc, x):
         diff = attributes_changed([acc["n"], acc["u"]], [x["n"], x["u"]], null_safe)
         status = F.when(~acc["present"], "inserted").when(diff, "updated").otherwise("unchanged")
         take = ~acc["present"] | diff
-        return F.struct(F.lit(True).alias("present"),
-                        F.when(take, x["n"]).otherwise(acc["n"]).alias("n"),
-                        F.when(take, x["u"]).otherwise(acc["u"]).alias("u"),
-                        F.concat(acc["log"], F.array(F.struct(x["d"].alias("d"),
-                                                              status.alias("s")))).alias("log"))
+        n = F.when(take, x["n"]).otherwise(acc["n"])
+        u = F.when(take, x["u"]).otherwise(acc["u"])
+        entry = F.struct(x["d"].alias("d"), status.alias("s"), n.alias("n"), u.alias("u"))
+        return F.struct(F.lit(True).alias("present"), n.alias("n"), u.alias("u"),
+                        F.concat(acc["log"], F.array(entry)).alias("log"))
 
     folded = F.when(F.col("steps").isNull(), init).otherwise(F.aggregate("steps", init, step))
     return j.select(F.coalesce(F.col("_tk"), F.col(key)).alias(key),

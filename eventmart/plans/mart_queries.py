@@ -240,6 +240,22 @@ def run_dimension_changes_per_day(spark, tables_dir):
                       for c in ("inserted", "updated", "unchanged")])
 
 
+@entry_point
+def run_dimension_change_log(spark, tables_dir):
+    """Every insert and update of the day-by-day upsert of 2024-03-01..14, with the values
+    the id took that day: a change history of the type-1 dimensions."""
+    out = None
+    for entity, folded in dimension_history(spark, tables_dir).items():
+        key = DIMENSIONS[entity][0]
+        part = (folded.select(F.col(key).alias("id"), F.explode("log").alias("e"))
+                .where(F.col("e.s") != "unchanged")
+                .select(F.lit(entity).alias("entity"), F.col("e.d").alias("load_date"), "id",
+                        F.col("e.s").alias("change"), F.col("e.n").alias("value"),
+                        F.col("e.u").alias("url")))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 @entry_point
 def run_dimension_key_check(spark, tables_dir):
     """Dimension ids that are NULL or appear more than once."""
@@ -758,3 +774,21 @@ DAILY_LOAD_FROM_ARCHIVE_FILES_SQL = (
         f"WHERE event_date = DATE '{ARCHIVE_LOAD_DAY}'",
         *[_upsert_sql(e, ARCHIVE_LOAD_DAY, records="archive_records")
           for e in ("actor", "org", "repo")]))
+
+
+def _change_log_sql(days) -> str:
+    parts = []
+    for i, d in enumerate(days, 1):
+        for e in ("repo", "actor", "org"):
+            changed = "(COALESCE(t.n <> s.n, false) OR COALESCE(t.u <> s.u, false))"
+            parts.append(
+                f"SELECT '{e}' AS entity, DATE '{d}' AS load_date, s.k AS id, "
+                f"CASE WHEN t.k IS NULL THEN 'inserted' ELSE 'updated' END AS change, "
+                f"s.n AS value, s.u AS url "
+                f"FROM (SELECT * FROM ({_source_sql(e, d)}) WHERE k IS NOT NULL) s "
+                f"LEFT JOIN (SELECT * FROM {e}_{i - 1} WHERE k IS NOT NULL) t ON t.k = s.k "
+                f"WHERE t.k IS NULL OR {changed}")
+    return "WITH " + ",\n".join(_history_ctes(days)) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+DIMENSION_CHANGE_LOG_SQL = _change_log_sql(_BACKFILL_DAYS)

@@ -26,8 +26,7 @@ from eventmart.plans.jobs import (backfill, daily_load, folder_day_records, reco
 from eventmart.plans.reports import ranked
 from eventmart.session import entry_point, run_folder
 from eventmart.sources.mart import Mart
-from eventmart.sources.stage import (read_stage, read_stage_day, register_stage_tables,
-                                     write_stage_days)
+from eventmart.sources.stage import read_stage, read_stage_day, register_stage_tables
 from eventmart.sources.tables import event_records, read_table
 
 # Days of the given archive: folder days 2024-03-01 to 2024-03-14 follow the mart's

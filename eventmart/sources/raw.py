@@ -8,7 +8,6 @@ aside in a quarantine instead of becoming an all-NULL record.
 from __future__ import annotations
 
 import gzip
-import io
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions.expressions import (archive_hour, date_parts, file_name_for,
+from eventmart.functions.expressions import (date_parts, file_name_for,
                                              folder_day, is_blank, is_single_json_object,
                                              raw_day_folder)
 from eventmart.schemas import RAW_RECORD

@@ -1,7 +1,5 @@
 """Streaming jobs on small archives written by the tests, restarted between two arrivals."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from eventmart.operators.latest import latest_entity

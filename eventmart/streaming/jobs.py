@@ -168,19 +168,45 @@ def read_repo_dim(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_dedup(spark: SparkSession, raw_root: str, out_root: str, checkpoint: str,
-                delay: str = "7 days", available_now: bool = True,
-                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Emit each event id once.
-
-    Seen ids are kept in the state store until the event-time watermark passes them;
-    ``delay`` must exceed how late a repeated or late record can arrive (the archive
-    delivers repeats within hours and late records within a few days).
+                available_now: bool = True, max_files_per_trigger: int | None = None
+                ) -> StreamingQuery:
+    """Emit each event id once, however late a repeat arrives.
+
+    The output is partitioned by UTC event day and batch id.  Copies of an event share
+    its ``created_at``, so a micro-batch only has to look at the output days it touches:
+    it drops repeats within itself, then anti-joins against the earlier batches' rows of
+    those days (partition-pruned), and writes its own folder.  No watermark drops late
+    rows and no state grows with the number of ids; a replayed batch excludes its own
+    earlier output and writes the same rows.
     """
-    records = record_stream(spark, raw_root, max_files_per_trigger)
-    rows = records.select("id", "type", "created_at", F.col("actor.id").alias("actor_id"),
-                          F.col("repo.id").alias("repo_id"), F.col("org.id").alias("org_id"),
-                          "public", event_ts(F.col("created_at")).alias("event_ts"))
-    unique = rows.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["id"])
-    return _run(unique.drop("event_ts").writeStream.format("parquet")
-                .option("checkpointLocation", checkpoint).option("path", out_root),
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        bspark = batch.sparkSession
+        rows = (batch.select("id", "type", "created_at", F.col("actor.id").alias("actor_id"),
+                             F.col("repo.id").alias("repo_id"), F.col("org.id").alias("org_id"),
+                             "public",
+                             event_date(event_ts(F.col("created_at"))).alias("event_date"))
+                .dropDuplicates(["id"]))
+        days = [r.event_date for r in rows.select("event_date").distinct().collect()]
+        try:
+            seen = (bspark.read.parquet(out_root)
+                    .where(F.col("event_date").isin(days) & (F.col("batch") < batch_id))
+                    .select("id"))
+            rows = rows.join(seen, "id", "left_anti")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) \
+                    and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+        for d in days:
+            (rows.where(F.col("event_date") == F.lit(d)).drop("event_date")
+             .write.mode("overwrite")
+             .parquet(f"{out_root}/event_date={d.isoformat()}/batch={batch_id}"))
+
+    stream = record_stream(spark, raw_root, max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint),
                 available_now)
+
+
+def read_dedup(spark: SparkSession, out_root: str) -> DataFrame:
+    """The events emitted by ``start_dedup``, one row per id."""
+    return spark.read.parquet(out_root).select(
+        "id", "type", "created_at", "actor_id", "repo_id", "org_id", "public")

@@ -15,8 +15,8 @@ def _lines(rec):
                       F.monotonically_increasing_id().alias("line_no"), line.alias("line"))
 
 
-def _in_two_arrivals(spark, scratch, start):
-    rec = records(spark)
+def _in_two_arrivals(spark, scratch, start, extra=None):
+    rec = records(spark) if extra is None else records(spark).unionByName(extra)
     lines = _lines(rec)
     day = F.substring("file_name", 1, 10)
     for part in (lines.where(day == "2024-03-09"), lines.where(day != "2024-03-09")):
@@ -55,9 +55,14 @@ def test_stream_repo_dim_keeps_newest(spark, scratch):
 
 
 def test_stream_dedup_emits_each_id_once(spark, scratch):
+    # Event 6 delivered again in the next day's first file, a batch later.
+    again = records(spark).where(F.col("id") == "36000000006").withColumn(
+        "archive_file", F.lit("2024-03-10-0.json.gz"))
     rec = _in_two_arrivals(spark, scratch, lambda: [S.start_dedup(
-        spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1)])
-    got = spark.read.parquet(f"{scratch}/out")
+        spark, f"{scratch}/raw", f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1)],
+        extra=again)
+    assert rec.count() == 11
+    got = S.read_dedup(spark, f"{scratch}/out")
     assert got.count() == rec.select("id").distinct().count()
     assert got.select("id").distinct().count() == got.count()
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmart.functions.expressions import date_parts, event_date, event_ts, folder_day
+from eventmart.functions.expressions import (archive_hour, date_parts, event_date, event_ts,
+                                             folder_day)
 from eventmart.operators.latest import record_order
 from eventmart.sources.raw import good_records, parse_lines, quarantine
 
@@ -172,7 +173,10 @@ def start_dedup(spark: SparkSession, raw_root: str, out_root: str, checkpoint: s
                 ) -> StreamingQuery:
     """Emit each event id once, however late a repeat arrives.
 
-    The output is partitioned by UTC event day and batch id.  Copies of an event share
+    Within a batch the copy from the earliest delivered file (folder day, then hour) is
+    kept, so when copies disagree the first delivered one wins, as in batch dedup; across
+    batches the first batch to carry an id wins, which is the first delivery when files
+    are processed in arrival order.  The output is partitioned by UTC event day and batch id.  Copies of an event share
     its ``created_at``, so a micro-batch only has to look at the output days it touches:
     it drops repeats within itself, then anti-joins against the earlier batches' rows of
     those days (partition-pruned), and writes its own folder.  No watermark drops late
@@ -181,11 +185,15 @@ def start_dedup(spark: SparkSession, raw_root: str, out_root: str, checkpoint: s
     """
     def emit(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
-        rows = (batch.select("id", "type", "created_at", F.col("actor.id").alias("actor_id"),
-                             F.col("repo.id").alias("repo_id"), F.col("org.id").alias("org_id"),
-                             "public",
-                             event_date(event_ts(F.col("created_at"))).alias("event_date"))
-                .dropDuplicates(["id"]))
+        fields = ["type", "created_at", "actor_id", "repo_id", "org_id", "public"]
+        flat = batch.select("id", "type", "created_at", F.col("actor.id").alias("actor_id"),
+                            F.col("repo.id").alias("repo_id"), F.col("org.id").alias("org_id"),
+                            "public", "archive_file")
+        order = F.struct(folder_day(F.col("archive_file")), archive_hour(F.col("archive_file")),
+                         F.col("archive_file"), *[F.col(c) for c in fields])
+        first = flat.groupBy("id").agg(F.min_by(F.struct(*fields), order).alias("r"))
+        rows = first.select("id", *[F.col(f"r.{c}").alias(c) for c in fields]).withColumn(
+            "event_date", event_date(event_ts(F.col("created_at"))))
         days = [r.event_date for r in rows.select("event_date").distinct().collect()]
         try:
             seen = (bspark.read.parquet(out_root)

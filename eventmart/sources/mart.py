@@ -155,13 +155,18 @@ class Mart:
             return self.spark.table(self._bucketed_table(entity, path))
         return self.spark.read.schema(DIM_SCHEMAS[entity]).parquet(path)
 
+    def _create_database(self, database: str) -> None:
+        # The catalog's own folder lives with the mart, never in the working directory.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+                       f"LOCATION '{self.root}/_catalog/{database}.db'")
+
     def _bucketed_table(self, entity: str, path: str, create: bool = True) -> str:
         name = f"{self.database}.dim_{entity}_{path.rsplit('/', 1)[1]}"
         if create:
             key = DIM_KEYS[entity]
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                              for f in DIM_SCHEMAS[entity].fields)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self._create_database(self.database)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
                            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS "
                            f"LOCATION '{path}'")
@@ -209,7 +214,7 @@ class Mart:
         rows = df.select(*DIM_SCHEMAS[entity].fieldNames())
         if self.buckets:
             name = self._bucketed_table(entity, path, create=False)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            self._create_database(self.database)
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             (rows.write.mode("overwrite").bucketBy(self.buckets, key).sortBy(key)
              .option("path", path).saveAsTable(name))
@@ -292,7 +297,7 @@ class Mart:
     def register(self, database: str = "eventmart") -> dict[str, str]:
         """Create the mart tables in the catalog if absent and point them at current data."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self._create_database(database)
         names = {}
         for entity in ("repo", "actor", "org"):
             name = f"{database}.dim_{entity}"

@@ -70,7 +70,8 @@ def register_stage_tables(spark: SparkSession, stage_root: str,
     Every day folder present is registered as a partition; running it again changes
     nothing.  Queries filter on year, month and day to prune, but need not.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+              f"LOCATION '{stage_root.rstrip('/')}/_catalog/{database}.db'")
     names = {}
     for entity in ENTITIES:
         name = f"{database}.{entity}"

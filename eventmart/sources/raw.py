@@ -21,6 +21,7 @@ from eventmart.functions.expressions import (date_parts, file_name_for,
                                              folder_day, is_blank, is_single_json_object,
                                              raw_day_folder)
 from eventmart.schemas import RAW_RECORD
+from eventmart.session import ship_package
 
 # Base address of the public hourly archive files.
 DEFAULT_BASE_URL = "https://archive.example.test/"
@@ -189,6 +190,7 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
         finish()
         yield pd.DataFrame(out, columns=["raw_path", "lines"])
 
+    ship_package(lines.sparkSession)
     ordered = (lines.where(folder_day(F.col("file_name")).isNotNull())
                .repartition("file_name").sortWithinPartitions("file_name", "line_no")
                .select("file_name", "line"))
@@ -238,6 +240,7 @@ def land_raw_files(spark: SparkSession, src_root: str, raw_root: str, day,
                 rows.append((f"{d:%Y/%m/%d}/{rel}", size))
             yield pd.DataFrame(rows, columns=["raw_path", "bytes"])
 
+    ship_package(spark)
     return listing.mapInPandas(copy, COPIED)
 
 
@@ -283,6 +286,7 @@ def fetch_files(manifest: DataFrame, dest_root: str, partitions: int | None = No
                                  str(err)[:200]))
             yield pd.DataFrame(rows, columns=FETCHED.fieldNames())
 
+    ship_package(manifest.sparkSession)
     spread = manifest.select("file_name", "url", "raw_path")
     if partitions:
         spread = spread.repartition(partitions)

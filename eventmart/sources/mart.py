@@ -304,7 +304,10 @@ class Mart:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                              for f in DIM_SCHEMAS[entity].fields)
             location = self.head()[f"dim_{entity}"]
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+            key = DIM_KEYS[entity]
+            clustered = (f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS "
+                         if self.buckets else "")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet {clustered}"
                       f"COMMENT '{TABLE_COMMENTS[f'dim_{entity}']}' LOCATION '{location}'")
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             names[entity] = name

@@ -62,9 +62,13 @@ def run_approx_distinct_actors_per_repo_day(spark, tables_dir):
 
 @entry_point
 def run_approx_top_repositories(spark, tables_dir):
-    """Repositories holding at least 1% of all records, with their record counts."""
+    """Repositories holding at least 1% of all records, with their record counts.
+
+    Records without a repository id count toward the total but are not a repository.
+    """
     hh = heavy_hitters(event_records(spark, tables_dir), F.col("repo.id"))
-    return hh.select(F.col("k").alias("repo_id"), F.col("c").alias("approx_events"))
+    return hh.where(F.col("k").isNotNull()).select(F.col("k").alias("repo_id"),
+                                                   F.col("c").alias("approx_events"))
 
 
 @entry_point

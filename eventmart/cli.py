@@ -1,6 +1,7 @@
 """Command line for spark-submit: stage a raw day, run the daily load, or backfill days.
 
-    spark-submit -m eventmart raw-to-stage --input_path RAW --output_path STAGE --load_date 2024-03-09
+    spark-submit --py-files eventmart.zip eventmart/cli.py raw-to-stage \
+        --input_path RAW --output_path STAGE --load_date 2024-03-09
     python -m eventmart daily-load --raw_root RAW --stage_root STAGE --mart_root MART \\
         --load_date '' [--start_from TABLES]
     python -m eventmart backfill --raw_root RAW --stage_root STAGE --mart_root MART \\
@@ -98,3 +99,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         records = raw_records(spark, args.raw_root, days, args.stage_root)
         backfill(spark, records, _mart(spark, args), args.stage_root, days[0], days[-1],
                  database=args.database)
+
+
+if __name__ == "__main__":
+    main()

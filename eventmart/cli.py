@@ -1,6 +1,6 @@
 """Command line for spark-submit: stage a raw day, run the daily load, or backfill days.
 
-    spark-submit --py-files eventmart.zip eventmart/cli.py raw-to-stage \
+    spark-submit --py-files eventmart.zip eventmart/cli.py raw-to-stage \\
         --input_path RAW --output_path STAGE --load_date 2024-03-09
     python -m eventmart daily-load --raw_root RAW --stage_root STAGE --mart_root MART \\
         --load_date '' [--start_from TABLES]

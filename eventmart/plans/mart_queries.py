@@ -390,11 +390,15 @@ def run_backfill_days(spark, tables_dir):
 
 @entry_point
 def run_replay_day(spark, tables_dir):
-    """Backfill, then reload 2024-03-09 again; the repo dimension it leaves."""
-    mart, stage_root = new_mart(spark, tables_dir, "replay")
-    records = event_records(spark, tables_dir)
-    backfill(spark, records, mart, stage_root, FIRST_DAY, LAST_DAY)
-    daily_load(spark, records, mart, stage_root, REPLAY_DAY, database=_database(mart.root))
+    """Backfill, then reload 2024-03-09 again; the repo dimension it leaves.
+
+    The replay runs on a copy of the backfilled mart, so the shared mart stays as the
+    backfill left it.
+    """
+    root = run_folder(spark, "replay")
+    mart = backfilled_mart(spark, tables_dir).clone(f"{root}/mart")
+    daily_load(spark, event_records(spark, tables_dir), mart, f"{root}/stage", REPLAY_DAY,
+               database=_database(mart.root))
     return mart.dim("repo")
 
 

@@ -294,6 +294,30 @@ class Mart:
                 f.result()
         return self.commit(None, versions)
 
+    def clone(self, root: str) -> "Mart":
+        """A new mart at ``root`` holding this mart's committed state.
+
+        The fact and the daily aggregate are copied; committed dimension versions are
+        never rewritten, so the clone reads them where they are and writes its own new
+        versions under ``root``.  The whole commit log is copied, so the clone knows every
+        completed load.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        head = self.head()
+        if head is None:
+            raise RuntimeError(f"mart at {self.root} has no committed load")
+        other = Mart(self.spark, root, buckets=self.buckets)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(other.write_fact, self.fact()),
+                    pool.submit(lambda: self.daily().write.mode("overwrite")
+                                .partitionBy("event_date").parquet(other.daily_root))]
+            for job in jobs:
+                job.result()
+        log = self._log().withColumn("buckets", F.col("buckets").cast("int"))
+        log.coalesce(1).write.mode("overwrite").parquet(f"{other.commits_root}/{head['seq']:08d}")
+        other._head = None
+        return other
+
     def register(self, database: str = "eventmart") -> dict[str, str]:
         """Create the mart tables in the catalog if absent and point them at current data."""
         spark = self.spark

@@ -121,14 +121,16 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> str | None:
 
 def start_repo_dim_upsert(spark: SparkSession, raw_root: str, repo_dim: DataFrame,
                           out_root: str, checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          buckets: int | None = None) -> StreamingQuery:
     """Keep the repo dimension current, one new version per micro-batch.
 
     The stored version keeps, per id, the ordering key (created_at, event id) of the
     record its name came from; a batch row replaces it only when newer, so the result
     does not depend on how the stream is cut into batches.  Batch ``n`` reads the newest
     version before ``n`` and writes version ``n``, so a replayed batch gives the same
-    version.
+    version.  With ``buckets`` each version is written bucketed by ``repo_id`` and read
+    through a catalog table, so a batch shuffles only its own rows, not the dimension.
     """
     base = repo_dim.select("repo_id", "repo_name", "repo_url",
                            F.lit(None).cast("string").alias("created_at"),
@@ -137,7 +139,12 @@ def start_repo_dim_upsert(spark: SparkSession, raw_root: str, repo_dim: DataFram
     def upsert(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
         prev = _latest_version(bspark, out_root, batch_id)
-        current = base if prev is None else bspark.read.parquet(prev)
+        if prev is None:
+            current = base
+        elif buckets:
+            current = bspark.table(_version_table(bspark, out_root, prev, buckets))
+        else:
+            current = bspark.read.parquet(prev)
         latest = (batch.groupBy(F.col("repo.id").cast("decimal(20,0)").alias("repo_id"))
                   .agg(F.max_by(F.struct(F.col("repo.name").alias("repo_name"),
                                          F.col("repo.url").alias("repo_url"),
@@ -154,14 +161,39 @@ def start_repo_dim_upsert(spark: SparkSession, raw_root: str, repo_dim: DataFram
         out = j.select(F.coalesce(F.col("t.repo_id"), latest["repo_id"]).alias("repo_id"),
                        *[F.when(newer, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
                          for c in ("repo_name", "repo_url", "created_at", "nid")])
-        out.sortWithinPartitions("repo_id").write.mode("overwrite").parquet(
-            f"{out_root}/v={batch_id:010d}")
+        path = f"{out_root}/v={batch_id:010d}"
+        if buckets:
+            name = _version_table(bspark, out_root, path, buckets, create=False)
+            bspark.sql(f"DROP TABLE IF EXISTS {name}")
+            (out.write.mode("overwrite").bucketBy(buckets, "repo_id").sortBy("repo_id")
+             .option("path", path).saveAsTable(name))
+        else:
+            out.sortWithinPartitions("repo_id").write.mode("overwrite").parquet(path)
 
     stream = record_stream(spark, raw_root, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint),
                 available_now)
 
 
+_VERSION_SCHEMA = ("repo_id decimal(20,0), repo_name string, repo_url string, "
+                   "created_at string, nid decimal(20,0)")
+
+
+def _version_table(spark: SparkSession, out_root: str, path: str, buckets: int,
+                   create: bool = True) -> str:
+    """Catalog name of one bucketed dimension version, registered from its folder."""
+    import hashlib
+    database = "stream_" + hashlib.sha1(out_root.encode()).hexdigest()[:12]
+    name = f"{database}.repo_dim_{path.rsplit('=', 1)[1]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+              f"LOCATION '{out_root.rstrip('/')}/_catalog/{database}.db'")
+    if create:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_VERSION_SCHEMA}) USING parquet "
+                  f"CLUSTERED BY (repo_id) SORTED BY (repo_id) INTO {buckets} BUCKETS "
+                  f"LOCATION '{path}'")
+    return name
+
+
 def read_repo_dim(spark: SparkSession, out_root: str) -> DataFrame:
     """The newest repo dimension version written by ``start_repo_dim_upsert``."""
     path = _latest_version(spark, out_root, 10 ** 10)

@@ -1,5 +1,6 @@
 """Streaming jobs on small archives written by the tests, restarted between two arrivals."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators.latest import latest_entity
@@ -44,12 +45,14 @@ def test_stream_latest_actors_equal_batch(spark, scratch):
     assert _rows(got) == _rows(latest_entity(rec, "actor"))
 
 
-def test_stream_repo_dim_keeps_newest(spark, scratch):
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_stream_repo_dim_keeps_newest(spark, scratch, buckets):
     from decimal import Decimal
     base = spark.createDataFrame([(Decimal(10), "old", "r/old"), (Decimal(99), "kept", "r/kept")],
                                  "repo_id decimal(20,0), repo_name string, repo_url string")
     rec = _in_two_arrivals(spark, scratch, lambda: [S.start_repo_dim_upsert(
-        spark, f"{scratch}/raw", base, f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1)])
+        spark, f"{scratch}/raw", base, f"{scratch}/out", f"{scratch}/cp", max_files_per_trigger=1,
+        buckets=buckets)])
     got = {int(r.repo_id): r.repo_name for r in S.read_repo_dim(spark, f"{scratch}/out").collect()}
     assert got == {10: "x/c", 20: "b/b", 21: "b/b", 99: "kept"}
 

@@ -12,7 +12,7 @@ __all__ = [
     "date_parts", "truncate_to_day", "event_ts", "try_event_ts", "event_date", "to_decimal_id",
     "numeric_id", "latest_order", "folder_day", "archive_hour", "file_name_for",
     "raw_day_folder", "stage_day_folder", "is_single_json_object", "is_blank", "as_date",
-    "day_range", "cast_temporal", "cast_ids_and_flags",
+    "day_range", "cast_temporal", "cast_ids_and_flags", "partition_paths",
 ]
 
 # Format of created_at in the archive: second precision, UTC designator.
@@ -138,6 +138,13 @@ def stage_day_folder(day) -> str:
     return f"year={d.year}/month={d.month}/day={d.day}"
 
 
+def partition_paths(day) -> tuple[str, str]:
+    """The raw folder (zero-padded ``YYYY/MM/DD``) and the stage partition folder
+    (unpadded ``year=Y/month=M/day=D``) of a day."""
+    d = as_date(day)
+    return f"{d:%Y/%m/%d}", stage_day_folder(d)
+
+
 def is_blank(line: Column) -> Column:
     """True for an empty or white-space-only line."""
     return line.rlike(r"^\s*$")

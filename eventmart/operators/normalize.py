@@ -26,6 +26,15 @@ def flatten_events(records: DataFrame, with_parts: bool = True) -> DataFrame:
     return records.select(*cols)
 
 
+def project_entity(records: DataFrame, entity: str) -> DataFrame:
+    """One entity's nested fields lifted to ``<entity>_id``, name or login, and url."""
+    struct, name = {"repo": ("repo", "name"), "actor": ("actor", "login"),
+                    "org": ("org", "login")}[entity]
+    return records.select(F.col(f"{struct}.id").alias(f"{entity}_id"),
+                          F.col(f"{struct}.{name}").alias(f"{entity}_{name}"),
+                          F.col(f"{struct}.url").alias(f"{entity}_url"))
+
+
 def to_fact_rows(stage_events: DataFrame, load_date=None) -> DataFrame:
     """Cast stage events to mart types, adding ``load_date`` and the UTC ``event_date``.
 

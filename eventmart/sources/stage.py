@@ -56,11 +56,16 @@ def read_stage(spark: SparkSession, stage_root: str, entity: str) -> DataFrame:
             .parquet(root))
 
 
+def filter_stage_day(df: DataFrame, day) -> DataFrame:
+    """Rows whose year, month and day are the day's; on a stage table this prunes folders."""
+    d = as_date(day)
+    return df.where((F.col("year") == d.year) & (F.col("month") == d.month)
+                    & (F.col("day") == d.day))
+
+
 def read_stage_day(spark: SparkSession, stage_root: str, entity: str, day) -> DataFrame:
     """One staged day.  The literal partition filter prunes the scan to that folder."""
-    d = as_date(day)
-    return read_stage(spark, stage_root, entity).where(
-        (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+    return filter_stage_day(read_stage(spark, stage_root, entity), day)
 
 
 def register_stage_tables(spark: SparkSession, stage_root: str,

@@ -61,3 +61,15 @@ def test_single_json_object(spark):
     df = spark.createDataFrame(cases, "line string, want boolean")
     got = df.select("line", "want", is_single_json_object(F.col("line")).alias("ok")).collect()
     assert [(r.line, r.ok) for r in got] == [(r.line, r.want) for r in got]
+
+
+def test_partition_paths_and_projections(spark):
+    from eventmart.functions.expressions import partition_paths
+    from eventmart.operators.normalize import project_entity
+    from eventmart.sources.stage import filter_stage_day
+    assert partition_paths("2024-03-09") == ("2024/03/09", "year=2024/month=3/day=9")
+    rec = spark.createDataFrame([((7, "x/a", "r/x/a"),)], "repo struct<id:bigint,name:string,url:string>")
+    assert project_entity(rec, "repo").collect()[0].asDict() == {
+        "repo_id": 7, "repo_name": "x/a", "repo_url": "r/x/a"}
+    days = spark.createDataFrame([(2024, 3, 9), (2024, 3, 10)], "year bigint, month bigint, day bigint")
+    assert filter_stage_day(days, dt.date(2024, 3, 9)).count() == 1

@@ -320,6 +320,12 @@ class Mart:
 
     def register(self, database: str = "eventmart") -> dict[str, str]:
         """Create the mart tables in the catalog if absent and point them at current data."""
+        names = self.create_dimension_tables(database)
+        names.update(self.create_fact_tables(database))
+        return names
+
+    def create_dimension_tables(self, database: str = "eventmart") -> dict[str, str]:
+        """The three dimension tables, typed and described, at their current versions."""
         spark = self.spark
         self._create_database(database)
         names = {}
@@ -335,6 +341,14 @@ class Mart:
                       f"COMMENT '{TABLE_COMMENTS[f'dim_{entity}']}' LOCATION '{location}'")
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             names[entity] = name
+        return names
+
+    def create_fact_tables(self, database: str = "eventmart") -> dict[str, str]:
+        """The event fact and the daily aggregate, partitioned by day, with every day
+        folder present registered as a partition."""
+        spark = self.spark
+        self._create_database(database)
+        names = {}
         for name, schema, parts, root in (
                 ("fct_events", FACT_EVENTS_STORED, "load_date, event_date", self.fact_root),
                 ("fct_events_dd", DAILY_COUNTS, "event_date", self.daily_root)):

@@ -50,21 +50,22 @@ def folder_day_records(records: DataFrame, day) -> DataFrame:
 def stage_day(records: DataFrame, stage_root: str, day) -> dict[str, str]:
     """Split one folder day of raw records into the four stage folders of that day.
 
-    The day's narrow projection is persisted once and read by the four writes; the
-    folders of other days are not touched and a rerun replaces the same folders.
+    The day's narrow projection is persisted once and read by the four writes, which run
+    as concurrent jobs; the folders of other days are not touched and a rerun replaces
+    the same folders.
     """
     d = as_date(day)
     rows = folder_day_records(records, d).select(
         "id", "type", "actor", "repo", "public", "created_at", "org")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    outputs = {"events": flatten_events(rows, with_parts=False)}
+    outputs.update({entity: latest_entity(rows, entity) for entity in DIM_ENTITIES})
     try:
-        paths = {"events": write_stage_day(flatten_events(rows, with_parts=False),
-                                           stage_root, "events", d)}
-        for entity in DIM_ENTITIES:
-            paths[entity] = write_stage_day(latest_entity(rows, entity), stage_root, entity, d)
+        written = run_together([lambda e=e, df=df: write_stage_day(df, stage_root, e, d)
+                                for e, df in outputs.items()])
     finally:
         rows.unpersist()
-    return paths
+    return dict(zip(outputs, written))
 
 
 def run_together(tasks: list, max_workers: int = 8) -> list:

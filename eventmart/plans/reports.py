@@ -397,6 +397,34 @@ WHERE CAST(substr(archive_file, 1, 10) AS DATE)
 """
 
 
+def late_arrival_profile(records: DataFrame) -> DataFrame:
+    """Per folder (load) day: records whose UTC event day is that day, one, two, or three
+    or more days earlier, or later; shows how far back a reload must reach."""
+    late = F.datediff(folder_day(F.col("archive_file")), _day())
+    return (records.groupBy(folder_day(F.col("archive_file")).alias("load_date"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(late == 0, 1)).alias("same_day"),
+                 F.count(F.when(late == 1, 1)).alias("one_day_late"),
+                 F.count(F.when(late == 2, 1)).alias("two_days_late"),
+                 F.count(F.when(late >= 3, 1)).alias("three_plus_days_late"),
+                 F.count(F.when(late < 0, 1)).alias("early")))
+
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH r AS (SELECT CAST(substr(archive_file, 1, 10) AS DATE) AS load_date,
+                  CAST(substr(archive_file, 1, 10) AS DATE)
+                  - CAST(strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') AS DATE) AS late
+           FROM event_records)
+SELECT load_date, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE late = 0) AS same_day,
+       COUNT(*) FILTER (WHERE late = 1) AS one_day_late,
+       COUNT(*) FILTER (WHERE late = 2) AS two_days_late,
+       COUNT(*) FILTER (WHERE late >= 3) AS three_plus_days_late,
+       COUNT(*) FILTER (WHERE late < 0) AS early
+FROM r GROUP BY load_date
+"""
+
+
 def _delivery_order() -> Column:
     # Folder day, then the hour as a number (hour 10 comes after hour 9).
     return F.struct(folder_day(F.col("archive_file")).alias("d"),
@@ -536,6 +564,11 @@ def run_validate_event_records(spark, tables_dir):
     return validate_event_records(_records(spark, tables_dir))
 
 
+@entry_point
+def run_late_arrival_profile(spark, tables_dir):
+    return late_arrival_profile(_records(spark, tables_dir))
+
+
 @entry_point
 def run_late_event_report(spark, tables_dir):
     return late_event_report(_records(spark, tables_dir))

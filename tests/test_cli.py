@@ -39,3 +39,21 @@ def test_raw_to_stage_and_backfill_from_files(spark, scratch):
     assert mart.completed_loads() == {dt.date(2024, 3, 9), dt.date(2024, 3, 10)}
     assert mart.fact().count() == 10
     assert mart.daily().agg(F.sum("count")).first()[0] == 9
+
+
+def test_daily_load_starts_from_existing_tables(spark, scratch, sf0001):
+    from eventmart.sources.tables import read_table
+    lines = read_table(spark, sf0001, "archive_lines")
+    land_lines(lines, f"{scratch}/raw").collect()
+    main(["daily-load", "--raw_root", f"{scratch}/raw", "--stage_root", f"{scratch}/stage",
+          "--mart_root", f"{scratch}/mart", "--load_date", "2024-03-15",
+          "--start_from", sf0001, "--database", "cli_mart"], spark=spark)
+    mart = Mart(spark, f"{scratch}/mart")
+    day = dt.date(2024, 3, 15)
+    assert mart.completed_loads() == {day}
+    loaded = mart.fact().where(F.col("load_date") == F.lit(day)).count()
+    staged = read_stage(spark, f"{scratch}/stage", "events").count()
+    assert loaded == staged > 0
+    history = read_table(spark, sf0001, "fact_history").count()
+    assert mart.fact().count() == history + loaded
+    assert spark.table("cli_mart.fct_events").count() == mart.fact().count()

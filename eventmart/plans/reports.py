@@ -215,6 +215,25 @@ ORDER BY actors DESC, repo_id ASC NULLS LAST LIMIT 10
 """
 
 
+def event_type_mix_by_repo(records: DataFrame) -> DataFrame:
+    """Per repository and event type: records, and their share of the repository's records.
+
+    Records are counted per (repository, type) first, so the window that totals each
+    repository sees at most one row per type, however hot the repository.
+    """
+    counts = (records.groupBy(F.col("repo.id").alias("repo_id"), F.col("type").alias("event_type"))
+              .agg(F.count(F.lit(1)).alias("events")))
+    total = F.sum("events").over(Window.partitionBy("repo_id"))
+    return counts.withColumn("share", F.col("events") / total)
+
+
+EVENT_TYPE_MIX_BY_REPO_SQL = """
+SELECT repo.id AS repo_id, type AS event_type, COUNT(*) AS events,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY repo.id) AS share
+FROM event_records GROUP BY repo.id, type
+"""
+
+
 def top_repositories_per_type(records: DataFrame, k: int = 3) -> DataFrame:
     """Per event type, the k repositories with the most records of that type.
 
@@ -524,6 +543,11 @@ def run_top_repositories_per_type(spark, tables_dir):
     return top_repositories_per_type(_records(spark, tables_dir))
 
 
+@entry_point
+def run_event_type_mix_by_repo(spark, tables_dir):
+    return event_type_mix_by_repo(_records(spark, tables_dir))
+
+
 @entry_point
 def run_top_actors(spark, tables_dir):
     return top_actors(_records(spark, tables_dir))

@@ -5,7 +5,8 @@ from tests.compare import assert_same
 
 REPORTS = ["event_timeline", "event_timeline_by_type", "hourly_event_counts", "visibility_by_day",
            "repo_daily_activity", "new_actors_per_day", "new_repos_per_day", "top_repositories",
-           "top_repositories_by_distinct_actors", "top_repositories_per_type", "top_actors",
+           "top_repositories_by_distinct_actors", "top_repositories_per_type", "event_type_mix_by_repo",
+           "top_actors",
            "top_orgs", "latest_repo", "latest_actor", "latest_org", "repo_name_history",
            "shared_repo_names", "validate_event_records", "late_event_report", "late_arrival_profile",
            "duplicate_event_report", "dedup_event_records"]

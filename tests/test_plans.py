@@ -50,3 +50,22 @@ def test_stage_day_read_prunes_partitions(spark, scratch, sf001):
     stage_day(event_records(spark, sf001), f"{scratch}/stage", dt.date(2024, 3, 9))
     text = plan(read_stage_day(spark, f"{scratch}/stage", "events", dt.date(2024, 3, 9)))
     assert "PartitionFilters: [isnotnull(year" in text
+
+
+def test_bucketed_dimension_is_not_shuffled_by_the_upsert(spark, scratch, sf001):
+    from eventmart.operators.dimensions import stage_to_source, upsert_entity
+    from eventmart.operators.latest import latest_entity
+    from eventmart.plans.jobs import start_mart
+    from eventmart.sources.tables import read_table
+    t = lambda n: read_table(spark, sf001, n)
+    mart = start_mart(spark, f"{scratch}/mart", t("repo_dim"), t("actor_dim"), t("org_dim"),
+                      None, buckets=4)
+    day = folder_day_records(event_records(spark, sf001), dt.date(2024, 3, 1))
+    new = upsert_entity(mart.dim("repo"), stage_to_source(latest_entity(day, "repo"), "repo"), "repo")
+    text = new._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in text
+    join = text[text.find("SortMergeJoin"):]
+    dim_scan = join.find("dim_repo_v")
+    assert dim_scan != -1
+    # the only exchanges below the join belong to the day's source side
+    assert join[:dim_scan].count("Exchange") == 0

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import lru_cache
 
 import ahocorasick
@@ -33,22 +34,29 @@ SPLIT_ASCII = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def pack(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class ByteBpe(dict):
     """Token ids of a piece of text, as little-endian unsigned 32-bit integers, by the piece.
 
     ``ranks`` gives each token's id by its bytes; a lower id merges first.  All single bytes
-    must be tokens.  Pieces are remembered up to a number, and so are pairs of tokens.
+    must be tokens.  A bounded number of pieces and of pairs of tokens is remembered.
     """
 
-    REMEMBERED = 400_000
+    REMEMBERED = 100_000
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.older: dict[str, bytes] = {}  # what was remembered before, so that frequent pieces stay
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(SPLIT).findall
         self.split_ascii = re.compile(SPLIT_ASCII, re.ASCII).findall
-        self.apart: dict[tuple[int | None, int], bool] = {}
+        self.size = {rank: len(token) for token, rank in ranks.items()}
+        self.apart: dict[int, bool] = {}
         self.shorter: dict[int, int | None] = {}
         self.matcher = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -57,8 +65,9 @@ class ByteBpe(dict):
 
     def encode(self, text: str) -> bytes:
         if len(self) > self.REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        if len(self.apart) > 2 * self.REMEMBERED:
+        if len(self.apart) > 4 * self.REMEMBERED:
             self.apart.clear()
         pieces = self.split_ascii(text) if text.isascii() else self.split(text)
         return b"".join(map(self.__getitem__, pieces))
@@ -67,7 +76,7 @@ class ByteBpe(dict):
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array(self.tokens(piece.encode()), "<u4").tobytes()
+        ids = self[piece] = self.older.get(piece) or pack(self.tokens(piece.encode()))
         return ids
 
     def tokens(self, piece: bytes) -> list[int]:
@@ -76,22 +85,27 @@ class ByteBpe(dict):
         longest = [0] * len(piece)
         for last, (token, before) in self.matcher.iter(piece.decode("latin-1")):
             longest[last - before] = token  # the longest ends last
+        size, apart = self.size, self.apart
         found: list[int] = []
         closed: set[int] = set()  # positions from which no sequence reaches the end
-        start, token = 0, longest[0]
+        start, token, before = 0, longest[0], -1
         while True:
-            end = start + len(self.bytes_of[token])
-            if end not in closed and self.stay_apart(found[-1] if found else None, token):
+            end = start + size[token]
+            fits = apart.get(before << 32 | token)
+            if fits is None:
+                fits = self.stay_apart(before, token)
+            if fits and end not in closed:
                 found.append(token)
                 if end == len(piece):
                     return found
-                start, token = end, longest[end]
+                start, token, before = end, longest[end], token
             elif (prefix := self.next_shorter(token)) is not None:
                 token = prefix
             else:
                 closed.add(start)
                 token = found.pop()
-                start -= len(self.bytes_of[token])
+                start -= size[token]
+                before = found[-1] if found else -1
 
     def next_shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of this one."""
@@ -101,13 +115,11 @@ class ByteBpe(dict):
                                         if whole[:n] in self.ranks), None)
         return self.shorter[token]
 
-    def stay_apart(self, left: int | None, right: int) -> bool:
-        """Whether merging the bytes of both gives these two tokens (``left`` None: ``right`` alone)."""
-        pair = left, right
-        if pair not in self.apart:
-            parts = [self.bytes_of[token] for token in pair if token is not None]
-            self.apart[pair] = self.merged(b"".join(parts)) == parts
-        return self.apart[pair]
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of both gives these two tokens (``left`` -1: ``right`` alone)."""
+        parts = [self.bytes_of[token] for token in (left, right) if token >= 0]
+        fits = self.apart[left << 32 | right] = self.merged(b"".join(parts)) == parts
+        return fits
 
     def merged(self, piece: bytes) -> list[bytes]:
         """The tokens left when the neighbours of lowest rank merge until none can."""

@@ -20,6 +20,8 @@ SESSION_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+    # Texts can be long: Python workers get them in batches of bounded size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -26,8 +26,9 @@ from eventmart.sources.tables import read_table
 
 #: Share of a language's own frequency in the mix with that of all languages.
 OWN = 0.9
-#: The most frequent words, whose scores every task holds; the others are joined.
-FREQUENT = 50_000
+#: Words with at least this share of all tokens are frequent: there are at most 500,000 of them, in
+#: practice a tenth. Every task holds their scores; those of the others are joined.
+FREQUENT = 2e-6
 #: The most languages told apart; rarer ones count among all.
 LANGUAGES = 12
 #: Documents whose words are counted together before they leave a task.
@@ -166,7 +167,7 @@ def score_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     scored = stored(lexicon.mapInArrow(score_words(ranks, piece_scores, totals, novel),
                                        "word binary, n long, scores array<double>"))
 
-    top = scored.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = scored.where(F.col("n") >= max(1, FREQUENT * tokens)).collect()
     frequent = spark.sparkContext.broadcast({bytes(row.word): (math.log10(row.n + 1), row.scores) for row in top})
     parts = docs.select("doc_id", "text").mapInArrow(
         score_frequent(frequent, len(labels)),

@@ -94,28 +94,30 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     The last quarter of a text gives way to as many characters from the start of the next
     document by doc_id; the last document takes them from the first.  ``near_edited`` and
     ``near_next`` are the likeness of the document's fingerprint to the edited text's and to
-    the next document's.  A null text is empty.  Repeated rows are one document.
+    the next document's, ``next_id``.  A null text is empty.  Repeated rows are one document.
     """
     text = F.coalesce("text", F.lit(""))
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))
     rows = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(F.concat_ws(":", name, text))).alias("row"))
     before = stored(previous_rows(rows))
-    heads = rows.select("row", "text").join(before, "row").select(
-        F.col("before.row").alias("row"), F.expr("left(text, cast(before.n_chars div 4 as int))").alias("head"))
+    # Both joins need the same columns, so Spark shuffles the texts once for the two of them.
+    heads = rows.join(before, "row").select(
+        F.col("before.row").alias("row"), F.col("doc_id").alias("next_id"),
+        F.expr("left(text, cast(before.n_chars div 4 as int))").alias("head"))
     size = F.char_length("text")
     both = (rows.join(heads, "row").withColumn("n_chars", size.cast("long"))
             .withColumn("edited", F.expr("concat(left(text, char_length(text) - char_length(text) div 4), head)")))
-    keys = ["row", "doc_id", "n_chars", "edited_sha256", "is_edited"]
+    keys = ["row", "doc_id", "n_chars", "next_id", "edited_sha256", "is_edited"]
     versions = both.withColumn("edited_sha256", F.sha2("edited", 256)).select(
-        *keys[:4], F.posexplode(F.array("text", "edited")).alias("is_edited", "version"))
+        *keys[:5], F.posexplode(F.array("text", "edited")).alias("is_edited", "version"))
     marked = word_fingerprints(versions, keys, "version")
     value = [F.max(F.when(F.col("is_edited") == n, F.col("fingerprint"))).alias(alias)
              for n, alias in enumerate(("fingerprint", "edited_fingerprint"))]
-    found = stored(marked.groupBy(*keys[:4]).agg(*value))
+    found = stored(marked.groupBy(*keys[:5]).agg(*value))
     following = found.select("row", F.col("fingerprint").alias("next_fingerprint")).join(before, "row").select(
         F.col("before.row").alias("row"), "next_fingerprint")
     return found.join(following, "row").select(
-        *keys[1:4], "fingerprint", "edited_fingerprint",
+        *keys[1:5], "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 
@@ -138,4 +140,4 @@ def run_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = count_near(stored(compare_edited(read_table(spark, tables_dir, "documents"))))
     return found.select("doc_id", "n_chars", "edited_sha256", hex_digits(F.col("fingerprint")).alias("fingerprint"),
                         hex_digits(F.col("edited_fingerprint")).alias("edited_fingerprint"),
-                        "near_edited", "near_next", "n_near")
+                        "near_edited", "near_next", "next_id", "n_near")

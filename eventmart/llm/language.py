@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.llm.components import stored
 from eventmart.session import entry_point, ship_package
 from eventmart.sources.tables import read_table
 
@@ -100,6 +101,7 @@ def learn(docs: DataFrame, per_language: int = 2000, terms: int = 40_000) -> Lan
     """
     word = F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)"))
     counted = training_sample(docs, per_language).select("lang", word.alias("term")).groupBy("lang", "term").count()
+    counted = stored(counted)
     by_word = counted.groupBy("term").agg(F.sum("count").alias("n"), F.map_from_entries(
         F.collect_list(F.struct("lang", "count"))).alias("by_lang"))
     framed = counted.withColumn("term", F.concat(F.lit(" "), "term", F.lit(" ")))
@@ -130,7 +132,8 @@ def predict(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf(PREDICTION)
     def predictions(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(shared.value.predict, texts), columns=["lang_pred", "score"])
-    return predictions(F.coalesce(text, F.lit("")))
+    # Not for its results: a filter on the prediction would otherwise compute it a second time.
+    return predictions.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 @entry_point

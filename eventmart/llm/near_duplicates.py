@@ -78,17 +78,20 @@ def near_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
 
 
 def fingerprint_groups(marked: DataFrame, max_distance: int = 2) -> DataFrame:
-    """``fingerprint, component_id`` for each distinct fingerprint of ``marked``."""
+    """``fingerprint, root, component_id`` for each distinct fingerprint of ``marked``.
+
+    ``root`` is a fingerprint that stands for the group, whether or not its documents have ids.
+    """
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = components(near_links(distinct, max_distance))
     rooted = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(least, "root").select("fingerprint", "component_id")
+    return rooted.join(least, "root").select("fingerprint", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with the columns ``fingerprint`` and ``component_id``.
+    """``docs`` without ``text`` and with ``fingerprint``, ``root`` and ``component_id``.
 
     ``component_id`` is the smallest doc_id reachable over links of at most ``max_distance``
     bits, the document itself included.  Texts without words have fingerprint 0 and are linked
@@ -100,6 +103,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     return marked.join(fingerprint_groups(marked, max_distance), "fingerprint", "left")
 
 
+def one_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """The rows of ``docs`` that stand for their group of near copies, one for each group.
+
+    It is the row with the smallest doc_id; rows without one come last.  Only its key is looked
+    for in ``docs``, so a group of any size costs one row for each task.
+    """
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))
+    keyed = docs.withColumn("_row", F.unhex(F.md5(F.concat_ws(":", name, F.coalesce("text", F.lit(""))))))
+    grouped = near_duplicates(keyed.select("doc_id", "_row", "text"), shingle, max_distance)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = grouped.groupBy("root").agg(F.min(order).alias("first")).select("first._row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 @entry_point
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint and the smallest doc_id of its group of near copies."""

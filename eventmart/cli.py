@@ -1,4 +1,7 @@
-"""Command line for spark-submit: stage a raw day, run the daily load, or backfill days.
+"""Command line for spark-submit: fetch and stage a raw day, run the daily load, or backfill days.
+
+    python -m eventmart fetch --raw_root RAW --base_url https://archive.example.test/ \\
+        --load_date 2024-03-09 [--strict]
 
     spark-submit --py-files eventmart.zip eventmart/cli.py raw-to-stage \\
         --input_path RAW --output_path STAGE --load_date 2024-03-09
@@ -26,10 +29,15 @@ from eventmart.functions.expressions import as_date, day_range
 from eventmart.plans.jobs import backfill, daily_load, stage_day, start_mart
 from eventmart.schemas import DIM_ACTOR, DIM_ORG, DIM_REPO
 from eventmart.session import build_session, configure
-from eventmart.sources.raw import good_records, parse_lines, quarantine, read_raw_lines
+from eventmart.sources.raw import (FETCHED, fetch_files, good_records, hourly_manifest, parse_lines,
+                                   quarantine, read_raw_lines, require_complete)
 from eventmart.sources.tables import read_table
 
 
+#: Days whose parsed records a backfill keeps at hand together.
+DAYS_AT_ONCE = 7
+
+
 def resolve_day(override: str | None, today: dt.date | None = None) -> dt.date:
     """The given day, or the day before ``today`` (UTC) when it is empty."""
     if override and override.strip():
@@ -69,6 +77,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     stage.add_argument("--input_path", required=True)
     stage.add_argument("--output_path", required=True)
     stage.add_argument("--load_date", default="")
+    fetch = sub.add_parser("fetch", help="copy a day's hourly files into the raw area")
+    fetch.add_argument("--raw_root", required=True)
+    fetch.add_argument("--base_url", required=True)
+    fetch.add_argument("--load_date", default="")
+    fetch.add_argument("--strict", action="store_true", help="fail unless all 24 files were found")
     for name in ("daily-load", "backfill"):
         p = sub.add_parser(name)
         p.add_argument("--raw_root", required=True)
@@ -85,7 +98,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     args = parser.parse_args(argv)
     spark = configure(spark) if spark is not None else build_session()
 
-    if args.command == "raw-to-stage":
+    if args.command == "fetch":
+        day = spark.createDataFrame([(resolve_day(args.load_date),)], "load_date date")
+        fetched = fetch_files(hourly_manifest(day, args.base_url), args.raw_root).collect()  # 24 rows
+        status = spark.createDataFrame(fetched, FETCHED)
+        status.select("file_name", "status", "bytes", "message").show(24, truncate=False)
+        if args.strict:
+            require_complete(status)
+    elif args.command == "raw-to-stage":
         day = resolve_day(args.load_date)
         records = raw_records(spark, args.input_path, [day], args.output_path)
         stage_day(records, args.output_path, day)
@@ -95,10 +115,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         daily_load(spark, records, _mart(spark, args), args.stage_root, day,
                    database=args.database)
     else:
-        days = day_range(args.start, args.end)
-        records = raw_records(spark, args.raw_root, days, args.stage_root)
-        backfill(spark, records, _mart(spark, args), args.stage_root, days[0], days[-1],
-                 database=args.database)
+        days, mart = day_range(args.start, args.end), _mart(spark, args)
+        for i in range(0, len(days), DAYS_AT_ONCE):
+            part = days[i:i + DAYS_AT_ONCE]
+            records = raw_records(spark, args.raw_root, part, args.stage_root)
+            backfill(spark, records, mart, args.stage_root, part[0], part[-1], database=args.database)
+            spark.catalog.clearCache()
 
 
 if __name__ == "__main__":

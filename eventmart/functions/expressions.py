@@ -17,8 +17,10 @@ __all__ = [
 
 # Format of created_at in the archive: second precision, UTC designator.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+# The JSON reader accepts quotes and numbers that JSON has not unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Hourly archive file name: YYYY-MM-DD-H.json.gz, hour 0-23 without padding.
-ARCHIVE_FILE_RE = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz$"
+ARCHIVE_FILE_RE = r"^(\d{4}-\d{2}-\d{2})-(0|[1-9]|1[0-9]|2[0-3])\.json\.gz\z"
 
 
 def as_date(day) -> dt.date:
@@ -112,13 +114,16 @@ def latest_order(created_at: Column, event_id: Column) -> Column:
 
 
 def folder_day(archive_file: Column) -> Column:
-    """The load (folder) day named by an hourly archive file, NULL if the name is not valid."""
-    return F.try_to_date(F.regexp_extract(archive_file, ARCHIVE_FILE_RE, 1), "yyyy-MM-dd")
+    """The load (folder) day: the date an archive file's name begins with, NULL without one.
+
+    The rest of the name may be written in any way, so no file is left out for its form.
+    """
+    return F.try_to_date(F.regexp_extract(archive_file, r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def archive_hour(archive_file: Column) -> Column:
-    """The hour (0-23) of an hourly archive file name as int, NULL if not valid."""
-    hour = F.regexp_extract(archive_file, ARCHIVE_FILE_RE, 2)
+    """The hour in an archive file's name as int, padded or not, NULL without one."""
+    hour = F.regexp_extract(archive_file, r"^\d{4}-\d{2}-\d{2}-(\d{1,2})\b", 1)
     return F.when(hour != "", hour.cast("int"))
 
 
@@ -157,8 +162,8 @@ def is_single_json_object(line: Column) -> Column:
     line is parsed inside two wrappers: as the only element of an array and as the value
     of an object field.  Trailing text breaks at least one of them.
     """
-    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")
-    as_field = F.from_json(F.concat(F.lit('{"w":'), line, F.lit("}")), "w string")
+    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", STRICT_JSON)
+    as_field = F.from_json(F.concat(F.lit('{"w":'), line, F.lit("}")), "w string", STRICT_JSON)
     return (F.coalesce(F.size(as_array) == 1, F.lit(False))
             & as_field["w"].isNotNull()
             & line.rlike(r"^\s*\{"))

@@ -20,14 +20,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lines(lines: DataFrame, stage_root: str, quarantine_root: str) -> None:
     """Parse raw lines with the declared schema, stage the good ones per folder day and
-    write the bad ones, with file name and line number, to the quarantine.
+    add the bad ones, with file name and line number, to the quarantine.
 
     The parsed lines are persisted once: the stage writes and the quarantine both read
     them, and the JSON is parsed a single time.
     """
     parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine(parsed).write.mode("overwrite").parquet(quarantine_root)
+        quarantine(parsed).write.mode("append").parquet(quarantine_root)
         stage_all_days(good_records(parsed), stage_root)
     finally:
         parsed.unpersist()

@@ -31,7 +31,8 @@ from eventmart.operators.facts import daily_event_counts
 from eventmart.operators.latest import latest_entity
 from eventmart.operators.normalize import flatten_events, to_fact_rows
 from eventmart.sources.mart import Mart
-from eventmart.sources.stage import read_stage_day, write_stage_day, write_stage_days
+from eventmart.schemas import STAGE
+from eventmart.sources.stage import ENTITIES, read_stage_day, write_stage_day, write_stage_days
 
 DIM_ENTITIES = ("repo", "actor", "org")
 
@@ -43,7 +44,7 @@ def folder_day_records(records: DataFrame, day) -> DataFrame:
     disk, read the day's folder instead (``sources.raw.read_raw_day``).
     """
     d = as_date(day)
-    return (records.where(F.col("archive_file").startswith(f"{d.isoformat()}-"))
+    return (records.where(F.col("archive_file").startswith(d.isoformat()))
             .where(folder_day(F.col("archive_file")) == F.lit(d)))
 
 
@@ -102,6 +103,12 @@ def stage_days(records: DataFrame, stage_root: str,
     run_together([lambda e=e: stage(e) for e in entities])
 
 
+def clear_stage_days(spark: SparkSession, stage_root: str, days: list) -> None:
+    """Stage days without any record, so that rows staged for them earlier are not loaded."""
+    run_together([lambda d=d, e=e: write_stage_day(spark.createDataFrame([], STAGE[e]), stage_root, e, d)
+                  for d in days for e in ENTITIES] or [lambda: None])
+
+
 def upsert_dimensions(spark: SparkSession, mart: Mart, stage_root: str, day,
                       null_safe: bool = False, null_keys: str = "skip") -> dict[str, str]:
     """Write new versions of the three dimensions with the day's stage rows applied.
@@ -210,6 +217,8 @@ def backfill(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: st
         fday = folder_day(F.col("archive_file"))
         pending = records.where((fday >= F.lit(min(days))) & (fday <= F.lit(max(days))))
         stage_days(pending, stage_root)
+        present = {r.d for r in pending.select(fday.alias("d")).distinct().collect()}
+        clear_stage_days(spark, stage_root, [d for d in days if d not in present])
         load_staged_days(spark, mart, stage_root, days, **options)
     if database:
         mart.register(database)
@@ -224,8 +233,8 @@ def load_staged_days(spark: SparkSession, mart: Mart, stage_root: str, days: lis
     steps of neighbouring days overlap where they do not depend on each other: the
     dimension upserts of day D+1 need only day D's dimension versions, so they run
     while day D's aggregate is computed; the fact load of day D+1 holds late rows of
-    event day D, so it is written only after day D's aggregate, together with day D's
-    commit.  Versions are numbered by day, so a stop anywhere leaves the last commit
+    event day D, so it is written only after day D's commit: a restart that counts day D
+    again must not find them.  Versions are numbered by day, so a stop anywhere leaves the last commit
     consistent and a restart redoes the first uncommitted day.
     """
     days = [as_date(d) for d in days]
@@ -256,10 +265,9 @@ def load_staged_days(spark: SparkSession, mart: Mart, stage_root: str, days: lis
         if i + 1 < len(days):
             step.append(lambda i=i: dims(i + 1, versions[i]))
         run_together(step)
-        step = [lambda i=i, d=d: mart.commit(d, versions[i])]
+        mart.commit(d, versions[i])
         if i + 1 < len(days):
-            step.append(lambda i=i: fact(i + 1))
-        run_together(step)
+            fact(i + 1)
 
 
 def start_mart(spark: SparkSession, root: str, repo_dim: DataFrame, actor_dim: DataFrame,

@@ -64,27 +64,11 @@ def new_mart(spark: SparkSession, tables_dir: str, name: str, with_fact: bool =
             f"{root}/stage")
 
 
-_BACKFILLED: dict[str, str] = {}
-
-
 def backfilled_mart(spark: SparkSession, tables_dir: str) -> Mart:
-    """The mart after loading folder days 2024-03-01 to 2024-03-14, built once per process.
-
-    Dashboards read this mart.  Only its location is remembered; it is reopened with the
-    current session and the backfill resumes from its commit log, so asking again loads
-    nothing, and a mart whose files are gone is built again.
-    """
-    records = event_records(spark, tables_dir)
-    root = _BACKFILLED.get(tables_dir)
-    if root is not None:
-        mart = Mart(spark, f"{root}/mart", buckets=DIM_BUCKETS)
-        if mart.head() is not None:
-            backfill(spark, records, mart, f"{root}/stage", FIRST_DAY, LAST_DAY)
-            return mart
+    """A new mart after loading folder days 2024-03-01 to 2024-03-14; dashboards read such a mart."""
     mart, stage_root = new_mart(spark, tables_dir, "backfill")
-    backfill(spark, records, mart, stage_root, FIRST_DAY, LAST_DAY, database=_database(mart.root))
-    _BACKFILLED[tables_dir] = mart.root.rsplit("/", 1)[0]
-    return mart
+    return backfill(spark, event_records(spark, tables_dir), mart, stage_root, FIRST_DAY, LAST_DAY,
+                    database=_database(mart.root))
 
 
 # ------------------------------------------------------------------ stage
@@ -390,18 +374,26 @@ def run_backfill_days(spark, tables_dir):
 
 @entry_point
 def run_replay_day(spark, tables_dir):
-    """Backfill, then reload 2024-03-09 again; the repo dimension it leaves.
-
-    The replay runs on a copy of the backfilled mart, so the shared mart stays as the
-    backfill left it.
-    """
-    root = run_folder(spark, "replay")
-    mart = backfilled_mart(spark, tables_dir).clone(f"{root}/mart")
-    daily_load(spark, event_records(spark, tables_dir), mart, f"{root}/stage", REPLAY_DAY,
+    """Backfill, then reload 2024-03-09 again; the repo dimension it leaves."""
+    mart = backfilled_mart(spark, tables_dir)
+    daily_load(spark, event_records(spark, tables_dir), mart, f"{run_folder(spark, 'replay')}/stage", REPLAY_DAY,
                database=_database(mart.root))
     return mart.dim("repo")
 
 
+@entry_point
+def run_replay_range(spark, tables_dir, start=dt.date(2024, 3, 4), end=dt.date(2024, 3, 8)):
+    """Backfill, then reload 2024-03-04 to 08 in date order; the whole aggregate afterwards.
+
+    Only the reloaded days are counted again, from all fact rows of each.
+    """
+    mart = backfilled_mart(spark, tables_dir)
+    stage_root = f"{run_folder(spark, 'replay-range')}/stage"
+    for day in day_range(start, end):
+        daily_load(spark, event_records(spark, tables_dir), mart, stage_root, day)
+    return mart.daily()
+
+
 @entry_point
 def run_resume_backfill_after_stop(spark, tables_dir, stop_day=dt.date(2024, 3, 7)):
     """A backfill stopped in the middle of a day and restarted; the final aggregate.
@@ -728,6 +720,19 @@ REPLAY_DAY_SQL = ("WITH " + ",\n".join(_history_ctes(_BACKFILL_DAYS)) +
                   "SELECT k AS repo_id, n AS repo_name, u AS repo_url FROM replayed")
 
 
+def _replay_range_sql(first, last) -> str:
+    """The backfilled aggregate with the days of the range counted again after all loads."""
+    reloaded = day_range(first, last)
+    parts = [f"SELECT * FROM ({BACKFILL_DAYS_SQL}) WHERE event_date NOT BETWEEN DATE '{first}' AND DATE '{last}'"]
+    for i, d in enumerate(reloaded, _N + 1):
+        parts.append(_star_counts_sql(f"SELECT * FROM ({_FINAL_FACT_SQL}) WHERE event_date = DATE '{d}'", _named("actor", f"actor_{i}"),
+                                      _named("org", f"org_{i}"), _named("repo", f"repo_{i}")))
+    return "WITH " + ",\n".join(_history_ctes(_BACKFILL_DAYS + reloaded)) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+REPLAY_RANGE_SQL = _replay_range_sql(dt.date(2024, 3, 4), dt.date(2024, 3, 8))
+
+
 def _changes_sql(days) -> str:
     parts = []
     for i, d in enumerate(days, 1):

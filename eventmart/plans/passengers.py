@@ -69,7 +69,8 @@ def survival_model(df: DataFrame, label: str = "Survived", features=None, test_s
                    seed: int = 7):
     """Train a logistic regression on the imputed numeric columns.
 
-    Returns (model, scored rows, held-out accuracy).  Rows are split into training and
+    Returns (model, scored rows, held-out accuracy).  Every passenger is scored; only those with
+    a label train the model or count in its accuracy.  Rows are split into training and
     held-out sets by a hash of ``passenger_id``, so the split does not depend on
     partitioning; repeated rows of one passenger land on the same side.
     """
@@ -77,25 +78,19 @@ def survival_model(df: DataFrame, label: str = "Survived", features=None, test_s
     from pyspark.ml.feature import VectorAssembler
 
     features = features or [c for c in PASSENGER_NUMBERS if c != label]
-    prepared = _imputed_with_ids(df)
-    prepared = prepared.where(F.col(label).isNotNull())
+    prepared = impute_median(df, features, keep=["passenger_id", label])
     bucket = F.abs(F.xxhash64(F.col("passenger_id"), F.lit(seed))) % 1000
     prepared = prepared.withColumn("_holdout", bucket < int(test_share * 1000))
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    train = assembler.transform(prepared.where(~F.col("_holdout")))
+    train = assembler.transform(prepared.where(~F.col("_holdout") & F.col(label).isNotNull()))
     model = lr.fit(train)
     scored = model.transform(assembler.transform(prepared))
-    held = scored.where(F.col("_holdout"))
+    held = scored.where(F.col("_holdout") & F.col(label).isNotNull())
     accuracy = held.agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
     return model, scored, accuracy
 
 
-def _imputed_with_ids(df: DataFrame) -> DataFrame:
-    """passenger_id plus the six numeric columns with missing values filled."""
-    return impute_median(df, PASSENGER_NUMBERS, keep=["passenger_id"])
-
-
 @entry_point
 def run_survival_classifier(spark, tables_dir):
     """Score every passenger with a survival model trained on the imputed columns.

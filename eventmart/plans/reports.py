@@ -7,12 +7,14 @@ tables of the same names; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.expressions import (ARCHIVE_FILE_RE, archive_hour, event_date,
                                              event_ts, folder_day, try_event_ts)
-from eventmart.operators.latest import latest_per_key, record_order
+from eventmart.operators.latest import latest_per_key, latest_repo, record_order
 from eventmart.sources.tables import event_records
 from eventmart.session import entry_point
 
@@ -361,12 +363,12 @@ FROM latest WHERE repo_name IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 def validate_event_records(records: DataFrame) -> DataFrame:
     """Records that would fail the casts to mart types or lose a key, one row per problem."""
     checks = [
-        ("bad_id", ~F.coalesce(F.col("id").rlike(r"^[0-9]{1,20}$"), F.lit(False))),
+        ("bad_id", ~F.coalesce(F.col("id").rlike(r"^[0-9]{1,20}\z"), F.lit(False))),
         ("bad_created_at", try_event_ts(F.col("created_at")).isNull()),
         ("null_actor_id", F.col("actor.id").isNull()),
         ("null_repo_id", F.col("repo.id").isNull()),
         ("bad_archive_file", folder_day(F.col("archive_file")).isNull()
-         | archive_hour(F.col("archive_file")).isNull()),
+         | ~F.coalesce(F.col("archive_file").rlike(ARCHIVE_FILE_RE), F.lit(False))),
     ]
     problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                         lambda p: p.isNotNull())
@@ -384,8 +386,8 @@ WITH checks AS (
      CASE WHEN actor.id IS NULL THEN 'null_actor_id' END,
      CASE WHEN repo.id IS NULL THEN 'null_repo_id' END,
      CASE WHEN archive_file IS NULL
-            OR NOT regexp_full_match(archive_file, '{ARCHIVE_FILE_RE[1:-1]}')
-            OR try_strptime(regexp_extract(archive_file, '{ARCHIVE_FILE_RE[1:-1]}', 1), '%Y-%m-%d') IS NULL
+            OR NOT regexp_full_match(archive_file, '{ARCHIVE_FILE_RE[1:-2]}')
+            OR try_strptime(regexp_extract(archive_file, '{ARCHIVE_FILE_RE[1:-2]}', 1), '%Y-%m-%d') IS NULL
           THEN 'bad_archive_file' END] AS ps
   FROM event_records)
 SELECT DISTINCT id, archive_file, p AS problem
@@ -606,3 +608,76 @@ def run_duplicate_event_report(spark, tables_dir):
 @entry_point
 def run_dedup_event_records(spark, tables_dir):
     return dedup_event_records(_records(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ people over time
+def actor_retention(records: DataFrame) -> DataFrame:
+    """Of the actors first seen on each day, how many are active again days later.
+
+    A busy actor is one row per day before anything is joined or windowed.
+    """
+    active = records.select(F.col("actor.id").alias("actor_id"), _day().alias("day")).where(
+        F.col("actor_id").isNotNull()).distinct()
+    first = active.withColumn("first_day", F.min("day").over(Window.partitionBy("actor_id")))
+    later = first.groupBy("first_day", F.datediff("day", "first_day").alias("days_since")).agg(
+        F.count(F.lit(1)).alias("actors"))
+    cohort = F.max(F.when(F.col("days_since") == 0, F.col("actors"))).over(Window.partitionBy("first_day"))
+    return later.withColumn("cohort", cohort).select(
+        "first_day", "days_since", "cohort", "actors", (F.col("actors") / F.col("cohort")).alias("share"))
+
+
+ACTOR_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT actor.id AS a, CAST(substr(created_at, 1, 10) AS DATE) AS d
+  FROM event_records WHERE actor.id IS NOT NULL),
+first AS (SELECT a, MIN(d) AS f FROM active GROUP BY a),
+sizes AS (SELECT f, COUNT(*) AS cohort FROM first GROUP BY f)
+SELECT f AS first_day, CAST(d - f AS INTEGER) AS days_since, ANY_VALUE(cohort) AS cohort, COUNT(*) AS actors,
+       COUNT(*) / ANY_VALUE(cohort) AS share
+FROM active JOIN first USING (a) JOIN sizes USING (f) GROUP BY 1, 2
+"""
+
+
+@entry_point
+def run_actor_retention(spark, tables_dir):
+    return actor_retention(event_records(spark, tables_dir))
+
+
+def trending_repositories(records: DataFrame, recent: dt.date, days: int = 7, k: int = 10) -> DataFrame:
+    """The repositories that gained the most active people in the ``days`` from ``recent`` on.
+
+    The gain is over as many days before.  Repositories are told apart by id and carry their
+    latest name.
+    """
+    start = recent - dt.timedelta(days=days)
+    week = F.floor(F.datediff(_day(), F.lit(start)) / days)
+    people = records.select(F.col("repo.id").alias("repo_id"), F.col("actor.id").alias("actor_id"), week.alias("week")).where(
+        F.col("repo_id").isNotNull() & F.col("week").isin(0, 1)).distinct()
+    counts = people.groupBy("repo_id").agg(*[
+        F.count(F.when(F.col("week") == n, F.col("actor_id"))).alias(name)
+        for n, name in enumerate(("previous_actors", "recent_actors"))])
+    gained = counts.withColumn("gain", F.col("recent_actors") - F.col("previous_actors"))
+    top = ranked(gained, [F.desc("gain"), F.desc("recent_actors"), F.asc("repo_id")], k)
+    names = latest_repo(records).select(F.col("id").alias("repo_id"), F.col("name").alias("repo_name"))
+    return top.join(names, "repo_id", "left").select(
+        "rank", "repo_id", "repo_name", "previous_actors", "recent_actors", "gain")
+
+
+TRENDING_REPOSITORIES_SQL = f"""
+WITH {_LATEST_REPO_CTE},
+people AS (
+  SELECT repo.id AS repo_id,
+         COUNT(DISTINCT actor.id) FILTER (WHERE substr(created_at, 1, 10) BETWEEN '2024-03-01' AND '2024-03-07') AS p,
+         COUNT(DISTINCT actor.id) FILTER (WHERE substr(created_at, 1, 10) BETWEEN '2024-03-08' AND '2024-03-14') AS r
+  FROM event_records
+  WHERE repo.id IS NOT NULL AND substr(created_at, 1, 10) BETWEEN '2024-03-01' AND '2024-03-14' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY r - p DESC, r DESC, people.repo_id) AS INTEGER) AS rank, people.repo_id, repo_name,
+       p AS previous_actors, r AS recent_actors, r - p AS gain
+FROM people LEFT JOIN latest ON latest.repo_id = people.repo_id ORDER BY rank LIMIT 10
+"""
+
+
+@entry_point
+def run_trending_repositories(spark, tables_dir):
+    """The ten repositories that gained the most people from 2024-03-01..07 to 2024-03-08..14."""
+    return trending_repositories(event_records(spark, tables_dir), dt.date(2024, 3, 8))

@@ -7,7 +7,7 @@ the sketch keeps its distinct hashes as a list, so counts up to a few hundred ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.expressions import event_date, event_ts
@@ -44,14 +44,16 @@ def heavy_hitters(records: DataFrame, key: F.Column, share: float = 0.01) -> Dat
     """Keys holding at least ``share`` of all records, with their record counts.
 
     One pass: a rollup counts per key and the grand total in the same map-side combined
-    aggregate, and the single total row is broadcast to the filter.  Counts are exact,
-    which meets any approximation bound.
+    aggregate.  The total is the largest count, and at most ``1 / share`` keys can reach the
+    share, so only that many rows are left to compare with it.  Counts are exact, which
+    meets any approximation bound.
     """
     counted = (records.select(key.alias("k")).rollup("k")
                .agg(F.count(F.lit(1)).alias("c"), F.grouping_id().alias("g")))
-    total = counted.where(F.col("g") == 1).select(F.col("c").alias("n"))
-    keys = counted.where(F.col("g") == 0)
-    return (keys.join(F.broadcast(total), F.col("c") * F.lit(1.0) >= F.col("n") * F.lit(share))
+    largest = counted.orderBy(F.col("c").desc(), F.col("g").desc()).limit(int(1 / share) + 2)
+    total = F.max("c").over(Window.partitionBy(F.lit(0)))
+    return (largest.withColumn("n", total)
+            .where((F.col("g") == 0) & (F.col("c") * F.lit(1.0) >= F.col("n") * F.lit(share)))
             .select("k", "c"))
 
 

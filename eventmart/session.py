@@ -59,6 +59,10 @@ def build_session(master: str | None = None, app_name: str = "eventmart",
     return configure(builder.getOrCreate())
 
 
+# Folders of local sessions without a setting of their own, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -74,10 +78,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="eventmart-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    application = spark.sparkContext.applicationId
+    if application not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[application] = tempfile.mkdtemp(prefix="eventmart-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[application])
+    return _LOCAL_ROOTS[application]
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

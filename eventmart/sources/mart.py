@@ -9,7 +9,9 @@ Layout under ``root``:
   was loaded from, then by its own UTC day.  A load replaces exactly its ``load_date``
   folder, so reruns and late events keep each row exactly once.
 * ``fct_events_dd/event_date=E/`` - the daily aggregate, one folder per event day.
-* ``_commits/seq=N/`` - one row per completed load: its day and the dimension versions.
+* ``_commits/seq=N/`` - one row per completed load: its day, the dimension versions and
+  the last day loaded so far.  Readers see no fact or aggregate of later days, so a new
+  day becomes visible with its commit.
 
 Plain Parquet has no row-level DML, so every change is computed as a DataFrame and
 written to a folder that no running plan reads.  One writer at a time is assumed.
@@ -36,6 +38,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("dim_actor", T.StringType()),
     T.StructField("dim_org", T.StringType()),
     T.StructField("buckets", T.IntegerType()),
+    T.StructField("loaded_until", T.DateType()),
 ])
 
 
@@ -47,6 +50,24 @@ TABLE_COMMENTS = {
     "fct_events_dd": "Daily event counts by actor, organization and repository names",
 }
 
+COLUMN_COMMENTS = {
+    "repo_id": "Repository id", "repo_name": "Repository name as owner/project",
+    "repo_url": "Repository address", "actor_id": "Id of the user or bot that acted",
+    "actor_login": "Login of the user or bot", "actor_url": "Address of the user or bot",
+    "org_id": "Id of the owning organization, NULL without one", "org_login": "Organization login",
+    "org_url": "Organization address", "event_id": "Event id, unique but for repeated deliveries",
+    "event_ts": "When the event happened, UTC", "public": "Whether the event was public",
+    "type": "Kind of event", "event_type": "Kind of event",
+    "load_date": "Day of the archive folder the row was loaded from",
+    "event_date": "UTC day of the event", "count": "Events, repeated deliveries included",
+}
+
+
+def described_columns(schema: T.StructType) -> str:
+    """The columns of a table definition, each with its type and description."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{COLUMN_COMMENTS[f.name]}'"
+                     for f in schema.fields)
+
 
 def write_clustered(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
     """Write rows with nearby keys together: range-partitioned and sorted by ``key``.
@@ -122,18 +143,22 @@ class Mart:
         return {r.load_date for r in log.select("load_date").distinct().collect()
                 if r.load_date is not None}
 
-    def commit(self, load_date, versions: dict) -> dict:
+    def commit(self, load_date, versions: dict, loaded_until=None) -> dict:
         """Record a completed load.  Written last, so a stopped load is never visible."""
-        seq = (self.head() or {"seq": -1})["seq"] + 1
+        head = self.head() or {"seq": -1}
+        seq = head["seq"] + 1
+        days = [as_date(d) for d in (load_date, loaded_until, head.get("loaded_until")) if d]
         buckets = self.buckets
         entry = {"seq": seq, "load_date": as_date(load_date) if load_date else None,
                  "dim_repo": versions["repo"], "dim_actor": versions["actor"],
-                 "dim_org": versions["org"], "buckets": buckets}
+                 "dim_org": versions["org"], "buckets": buckets,
+                 "loaded_until": max(days, default=None)}
         row = self.spark.range(1).select(
             F.lit(seq).cast("bigint").alias("seq"),
             F.lit(entry["load_date"]).cast("date").alias("load_date"),
             *[F.lit(versions[e]).alias(f"dim_{e}") for e in ("repo", "actor", "org")],
-            F.lit(buckets).cast("int").alias("buckets"))
+            F.lit(buckets).cast("int").alias("buckets"),
+            F.lit(entry["loaded_until"]).cast("date").alias("loaded_until"))
         row.write.mode("overwrite").parquet(f"{self.commits_root}/{seq:08d}")
         self._head = entry
         return entry
@@ -175,10 +200,17 @@ class Mart:
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dim("actor"), self.dim("org"), self.dim("repo")
 
+    def _loaded(self, df: DataFrame, day_col: str) -> DataFrame:
+        """Rows of days up to the last one committed; the filter prunes folders."""
+        until = (self.head() or {}).get("loaded_until")
+        day = F.col(day_col)
+        return df if until is None else df.where(day.isNull() | (day <= F.lit(until)))
+
     def fact(self) -> DataFrame:
-        """The whole stored fact; filters on load_date and event_date prune folders."""
-        return (self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root)
-                .parquet(self.fact_root).select(*FACT_EVENTS_STORED.fieldNames()))
+        """The stored fact of all committed loads; filters on its days prune folders."""
+        df = (self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root)
+              .parquet(self.fact_root).select(*FACT_EVENTS_STORED.fieldNames()))
+        return self._loaded(df, "load_date")
 
     def fact_event_day(self, day) -> DataFrame:
         """Fact rows of one event day from every load.
@@ -197,9 +229,10 @@ class Mart:
         return df.select(*FACT_EVENTS_STORED.fieldNames())
 
     def daily(self) -> DataFrame:
-        """The whole daily aggregate."""
-        return (self.spark.read.schema(DAILY_COUNTS).option("basePath", self.daily_root)
-                .parquet(self.daily_root).select(*DAILY_COUNTS.fieldNames()))
+        """The daily aggregate of all committed days."""
+        df = (self.spark.read.schema(DAILY_COUNTS).option("basePath", self.daily_root)
+              .parquet(self.daily_root).select(*DAILY_COUNTS.fieldNames()))
+        return self._loaded(df, "event_date")
 
     # ---- writers
     def write_dim(self, entity: str, df: DataFrame, seq: int) -> str:
@@ -244,8 +277,12 @@ class Mart:
          .write.mode("append").partitionBy("event_date").parquet(path))
 
     def write_fact(self, fact: DataFrame) -> None:
-        """Write a whole fact (used to start a mart from an existing one)."""
-        (fact.select(*FACT_EVENTS_STORED.fieldNames())
+        """Write a whole fact (used to start a mart from an existing one).
+
+        Rows of one load and event day are brought together first, so a day's folder holds a
+        few files of good size; a day too large for one task is split over several.
+        """
+        (fact.select(*FACT_EVENTS_STORED.fieldNames()).hint("rebalance", "load_date", "event_date")
          .sortWithinPartitions("load_date", "event_date", "event_id")
          .write.mode("overwrite").partitionBy("load_date", "event_date").parquet(self.fact_root))
 
@@ -281,6 +318,7 @@ class Mart:
         """Start the mart from existing dimensions and fact, unless it already has loads."""
         if self.head() is not None:
             return self.head()
+        until = None if fact is None else fact.agg(F.max("load_date")).first()[0]
         from concurrent.futures import ThreadPoolExecutor
         seq = 0
         if fact is None:
@@ -292,7 +330,7 @@ class Mart:
             versions = {e: f.result() for e, f in dims.items()}
             for f in others:
                 f.result()
-        return self.commit(None, versions)
+        return self.commit(None, versions, until)
 
     def clone(self, root: str) -> "Mart":
         """A new mart at ``root`` holding this mart's committed state.
@@ -331,8 +369,7 @@ class Mart:
         names = {}
         for entity in ("repo", "actor", "org"):
             name = f"{database}.dim_{entity}"
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                             for f in DIM_SCHEMAS[entity].fields)
+            cols = described_columns(DIM_SCHEMAS[entity])
             location = self.head()[f"dim_{entity}"]
             key = DIM_KEYS[entity]
             clustered = (f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS "
@@ -352,7 +389,7 @@ class Mart:
         for name, schema, parts, root in (
                 ("fct_events", FACT_EVENTS_STORED, "load_date, event_date", self.fact_root),
                 ("fct_events_dd", DAILY_COUNTS, "event_date", self.daily_root)):
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            cols = described_columns(schema)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
                       f"PARTITIONED BY ({parts}) COMMENT '{TABLE_COMMENTS[name]}' "
                       f"LOCATION '{root}'")

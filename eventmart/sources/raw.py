@@ -60,9 +60,13 @@ def line_status(line: F.Column) -> F.Column:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``reason`` (NULL for good lines) and ``record`` (the declared fields)."""
+    """Add ``reason`` (NULL for good lines) and ``record`` (the declared fields).
+
+    A good line of a file whose name has no date belongs to no day: its reason is 'undated'.
+    """
     line = F.col(line_col)
-    return lines.select("*", line_status(line).alias("reason"),
+    undated = F.when(folder_day(F.col("file_name")).isNull(), "undated")
+    return lines.select("*", F.coalesce(line_status(line), undated).alias("reason"),
                         F.from_json(line, RAW_RECORD).alias("record"))
 
 
@@ -118,10 +122,11 @@ def hour_status(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- writing files
 def _filesystem(root: str):
+    """The file system of a path or URI, and the path in it. ``file:/a`` and ``file:///a`` are local."""
     from pyarrow import fs
-    if "://" in root:
+    if "://" in root and not root.startswith("file:"):
         return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root
+    return fs.LocalFileSystem(), local_path(root)
 
 
 def _copy_atomic(filesystem, path: str, source) -> int:
@@ -150,7 +155,7 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
     """Write lines as gzip JSON-lines files ``raw_root/YYYY/MM/DD/<file_name>``.
 
     Each file holds its lines in ``line_no`` order, bytes unchanged, each followed by a
-    newline.  Lines are shuffled by file name and sorted, so one task writes one whole
+    newline.  A file whose name has no date goes to ``raw_root/undated/``.  Lines are shuffled by file name and sorted, so one task writes one whole
     hourly file while streaming through it; files of other names stay as they are and a
     rerun replaces the same files.  Returns one row per written file, lazily: the files
     are written when the result is computed.
@@ -170,8 +175,8 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
             out.append((open_file["rel"], open_file["count"]))
             open_file.clear()
 
-        def start(name):
-            rel = f"{name[0:4]}/{name[5:7]}/{name[8:10]}/{name}"
+        def start(folder, name):
+            rel = f"{folder}/{name}"
             path = f"{base}/{rel}"
             parent = path.rsplit("/", 1)[0]
             filesystem.create_dir(parent, recursive=True)
@@ -181,19 +186,20 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
                              gz=gzip.GzipFile(fileobj=stream, mode="wb", mtime=0))
 
         for pdf in batches:
-            for name, line in zip(pdf["file_name"], pdf["line"]):
+            for folder, name, line in zip(pdf["folder"], pdf["file_name"], pdf["line"]):
                 if open_file.get("name") != name:
                     finish()
-                    start(name)
+                    start(folder, name)
                 open_file["gz"].write(line.encode("utf-8") + b"\n")
                 open_file["count"] += 1
         finish()
         yield pd.DataFrame(out, columns=["raw_path", "lines"])
 
     ship_package(lines.sparkSession)
-    ordered = (lines.where(folder_day(F.col("file_name")).isNotNull())
-               .repartition("file_name").sortWithinPartitions("file_name", "line_no")
-               .select("file_name", "line"))
+    named = lines.withColumn("file_name", F.coalesce("file_name", F.lit("unnamed.json.gz")))
+    folder = F.coalesce(raw_day_folder(folder_day(F.col("file_name"))), F.lit("undated"))
+    ordered = (named.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+               .select(folder.alias("folder"), "file_name", "line"))
     return ordered.mapInPandas(write_files, LANDED)
 
 
@@ -225,15 +231,13 @@ def land_raw_files(spark: SparkSession, src_root: str, raw_root: str, day,
                .option("pathGlobFilter", pattern).load(src).select("path"))
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src_fs, _ = _filesystem(src_root)
+        src_fs, prefix = _filesystem(src_root)
         dst_fs, base = _filesystem(raw_root)
         base = f"{base.rstrip('/')}/{d:%Y/%m/%d}"
-        local = "://" not in src or src.startswith("file:")
-        prefix = local_path(src) if local else src
         for pdf in batches:
             rows = []
             for path in pdf["path"]:
-                source = local_path(path) if local else path
+                _, source = _filesystem(path)
                 rel = source.split(prefix.rstrip("/") + "/", 1)[-1]
                 with src_fs.open_input_stream(source, compression=None) as stream:
                     size = _copy_atomic(dst_fs, f"{base}/{rel}", stream)
@@ -263,7 +267,8 @@ def fetch_files(manifest: DataFrame, dest_root: str, partitions: int | None = No
     Returns one status row per file: 'ok', 'missing' (the source answered that it has no
     such file) or 'error' (connection or other failure), so a partial day is visible
     instead of loading as a success.  Copies go to a temporary name first, so a retried
-    task never leaves a partial file.
+    task never leaves a partial file.  The files are dealt out over ``partitions`` tasks, by
+    default as many as the cluster runs at once.
     """
     open_url = opener or _default_opener
 
@@ -283,16 +288,22 @@ def fetch_files(manifest: DataFrame, dest_root: str, partitions: int | None = No
                     missing = isinstance(err, FileNotFoundError) or \
                         isinstance(getattr(err, "reason", None), FileNotFoundError)
                     rows.append((name, url, rel, "missing" if missing else "error", 0,
-                                 str(err)[:200]))
+                                 str(err)))
             yield pd.DataFrame(rows, columns=FETCHED.fieldNames())
 
     ship_package(manifest.sparkSession)
-    spread = manifest.select("file_name", "url", "raw_path")
-    if partitions:
-        spread = spread.repartition(partitions)
+    tasks = partitions or manifest.sparkSession.sparkContext.defaultParallelism
+    spread = manifest.select("file_name", "url", "raw_path").repartition(tasks)
     return spread.mapInPandas(fetch, FETCHED)
 
 
+def require_complete(status: DataFrame) -> None:
+    """Raise if any file of a fetch is missing or failed, naming each."""
+    lost = status.where(F.col("status") != "ok").orderBy("file_name").collect()
+    if lost:
+        raise RuntimeError("not fetched: " + ", ".join(f"{r.file_name} ({r.status})" for r in lost))
+
+
 def local_path(uri_or_path: str) -> str:
     """A ``file://`` URI or plain path as a local path."""
     if uri_or_path.startswith("file://"):

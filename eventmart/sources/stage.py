@@ -45,7 +45,9 @@ def write_stage_days(df: DataFrame, stage_root: str, entity: str) -> None:
     Dynamic partition overwrite rewrites only the days in the input.
     """
     cols = STAGE[entity].fieldNames() + ["year", "month", "day"]
-    (df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    days = ["year", "month", "day"]  # brought together, so a day's folder holds few files
+    (df.select(*cols).hint("rebalance", *days)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day").parquet(entity_root(stage_root, entity)))
 
 
@@ -64,8 +66,10 @@ def filter_stage_day(df: DataFrame, day) -> DataFrame:
 
 
 def read_stage_day(spark: SparkSession, stage_root: str, entity: str, day) -> DataFrame:
-    """One staged day.  The literal partition filter prunes the scan to that folder."""
-    return filter_stage_day(read_stage(spark, stage_root, entity), day)
+    """One staged day.  Only its folder is listed, however many days are staged."""
+    root = entity_root(stage_root, entity)
+    return (spark.read.schema(with_parts(STAGE[entity])).option("basePath", root)
+            .parquet(f"{root}/{stage_day_folder(day)}"))
 
 
 def register_stage_tables(spark: SparkSession, stage_root: str,

@@ -9,6 +9,7 @@ one folder per batch id, so a replayed batch overwrites its own output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,21 +48,28 @@ def start_ingest(spark: SparkSession, raw_root: str, stage_root: str, quarantine
                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Stage events per folder day and quarantine bad lines, continuously.
 
-    Two file-sink queries share the parse: stage events partitioned by year, month and
-    day, and the quarantined lines with their file name and reason.
+    One query reads and parses each batch of files once and writes both outputs.  A batch has
+    folders of its own, within each day's folder and in the quarantine, so a batch that runs
+    again replaces what it wrote.
     """
     parsed = parse_lines(line_stream(spark, raw_root, max_files_per_trigger))
-    events = good_records(parsed).select(
-        "created_at", "id", F.col("actor.id").alias("actor_id"), F.col("org.id").alias("org_id"),
-        F.col("repo.id").alias("repo_id"), "public", "type",
-        *date_parts(folder_day(F.col("archive_file"))))
-    q1 = _run(events.writeStream.format("parquet").partitionBy("year", "month", "day")
-              .option("checkpointLocation", f"{checkpoint_root}/events")
-              .option("path", f"{stage_root}/events"), available_now)
-    q2 = _run(quarantine(parsed).select("file_name", "line", "reason").writeStream
-              .format("parquet").option("checkpointLocation", f"{checkpoint_root}/quarantine")
-              .option("path", quarantine_root), available_now)
-    return [q1, q2]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            events = good_records(batch).select(
+                "created_at", "id", F.col("actor.id").alias("actor_id"), F.col("org.id").alias("org_id"),
+                F.col("repo.id").alias("repo_id"), "public", "type",
+                *date_parts(folder_day(F.col("archive_file"))), F.lit(batch_id).alias("batch"))
+            (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year", "month", "day", "batch").parquet(f"{stage_root}/events"))
+            (quarantine(batch).select("file_name", "line", "reason").write.mode("overwrite")
+             .parquet(f"{quarantine_root}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return [_run(parsed.writeStream.foreachBatch(write)
+                 .option("checkpointLocation", f"{checkpoint_root}/ingest"), available_now)]
 
 
 def _batch_folders(out_root: str):
@@ -236,10 +244,8 @@ def start_dedup(spark: SparkSession, raw_root: str, out_root: str, checkpoint: s
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) \
                     and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        for d in days:
-            (rows.where(F.col("event_date") == F.lit(d)).drop("event_date")
-             .write.mode("overwrite")
-             .parquet(f"{out_root}/event_date={d.isoformat()}/batch={batch_id}"))
+        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(out_root))
 
     stream = record_stream(spark, raw_root, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint),

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -18,10 +17,6 @@ def _data_root() -> str:
 def spark():
     session = build_session("local[4]", app_name="eventmart-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="eventmart-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

@@ -8,7 +8,7 @@ from tests.compare import assert_same, duck
 QUERIES = ["backfill_days", "top_repositories_from_aggregate", "event_timeline_from_aggregate",
            "aggregate_reconciliation", "backfill_dimensions", "dimension_changes_per_day",
            "dimension_change_log",
-           "replay_day", "resume_backfill_after_stop"]
+           "replay_day", "replay_range", "resume_backfill_after_stop"]
 
 
 @pytest.fixture(scope="module")
@@ -34,20 +34,3 @@ def test_backfill_keeps_every_fact_row_once(spark, small):
     per_day = mart.daily().groupBy("event_date").agg(F.sum("count").alias("n"))
     facts = mart.fact().groupBy("event_date").agg(F.count(F.lit(1)).alias("f"))
     assert per_day.join(facts, "event_date").where(F.col("n") > F.col("f")).count() == 0
-
-
-def test_replay_on_a_clone_keeps_facts_once(spark, small, scratch):
-    from pyspark.sql import functions as F
-    from eventmart.plans.jobs import daily_load
-    from eventmart.sources.tables import event_records
-    folder, _ = small
-    shared = M.backfilled_mart(spark, folder)
-    before = shared.fact().count()
-    clone = shared.clone(f"{scratch}/mart")
-    assert clone.completed_loads() == shared.completed_loads()
-    daily_load(spark, event_records(spark, folder), clone, f"{scratch}/stage", M.REPLAY_DAY)
-    assert clone.fact().count() == before
-    assert shared.fact().count() == before
-    day = F.col("event_date") == F.lit(M.REPLAY_DAY)
-    replayed = clone.daily().where(day).agg(F.sum("count")).first()[0]
-    assert replayed == clone.fact().where(day).count()

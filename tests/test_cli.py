@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventmart.cli import main, resolve_day
 from eventmart.sources.mart import Mart
-from eventmart.sources.raw import land_lines
+from eventmart.sources.raw import land_lines, local_path
 from eventmart.sources.stage import read_stage
 from tests.test_pipeline import records
 
@@ -57,3 +58,20 @@ def test_daily_load_starts_from_existing_tables(spark, scratch, sf0001):
     history = read_table(spark, sf0001, "fact_history").count()
     assert mart.fact().count() == history + loaded
     assert spark.table("cli_mart.fct_events").count() == mart.fact().count()
+
+
+def test_fetch_from_file_addresses_to_the_aggregate(spark, scratch):
+    rec = records(spark)
+    line = F.to_json(F.struct("id", "type", "actor", "repo", "public", "created_at", "org"))
+    lines = rec.select(F.col("archive_file").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), line.alias("line"))
+    land_lines(lines, f"{scratch}/remote").collect()
+    source = local_path(f"{scratch}/remote/2024/03/09")
+    fetch = ["fetch", "--raw_root", f"file:{local_path(scratch)}/raw", "--base_url", f"file://{source}/", "--load_date", "2024-03-09"]
+    main(fetch, spark=spark)
+    with pytest.raises(RuntimeError, match="2024-03-09-1.json.gz .missing."):
+        main(fetch + ["--strict"], spark=spark)
+    main(["daily-load", "--raw_root", f"{scratch}/raw", "--stage_root", f"{scratch}/stage", "--mart_root", f"{scratch}/mart",
+          "--load_date", "2024-03-09", "--database", "fetched_mart"], spark=spark)
+    assert Mart(spark, f"{scratch}/mart").daily().agg(F.sum("count")).first()[0] == 7
+    described = {row.col_name: row.comment for row in spark.sql("DESCRIBE fetched_mart.fct_events").collect()}
+    assert described["event_ts"] == "When the event happened, UTC"

@@ -42,8 +42,9 @@ def test_id_casts_fail(spark, bad):
 def test_archive_file_names(spark):
     rows = [("2024-03-09-0.json.gz", dt.date(2024, 3, 9), 0),
             ("2024-03-09-23.json.gz", dt.date(2024, 3, 9), 23),
-            ("2024-03-09-24.json.gz", None, None), ("2024-02-30-1.json.gz", None, 1),
-            ("junk", None, None), ("2024-03-09-05.json.gz", None, None)]
+            ("2024-03-09-24.json.gz", dt.date(2024, 3, 9), 24), ("2024-02-30-1.json.gz", None, 1),
+            ("junk", None, None), ("2024-03-09-05.json.gz", dt.date(2024, 3, 9), 5),
+            ("2024-03-09.json.gz", dt.date(2024, 3, 9), None)]
     df = spark.createDataFrame(rows, "f string, d date, h int").select(
         "d", "h", folder_day(F.col("f")).alias("gd"), archive_hour(F.col("f")).alias("gh"))
     for r in df.collect():

@@ -103,3 +103,15 @@ def test_approx_passenger_medians_within_one_percent(spark, sf001, duck_sf001):
         last = n - 1 - vals[::-1].index(r.approx_median)
         assert first <= hi and last >= lo
     assert len(PASSENGER_NUMBERS) == 6
+
+
+def test_passengers_without_a_label_are_scored_but_not_learnt_from(spark):
+    from eventmart.plans.passengers import survival_model
+    rows = [(i, 1 + i % 3, float(20 + i % 40), 0, 0, float(i % 90), None if i % 4 == 0 else int(i % 3 == 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "passenger_id long, Pclass long, Age double, SibSp long, Parch long, Fare double, Survived long")
+    _, scored, accuracy = survival_model(df)
+    assert scored.count() == 400 and scored.where("Survived is null and prediction is not null").count() == 100
+    assert accuracy > 0.9
+    # Learnt from labels made up for the missing ones, the model would miss the rule.
+    right = scored.where("Survived is not null").where("prediction = Survived").count()
+    assert right > 270

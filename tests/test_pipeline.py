@@ -164,3 +164,49 @@ def test_lines_round_trip_and_quarantine(spark, scratch):
     want = sorted(tuple(r) for r in rec.where(F.col("archive_file").startswith("2024-03-09"))
                   .select("id", "created_at", "archive_file").collect())
     assert got == want
+
+
+def test_stopped_backfill_restarts_to_the_same_mart(spark, scratch, monkeypatch):
+    """The second day's commit fails; nothing of that day is seen, and the restart ends as if nothing had."""
+    from eventmart.sources.mart import Mart
+    rec = records(spark)
+    whole = backfill(spark, rec, empty_mart(spark, f"{scratch}/whole"), f"{scratch}/whole/stage", D09, D10)
+    stopped = empty_mart(spark, f"{scratch}/stopped")
+    commit = Mart.commit
+
+    def failing(self, load_date, *args, **options):
+        if load_date == D10:
+            raise RuntimeError("stopped")
+        return commit(self, load_date, *args, **options)
+    monkeypatch.setattr(Mart, "commit", failing)
+    with pytest.raises(RuntimeError):
+        backfill(spark, rec, stopped, f"{scratch}/stopped/stage", D09, D10)
+    seen = Mart(spark, stopped.root)
+    assert seen.fact().where(F.col("load_date") > F.lit(D09)).count() == 0
+    assert seen.daily().where(F.col("event_date") > F.lit(D09)).count() == 0
+    monkeypatch.setattr(Mart, "commit", commit)
+    backfill(spark, rec, seen, f"{scratch}/stopped/stage", D09, D10)
+    for read in (Mart.fact, Mart.daily):
+        assert sorted(map(tuple, read(seen).collect()), key=repr) == sorted(map(tuple, read(whole).collect()), key=repr)
+
+
+def test_day_that_lost_its_records_is_loaded_empty(spark, scratch):
+    stage = f"{scratch}/stage"
+    backfill(spark, records(spark), empty_mart(spark, f"{scratch}/a"), stage, D09, D10)
+    mart = empty_mart(spark, f"{scratch}/b")
+    backfill(spark, records(spark, [row for row in ROWS if row[0] == 9]), mart, stage, D09, D10)
+    assert mart.fact().where(F.col("load_date") == F.lit(D10)).count() == 0
+
+
+def test_no_file_is_left_out_for_its_name(spark, scratch):
+    from eventmart.sources.raw import good_records, land_lines, parse_lines, quarantine
+    # Made-up lines under odd names; two have a form that JSON does not allow.
+    rows = [("2024-03-09-05.json.gz", 1, '{"id":"1"}'), ("late.json.gz", 1, '{"id":"2"}'), (None, 1, '{"id":"3"}'),
+            ("2024-03-09-6.json.gz", 1, "{'id':'4'}"), ("2024-03-09-6.json.gz", 2, '{"a":NaN}')]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    landed = {row.raw_path: row.lines for row in land_lines(lines, f"{scratch}/raw").collect()}
+    assert landed == {"2024/03/09/2024-03-09-05.json.gz": 1, "2024/03/09/2024-03-09-6.json.gz": 2,
+                      "undated/late.json.gz": 1, "undated/unnamed.json.gz": 1}
+    parsed = parse_lines(lines)
+    assert [row.id for row in good_records(parsed).collect()] == ["1"]
+    assert sorted(row.reason for row in quarantine(parsed).collect()) == ["malformed", "malformed", "undated", "undated"]

@@ -1,9 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart.plans import archive, reports, sketches
 from tests.compare import assert_same
 
-REPORTS = ["event_timeline", "event_timeline_by_type", "hourly_event_counts", "visibility_by_day",
+REPORTS = ["actor_retention", "trending_repositories", "event_timeline", "event_timeline_by_type", "hourly_event_counts", "visibility_by_day",
            "repo_daily_activity", "new_actors_per_day", "new_repos_per_day", "top_repositories",
            "top_repositories_by_distinct_actors", "top_repositories_per_type", "event_type_mix_by_repo",
            "top_actors",
@@ -79,3 +80,16 @@ def test_daily_load_from_archive_files_matches_sql(spark, sf001, duck_sf001):
     from eventmart.plans import mart_queries
     assert_same(archive.run_daily_load_from_archive_files(spark, sf001), duck_sf001,
                 mart_queries.DAILY_LOAD_FROM_ARCHIVE_FILES_SQL)
+
+
+def test_validation_names_each_problem(spark):
+    from eventmart.plans.reports import validate_event_records
+    from tests.test_pipeline import ROWS, records
+    good = records(spark, ROWS[:1])
+    # Made-up faults, one for each rule.
+    faults = {"bad_id": ("id", F.lit("12\n")), "bad_created_at": ("created_at", F.lit("2024-03-09")), "null_actor_id": ("actor", F.lit(None)),
+              "null_repo_id": ("repo", F.lit(None)), "bad_archive_file": ("archive_file", F.lit("2024-03-09-05.json.gz"))}
+    assert validate_event_records(good).count() == 0
+    for problem, (name, value) in faults.items():
+        changed = good.withColumn(name, value.cast(good.schema[name].dataType))
+        assert [row.problem for row in validate_event_records(changed).collect()] == [problem]

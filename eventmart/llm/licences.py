@@ -7,6 +7,7 @@ their length alone.  Everything is DataFrame functions over one row at a time: n
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,9 +62,10 @@ def passages(text: Column) -> Column:
     return F.transform(units, lambda unit: F.split(F.trim(F.translate(unit, "\n", " ")), " +"))
 
 
-def bounds(pairs: int, likeness: float) -> tuple[float, float]:
+def bounds(pairs: int, likeness: float) -> tuple[int, int]:
     """The least and the largest number of pairs that can be this alike to a set of ``pairs``."""
-    return pairs * likeness / (2 - likeness), pairs * (2 - likeness) / likeness
+    ratio, rounding = likeness / (2 - likeness), 1e-9
+    return math.ceil(pairs * ratio - rounding), math.floor(pairs / ratio + rounding)
 
 
 def find_licences(docs: DataFrame, likeness: float = LIKENESS, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:

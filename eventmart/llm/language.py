@@ -81,21 +81,17 @@ class LanguageModel:
 
 
 def training_sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` labelled documents of each language, by the hash of their ids.
-
-    Only ids and labels are ranked; the ids that are picked are few enough to broadcast.
-    """
+    """About ``per_language`` labelled documents of each language, by the hash of their ids; all of rarer ones."""
     labelled = docs.where("lang is not null and text is not null and doc_id is not null")
-    ranked = labelled.select("doc_id", F.expr("row_number() over (partition by lang "
-                                              "order by xxhash64(doc_id), doc_id)").alias("place"))
-    return labelled.join(F.broadcast(ranked.where(F.col("place") <= per_language).select("doc_id")),
-                         "doc_id", "left_semi")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_size"))  # a row per language
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    return labelled.join(F.broadcast(sizes), "lang").where(place * F.col("_size") < per_language).drop("_size")
 
 
 def learn(docs: DataFrame, per_language: int = 2000, terms: int = 40_000) -> LanguageModel:
     """A model from the ``text`` and ``lang`` of ``docs``.
 
-    It counts words in a sample of ``per_language`` documents of each language, and keeps the
+    It counts words in a sample of about ``per_language`` documents of each language, and keeps the
     ``terms`` most frequent words and as many character runs of each length, so its size has
     a bound whatever the corpus. Ties go to the first in the alphabet.
     """

@@ -36,10 +36,10 @@ def daily_event_counts(fact: DataFrame, actor_dim: DataFrame, org_dim: DataFrame
                        repo_dim: DataFrame) -> DataFrame:
     """Count fact rows per event day and name attributes (actor, org, repo, type, public).
 
-    Facts are first counted per (day, ids, public, type): the partial aggregate runs
-    before any shuffle, so a bot or monorepo holding a large share of events becomes a
-    handful of rows before the dimension joins.  The joins then see one row per id
-    combination and the final sum groups by attributes, so ids sharing a name merge.
+    Facts are first counted per (day, ids, public, type), so the joins see one row per id
+    combination.  An id that still holds a large share of these is left to adaptive
+    execution, which splits its join partition.  The final sum groups by attributes, so ids
+    sharing a name merge.
     """
     pre = (fact.groupBy("event_date", "actor_id", "org_id", "repo_id", "public", "type")
            .agg(F.count(F.lit(1)).alias("_n")))

@@ -64,7 +64,8 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
 
     differ = F.col("query").bitwiseXOR(F.col("fingerprint"))
     first = F.array_position(F.transform(masks, lambda mask: differ.bitwiseAND(mask) == 0), True) - 1
-    met = tables(queries, "query").join(tables(fingerprints, "fingerprint"), ["place", "block"])
+    # The planner doesn't see how many rows the masks make, and would broadcast too many.
+    met = tables(queries, "query").hint("merge").join(tables(fingerprints, "fingerprint"), ["place", "block"])
     return met.where((F.bit_count(differ) <= radius) & (first == F.col("place"))).select("query", "fingerprint")
 
 

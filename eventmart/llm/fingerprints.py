@@ -53,8 +53,7 @@ def block_masks(radius: int, blocks: int = 6) -> list[int]:
 def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs (query, fingerprint) at most ``radius`` (0 to 5) bits apart, each pair once.
 
-    Both tables have distinct values in a column ``fingerprint``.  A pair that agrees in several
-    choices of blocks is taken from the first of them.
+    Both tables have distinct values in a column ``fingerprint``.
     """
     masks = F.array(*map(F.lit, block_masks(radius)))
 
@@ -63,9 +62,8 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
         return each.select(name, "place", F.col(name).bitwiseAND(F.col("mask")).alias("block"))
 
     differ = F.col("query").bitwiseXOR(F.col("fingerprint"))
-    first = F.array_position(F.transform(masks, lambda mask: differ.bitwiseAND(mask) == 0), True) - 1
     met = tables(queries, "query").join(tables(fingerprints, "fingerprint"), ["place", "block"])
-    return met.where((F.bit_count(differ) <= radius) & (first == F.col("place"))).select("query", "fingerprint")
+    return met.where(F.bit_count(differ) <= radius).select("query", "fingerprint").distinct()
 
 
 def previous_rows(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def plan(df) -> str:
 def test_folder_day_filter_reaches_the_scan(spark, sf001):
     df = folder_day_records(event_records(spark, sf001), dt.date(2024, 3, 9)).select("id")
     text = plan(df)
-    assert "PushedFilters: [IsNotNull(archive_file), StringStartsWith(archive_file,2024-03-09-)" in text
+    assert "PushedFilters: [IsNotNull(archive_file), StringStartsWith(archive_file,2024-03-09)" in text
 
 
 def test_reports_read_only_needed_columns(spark, sf001):
@@ -44,12 +44,14 @@ def test_daily_counts_aggregate_before_joining(spark, sf001):
     assert "HashAggregate" in text[first_join:]
 
 
-def test_stage_day_read_prunes_partitions(spark, scratch, sf001):
+def test_stage_day_read_lists_only_its_folder(spark, scratch, sf001):
     from eventmart.plans.jobs import stage_day
     from eventmart.sources.stage import read_stage_day
-    stage_day(event_records(spark, sf001), f"{scratch}/stage", dt.date(2024, 3, 9))
-    text = plan(read_stage_day(spark, f"{scratch}/stage", "events", dt.date(2024, 3, 9)))
-    assert "PartitionFilters: [isnotnull(year" in text
+    for day in (8, 9):
+        stage_day(event_records(spark, sf001), f"{scratch}/stage", dt.date(2024, 3, day))
+    staged = read_stage_day(spark, f"{scratch}/stage", "events", dt.date(2024, 3, 9))
+    assert staged.inputFiles() and all("/year=2024/month=3/day=9/" in name for name in staged.inputFiles())
+    assert {(row.month, row.day) for row in staged.select("month", "day").distinct().collect()} == {(3, 9)}
 
 
 def test_bucketed_dimension_is_not_shuffled_by_the_upsert(spark, scratch, sf001):

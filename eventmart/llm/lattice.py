@@ -3,7 +3,8 @@
 A word is one piece of the vocabulary learnt from the corpus, or a chain of pieces of an existing
 byte-level vocabulary.  A forward recursion adds up all chains, and the word's probability is the
 mix of both.  Word frequencies are kept per language, and a document's probability is the
-average over languages, since a text is mostly in one.
+average over languages, since a text is mostly in one.  Texts of rarer languages and texts without
+a language count as one more.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from eventmart.sources.tables import read_table
 OWN = 0.9
 #: The most frequent words, whose scores every task holds; the others are joined.
 FREQUENT = 50_000
-#: The most languages told apart; rarer ones count among all.
+#: The most languages told apart; rarer ones count as one together.
 LANGUAGES = 12
 #: Documents whose words are counted together before they leave a task.
 CHUNK = 2000
@@ -142,18 +143,19 @@ def score_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     sizes = learnt.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     labels = [(row.lang, row["count"]) for row in sizes.where("lang is not null").limit(LANGUAGES).collect()]
     ends = learnt.count()
-    if not labels:
-        labels = [("", 0)]
     place = F.when(F.col("learn"), F.coalesce(
         *[F.when(F.col("lang") == lang, i) for i, (lang, _) in enumerate(labels)], F.lit(len(labels))))
+    texts = [n for _, n in labels]
+    if ends > sum(texts) or not texts:
+        texts.append(ends - sum(texts))
     counted = docs.select("text", place.cast("int").alias("place")).mapInArrow(count_words, "word binary, place int, n long")
-    by_place = F.array(*[F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n"))), F.lit(0)) for i in range(len(labels))])
+    by_place = F.array(*[F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n"))), F.lit(0)) for i in range(len(texts))])
     lexicon = stored(counted.groupBy("word").agg(
         F.coalesce(F.sum(F.when(F.col("place").isNotNull(), F.col("n"))), F.lit(0)).alias("n"), by_place.alias("by_place")))
 
     seen = lexicon.where("n > 0")
     facts = seen.agg(F.count("*").alias("types"), F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"),
-                     *[F.sum(F.col("by_place")[i]).alias(f"n{i}") for i in range(len(labels))]).first()
+                     *[F.sum(F.col("by_place")[i]).alias(f"n{i}") for i in range(len(texts))]).first()
     tokens = (facts.n or 0) + ends
     pieces = dict(seen.select("word").mapInArrow(count_pieces(ranks), "piece int, n long")
                   .groupBy("piece").agg(F.sum("n")).collect())  # as many rows as the vocabulary has at most
@@ -161,7 +163,7 @@ def score_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     used = sum(pieces.values()) + facts.types + 0.01 * rank_count + 1
     scores = {piece: math.log((pieces.get(piece, 0) + 0.01) / used) for piece in coder(ranks.value).bytes_of}
     piece_scores = spark.sparkContext.broadcast((scores, math.log((facts.types + 1) / used)))
-    totals = [max(1, (facts[f"n{i}"] or 0) + n) for i, (_, n) in enumerate(labels)] + [max(1, tokens)]
+    totals = [max(1, (facts[f"n{i}"] or 0) + n) for i, n in enumerate(texts)] + [max(1, tokens)]
     novel = (facts.once + 1) / (tokens + 2)
     scored = stored(lexicon.mapInArrow(score_words(ranks, piece_scores, totals, novel),
                                        "word binary, n long, scores array<double>"))
@@ -169,13 +171,13 @@ def score_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     top = scored.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = spark.sparkContext.broadcast({bytes(row.word): (math.log10(row.n + 1), row.scores) for row in top})
     parts = docs.select("doc_id", "text").mapInArrow(
-        score_frequent(frequent, len(labels)),
+        score_frequent(frequent, len(texts)),
         "doc_id long, word binary, times long, base double, n_known long, sums array<double>")
     joined = parts.join(scored, "word", "left")
     own = F.col("sums").isNotNull()
     times = F.col("times")
     sums = [F.sum(F.when(own, F.col("sums")[i]).otherwise(times * F.col("scores")[i])).alias(f"s{i}")
-            for i in range(len(labels))]
+            for i in range(len(texts))]
     total = joined.groupBy("doc_id").agg(
         F.count_if(own).alias("texts"), F.sum(F.when(own, times)).alias("n_words"),
         F.sum(F.when(own, F.col("n_known")).when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
@@ -185,7 +187,7 @@ def score_documents(docs: DataFrame, ranks: Broadcast) -> DataFrame:
     base = (F.col("base") + F.col("texts") * math.log10(ends + 1)
             - n_tokens * math.log10(tokens + facts.types + (ends > 0) + 1))
     end = math.log10((ends + 1) / (tokens + 2))
-    priors = [math.log10((n + 1) / (sum(n for _, n in labels) + len(labels))) for _, n in labels]
+    priors = [math.log10((n + 1) / (ends + len(texts))) for n in texts]
     each = [F.col(f"s{i}") + F.lit(prior) for i, prior in enumerate(priors)]
     best = F.greatest(*each) if len(each) > 1 else each[0]
     mixed = best + F.log10(sum((F.pow(F.lit(10.0), one - best) for one in each), F.lit(0.0)))

@@ -52,3 +52,20 @@ def test_shared_ids_and_empty_table(spark):
     shared = docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert [(row.doc_id, row.n_tokens) for row in score_documents(shared, ranks).collect()] == [(None, 7)]
     assert score_documents(docs.limit(0), ranks).count() == 0
+
+
+def test_texts_of_rare_or_no_language_score_as_if_theirs_were_told_apart(spark, monkeypatch):
+    rng = random.Random(9)
+    ranks = load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    langs = ["en"] * 60 + ["de"] * 20
+    docs = documents(spark, [sentence(rng, lang, 40) for lang in langs], langs).withColumn("learn", F.lit(True))
+
+    def scores(table):
+        return {row.doc_id: row.score for row in score_documents(table, ranks).collect()}
+    apart = scores(docs)
+    unlabelled = scores(docs.withColumn("lang", F.when(F.col("lang") == "en", F.col("lang"))))
+    alone = scores(docs.where("lang = 'de'"))
+    without = scores(docs.where("lang = 'de'").withColumn("lang", F.lit(None).cast("string")))
+    monkeypatch.setattr("eventmart.llm.lattice.LANGUAGES", 1)
+    for got, want in ((unlabelled, apart), (scores(docs), apart), (without, alone)):
+        assert got.keys() == want.keys() and all(math.isclose(got[i], want[i], abs_tol=1e-6) for i in want)

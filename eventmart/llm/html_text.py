@@ -22,8 +22,12 @@ from eventmart.llm.trees import Tree, fill, grow, value
 from eventmart.session import entry_point, ship_package
 from eventmart.sources.tables import read_table
 
-#: Comments and declarations, elements whose content is no text, tags, and text.
-PARTS = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|noscript|template|textarea|select|svg|head|iframe|object)\b.*?(?:</\1\s*>|$)
+#: Comments and declarations, elements whose content is no text, tags, and text.  As in browsers, a drawing ends at the
+#: next tag that can't be in one, and the other elements at the end of the page if they are never closed.
+PARTS = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|noscript|template|textarea|select|title|iframe|object)\b.*?(?:</\1\s*>|$)
+    |<svg\b(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>
+    |<svg\b(?:<foreignobject\b.*?(?:</foreignobject\s*>|$)|.)*?(?:</svg\s*>|$|(?=</?(?:article|aside|blockquote|body|div|dl|footer|h[1-6]|header|
+        hr|img|li|main|menu|nav|ol|p|pre|section|table|ul)\b))
     |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.I | re.S | re.X)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())

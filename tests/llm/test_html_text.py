@@ -14,6 +14,15 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == "A & B\n\nFirst part second <part>\n\nOf.\n\nThe linked end here, a < b."
 
 
+def test_elements_left_open_do_not_take_the_article():
+    want = main_text(PAGE)
+    assert main_text(PAGE.replace("</head>", "")) == want
+    assert main_text(PAGE.replace("</head><body>", "")) == want
+    for drawing in ('<svg class="a>b" width="9"/>', "<svg><path d='M0 0'/>", "<svg><text>9</text><foreignObject><p>8</p></foreignObject></svg>"):
+        assert main_text(PAGE.replace("<article>", f"{drawing}<article>")) == want
+        assert main_text(PAGE.replace("<h1>", f"{drawing}<h1>")) == want
+
+
 def test_unseen_words_in_the_labelled_layouts():
     rng, right, total = random.Random(12), 0, 0
     for template in LABELLED * 10:

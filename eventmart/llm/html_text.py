@@ -32,12 +32,16 @@ PARTS = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|noscript|temp
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+WHOLE = {"html", "body"}
 MAIN, ASIDE = {"article", "main"}, {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
 #: Names of classes and ids that tell what a region holds.
 NAMED_MAIN = re.compile(r"\b(article|content|entry|main|post|story|text|body)\b", re.I)
-NAMED_ASIDE = re.compile(r"\b(ads?|advert\w*|banner|breadcrumbs?|byline|comments?|consent|cookies?|disclaimer|discuss\w*|footer|header|login|masthead|menu|meta|"
+NAMED_ASIDE = re.compile(r"(ads?|advert\w*|banner|breadcrumbs?|byline|comments?|consent|cookies?|disclaimer|discuss\w*|footer|header|login|masthead|menu|meta|"
                          r"modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
-                         r"signup|social|sponsor\w*|subscribe|tags|toolbar|widget)\b", re.I)
+                         r"signup|social|sponsor\w*|subscribe|tags|toolbar|widget)", re.I)
+#: What the other parts of such a name may be.  Others, as in has-sidebar or category-social, tell of a layout or a topic.
+NAMED_PART = re.compile(r"(area|articles?|bar|block|body|bottom|box|buttons?|container|entry|form|global|group|icons?|inner|items?|links?|list|main|"
+                        r"page|panel|posts?|primary|row|secondary|section|site|story|text|title|top|wrap|wrapper|\d*)", re.I)
 
 
 @dataclass
@@ -51,12 +55,22 @@ class Block:
     text: str = ""
 
 
-def region_of(tag: str, attributes: str) -> int:
+def region_of(tag: str, attributes: str, outer: int) -> int:
+    """The region that a tag opens in the region ``outer``; 0 if it opens none of its own."""
+    if tag in WHOLE:
+        return 0
     names = " ".join(a or b or c for a, b, c in re.findall(
-        r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", attributes, re.I)).replace("_", " ")
-    if tag in ASIDE or NAMED_ASIDE.search(names):
+        r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", attributes, re.I)).replace("_", "-").split()
+    aside, main = tag in ASIDE, tag in MAIN
+    for name in names:
+        parts = name.split("-")
+        if any(map(NAMED_ASIDE.fullmatch, parts)):
+            aside |= all(NAMED_ASIDE.fullmatch(part) or NAMED_PART.fullmatch(part) for part in parts)
+        else:
+            main |= bool(NAMED_MAIN.search(name))
+    if aside and (tag not in MAIN or outer < 0):  # a comment can be an article among comments
         return -1
-    return int(tag in MAIN or bool(NAMED_MAIN.search(names)))
+    return int(main)
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -82,8 +96,8 @@ def blocks(page: str | None) -> list[Block]:
         elif tag not in VOID:
             if tag == "p" and opened and opened[-1][0] == "p":  # a paragraph ends where the next begins
                 opened.pop()
-            inner = region_of(tag, attributes)
-            opened.append((tag, inner or (opened[-1][1] if opened else 0)))
+            outer = opened[-1][1] if opened else 0
+            opened.append((tag, region_of(tag, attributes, outer) or outer))
         found.append(block)
         block = Block(opened[-1][1] if opened else 0, heading=not closing and bool(re.fullmatch("h[1-6]", tag)))
         links = 0
@@ -112,6 +126,10 @@ LABELLED = [
     '<table><tr><td><a href="/h">{w2}</a></td><td><a href="/i">{w1}</a></td></tr></table><p>+{w45}</p><p>+{w28}</p><p>{w2}</p>',
     '<article><div class="share"><a href="/t">{w1}</a></div><h1>+{w2}</h1><p>+{w2}</p><p>+{w60}</p><div class="advert">{w16}</div>'
     '<p>+{w4}</p><div class="related"><a href="/r">{w7}</a></div></article><footer><p>{w30}</p></footer>',
+    '<body class="right-sidebar"><div class="site-header"><p>{w9}</p></div><div class="has-sidebar"><h1>+{w5}</h1><p>+{w42}</p><p>+{w24}</p></div>'
+    '<div class="footer-widget"><p>{w26}</p></div></body>',
+    '<body class="social"><article class="post category-social tags"><h1>+{w4}</h1><p>+{w36}</p><p>+{w9}</p></article>'
+    '<section class="comments"><article class="comment"><p>{w24}</p></article></section></body>',
 ]
 
 

@@ -23,6 +23,15 @@ def test_elements_left_open_do_not_take_the_article():
         assert main_text(PAGE.replace("<h1>", f"{drawing}<h1>")) == want
 
 
+def test_names_of_layouts_and_topics_do_not_make_an_aside():
+    want = main_text(PAGE)
+    assert main_text(PAGE.replace("<body>", '<body class="right-sidebar">')) == want
+    for names in ("post category-social", "share", "tags has-comments"):
+        assert main_text(PAGE.replace("<article>", f'<article class="{names}">')) == want
+    assert main_text(PAGE.replace("<body>", '<body class="social">').replace("<article>", '<div class="has-sidebar">').replace("</article>", "</div>")) == want
+    assert main_text(PAGE.replace("<p>I liked this article a lot.</p>", '<article class="comment"><p>I liked this article a lot.</p></article>')) == want
+
+
 def test_unseen_words_in_the_labelled_layouts():
     rng, right, total = random.Random(12), 0, 0
     for template in LABELLED * 10:

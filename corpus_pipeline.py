@@ -18,8 +18,14 @@ from eventmart.sources.tables import read_table
 
 @entry_point
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language found, and drops texts that are in none: null or without a letter."""
-    found = language.predict(spark, F.col("text"), language.learn(docs))
+    """Sets ``lang`` to the language found, and drops texts that are in none: null or without a letter.
+
+    Where no document has a language to learn from, ``lang`` stays as it is.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(spark, F.col("text"), model)
     kept = docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 

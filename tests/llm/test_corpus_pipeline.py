@@ -32,3 +32,10 @@ def test_stages_accept_an_empty_table(spark, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, ["a"]).limit(0), scratch).count() == 0
+
+
+def test_documents_without_any_language_stay(spark):
+    docs = documents(spark, ["Some words here.", None, "12 + 3!", "", "日本語"])
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert [(row.doc_id, row.lang) for row in kept.orderBy("doc_id").collect()] == [(0, None), (4, None)]

@@ -121,7 +121,7 @@ def hour_status(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- writing files
-def _filesystem(root: str):
+def filesystem_of(root: str):
     """The file system of a path or URI, and the path in it. ``file:/a`` and ``file:///a`` are local."""
     from pyarrow import fs
     if "://" in root and not root.startswith("file:"):
@@ -161,7 +161,7 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
     are written when the result is computed.
     """
     def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(raw_root)
+        filesystem, base = filesystem_of(raw_root)
         base = base.rstrip("/")
         out = []
         open_file = {}
@@ -231,13 +231,13 @@ def land_raw_files(spark: SparkSession, src_root: str, raw_root: str, day,
                .option("pathGlobFilter", pattern).load(src).select("path"))
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src_fs, prefix = _filesystem(src_root)
-        dst_fs, base = _filesystem(raw_root)
+        src_fs, prefix = filesystem_of(src_root)
+        dst_fs, base = filesystem_of(raw_root)
         base = f"{base.rstrip('/')}/{d:%Y/%m/%d}"
         for pdf in batches:
             rows = []
             for path in pdf["path"]:
-                _, source = _filesystem(path)
+                _, source = filesystem_of(path)
                 rel = source.split(prefix.rstrip("/") + "/", 1)[-1]
                 with src_fs.open_input_stream(source, compression=None) as stream:
                     size = _copy_atomic(dst_fs, f"{base}/{rel}", stream)
@@ -273,7 +273,7 @@ def fetch_files(manifest: DataFrame, dest_root: str, partitions: int | None = No
     open_url = opener or _default_opener
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(dest_root)
+        filesystem, base = filesystem_of(dest_root)
         for pdf in batches:
             rows = []
             for name, url, rel in zip(pdf["file_name"], pdf["url"], pdf["raw_path"]):

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,33 +30,59 @@ from eventmart.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
+#: Up to here characters are composed and have one lower-case form wherever they stand.
+LATIN = "\u017F"
+LETTERS, DIGITS = r"a-z\xAA\xB5\xBA\xC0-\xD6\xD8-\xF6\xF8-\u017F", r"0-9\xB2\xB3\xB9\xBC-\xBE"
+#: What the tokenizer merges by itself in a lower-case Latin word.
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \x85\xA0{LETTERS}{DIGITS}]+").findall
+#: The characters that stand for bytes when merging: printable ones for themselves, the others from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARS = [chr(byte if byte in PRINTABLE else 0x100 + sum(b not in PRINTABLE for b in range(byte))) for byte in range(0x100)]
 INDEX = "doc_id long, file string, offset long, size long, n_tokens long, dictionary string"
 
 
 class WordCoder(dict):
-    """Token ids of a word, as little-endian integers of ``dtype``, by the word.
+    """Token ids of a word, as little-endian integers of ``width`` bytes, by the word.
 
-    The tokenizer drops white space and never joins what it separates, so a text's ids are those of its words in turn.
-    A bounded number of words is remembered.
+    The tokenizer lower-cases, drops white space and never joins what it separates, so a text's ids are those of its
+    words in turn. A word in Latin letters goes to its merging step at once, which takes a third of the time. A
+    bounded number of words is remembered, frequent ones longest.
     """
 
     REMEMBERED = 200_000
 
     def __init__(self, tokenizer: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.merge = self.tokenizer.model.tokenize
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.pack(self.tokens(word))
         if len(word) < 100:
             self[word] = ids
         return ids
 
+    def tokens(self, word: str) -> list[int]:
+        if max(word, default="") <= LATIN and not any(token in word for token in self.special):
+            pieces = PIECES(word.lower())
+            if not (word.isascii() and word.isprintable()):
+                pieces = ["".join([BYTE_CHARS[byte] for byte in piece.encode()]) for piece in pieces]
+            return [token.id for piece in pieces for token in self.merge(piece)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def encode(self, text: str, end: int) -> bytes:
         if len(self) > self.REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + np.array([end], self.dtype).tobytes()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) + self.pack([end])
 
 
 @lru_cache(maxsize=2)
@@ -104,7 +132,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: Broadcast, end: int =
         files.create_dir(base, recursive=True)
         file, offset = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.zst", 0
         compress = zstandard.ZstdCompressor(3, dict_data=zstandard.ZstdCompressionDict(shared.value)).compress
-        encode, width = coder(tokenizer.value).encode, np.dtype(coder(tokenizer.value).dtype).itemsize
+        encode, width = coder(tokenizer.value).encode, coder(tokenizer.value).width
         with files.open_output_stream(f"{base}/{file}", compression=None) as out:
             for batch in batches:
                 rows = []
@@ -148,7 +176,7 @@ def read_tokens(index: DataFrame, folder: str, tokenizer: Broadcast) -> DataFram
         files, base = filesystem_of(f"{folder}/tokens")
         name = hashlib.sha256(shared.value).hexdigest()
         decompress = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shared.value)).decompress
-        dtype, opened, source = coder(tokenizer.value).dtype, None, None
+        dtype, opened, source = f"<u{coder(tokenizer.value).width}", None, None
         for batch in batches:
             if (batch["dictionary"] != name).any():
                 raise ValueError(f"documents in {folder} were written with another dictionary")

@@ -30,8 +30,9 @@ def test_words_give_the_ids_of_whole_texts():
         own = token_files.coder(file.read())
     rng = random.Random(4)
     texts = ["".join(rng.choices("aeinrstß  '.,\n\t\r\x0b\x1c\x85\xa0́　019ÉéñΣς日🎉", k=200)) for _ in range(500)]
+    texts += ["".join(map(chr, rng.choices(range(limit), k=200))) for limit in (128, 600) for _ in range(500)]
     for text in texts + [text or "" for text in odd_texts()] + ["I'll DON'T 's ' s", "a<|endoftext|> b", "e ́x"]:
-        assert np.frombuffer(own.encode(text, 1), own.dtype).tolist() == whole().encode(text, add_special_tokens=False).ids + [1]
+        assert np.frombuffer(own.encode(text, 1), "<u2").tolist() == whole().encode(text, add_special_tokens=False).ids + [1]
 
 
 def test_files_are_read_back_in_order(spark, scratch):

@@ -21,16 +21,13 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from eventmart.functions.expressions import as_date, day_range
-from eventmart.plans.jobs import backfill, daily_load, stage_day, start_mart
+from eventmart.plans.jobs import backfill, daily_load, raw_records, stage_day, start_mart
 from eventmart.schemas import DIM_ACTOR, DIM_ORG, DIM_REPO
 from eventmart.session import build_session, configure
-from eventmart.sources.raw import (FETCHED, fetch_files, good_records, hourly_manifest, parse_lines,
-                                   quarantine, read_raw_lines, require_complete)
+from eventmart.sources.raw import FETCHED, fetch_files, hourly_manifest, require_complete
 from eventmart.sources.tables import read_table
 
 
@@ -46,21 +43,6 @@ def resolve_day(override: str | None, today: dt.date | None = None) -> dt.date:
     return today - dt.timedelta(days=1)
 
 
-def raw_records(spark: SparkSession, raw_root: str, days: list[dt.date], stage_root: str
-                ) -> DataFrame:
-    """Good records of the raw day folders; bad lines are written to the quarantine."""
-    paths = [f"{raw_root.rstrip('/')}/{d:%Y/%m/%d}/*.json.gz" for d in days]
-    lines = read_raw_lines(spark, paths[0]) if len(paths) == 1 else \
-        spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"),
-                                      F.col("value").alias("line"))
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    bad = quarantine(parsed)
-    for d in days:
-        (bad.where(F.col("file_name").startswith(f"{d.isoformat()}-"))
-         .write.mode("overwrite").parquet(f"{stage_root.rstrip('/')}/_quarantine/{d.isoformat()}"))
-    return good_records(parsed)
-
-
 def _mart(spark: SparkSession, args):
     if args.start_from:
         tables = [read_table(spark, args.start_from, n)
@@ -107,20 +89,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
             require_complete(status)
     elif args.command == "raw-to-stage":
         day = resolve_day(args.load_date)
-        records = raw_records(spark, args.input_path, [day], args.output_path)
-        stage_day(records, args.output_path, day)
+        with raw_records(spark, args.input_path, [day], f"{args.output_path}/_quarantine") as records:
+            stage_day(records, args.output_path, day)
     elif args.command == "daily-load":
         day = resolve_day(args.load_date)
-        records = raw_records(spark, args.raw_root, [day], args.stage_root)
-        daily_load(spark, records, _mart(spark, args), args.stage_root, day,
-                   database=args.database)
+        with raw_records(spark, args.raw_root, [day], f"{args.stage_root}/_quarantine") as records:
+            daily_load(spark, records, _mart(spark, args), args.stage_root, day, database=args.database)
     else:
         days, mart = day_range(args.start, args.end), _mart(spark, args)
         for i in range(0, len(days), DAYS_AT_ONCE):
             part = days[i:i + DAYS_AT_ONCE]
-            records = raw_records(spark, args.raw_root, part, args.stage_root)
-            backfill(spark, records, mart, args.stage_root, part[0], part[-1], database=args.database)
-            spark.catalog.clearCache()
+            with raw_records(spark, args.raw_root, part, f"{args.stage_root}/_quarantine") as records:
+                backfill(spark, records, mart, args.stage_root, part[0], part[-1], database=args.database)
 
 
 if __name__ == "__main__":

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 __all__ = [
     "TS_FORMAT", "ARCHIVE_FILE_RE", "resolve_load_date", "date_prefix", "previous_day",
     "date_parts", "truncate_to_day", "event_ts", "try_event_ts", "event_date", "to_decimal_id",
-    "numeric_id", "latest_order", "folder_day", "archive_hour", "file_name_for",
+    "numeric_id", "is_event_id", "latest_order", "folder_day", "record_day", "archive_hour", "file_name_for",
     "raw_day_folder", "stage_day_folder", "is_single_json_object", "is_blank", "as_date",
     "day_range", "cast_temporal", "cast_ids_and_flags", "partition_paths",
 ]
@@ -104,6 +104,11 @@ def numeric_id(c: Column) -> Column:
     return c.try_cast("decimal(20,0)")
 
 
+def is_event_id(c: Column) -> Column:
+    """Whether a text is an event id: 1 to 20 ASCII digits.  False for NULL."""
+    return F.coalesce(c.rlike(r"^[0-9]{1,20}\z"), F.lit(False))
+
+
 def latest_order(created_at: Column, event_id: Column) -> Column:
     """Ordering key for "latest record": created_at text, then the event id as a number.
 
@@ -121,6 +126,11 @@ def folder_day(archive_file: Column) -> Column:
     return F.try_to_date(F.regexp_extract(archive_file, r"^(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
+def record_day(records: DataFrame) -> Column:
+    """The folder day of raw records: ``load_date`` where their reader gives it, else that of ``archive_file``."""
+    return F.col("load_date") if "load_date" in records.columns else folder_day(F.col("archive_file"))
+
+
 def archive_hour(archive_file: Column) -> Column:
     """The hour in an archive file's name as int, padded or not, NULL without one."""
     hour = F.regexp_extract(archive_file, r"^\d{4}-\d{2}-\d{2}-(\d{1,2})\b", 1)

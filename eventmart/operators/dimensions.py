@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.expressions import folder_day
+from eventmart.functions.expressions import record_day
 from eventmart.operators.latest import ENTITY_FIELDS, latest_per_key, record_order
 
 # Dimension table layout per entity: (key, name attribute, url attribute).
@@ -45,7 +45,7 @@ def day_source(records: DataFrame, entity: str, day=None) -> DataFrame:
     key, name_col, url_col = DIMENSIONS[entity]
     keys = [F.col(f"{struct}.id").cast("decimal(20,0)").alias(key)]
     if day is None:
-        keys = [folder_day(F.col("archive_file")).alias("load_date")] + keys
+        keys = [record_day(records).alias("load_date")] + keys
     return latest_per_key(records, keys,
                           {name_col: F.col(f"{struct}.{name}"), url_col: F.col(f"{struct}.url")},
                           record_order())

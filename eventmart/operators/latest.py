@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.expressions import folder_day, latest_order
+from eventmart.functions.expressions import latest_order, record_day
 
 # Nested fields of each entity in a raw record: (struct, name field).
 ENTITY_FIELDS = {"repo": ("repo", "name"), "actor": ("actor", "login"), "org": ("org", "login")}
@@ -45,7 +45,7 @@ def latest_entity(records: DataFrame, entity: str, by_folder_day: bool = False)
     struct, name = ENTITY_FIELDS[entity]
     keys = [F.col(f"{struct}.id").alias("id")]
     if by_folder_day:
-        keys = [folder_day(F.col("archive_file")).alias("folder_day")] + keys
+        keys = [record_day(records).alias("folder_day")] + keys
     return latest_per_key(records, keys,
                           {name: F.col(f"{struct}.{name}"), "url": F.col(f"{struct}.url")},
                           record_order())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.expressions import (date_parts, event_date, event_ts, folder_day,
+from eventmart.functions.expressions import (date_parts, event_date, event_ts, record_day,
                                              to_decimal_id)
 
 def _event_columns() -> list:
@@ -17,12 +17,12 @@ def _event_columns() -> list:
 def flatten_events(records: DataFrame, with_parts: bool = True) -> DataFrame:
     """One stage event per raw record: nested ids lifted to foreign keys, nothing filtered.
 
-    Repeated records are kept.  With ``with_parts`` the folder day of ``archive_file``
+    Repeated records are kept.  With ``with_parts`` the folder day
     becomes the ``year``, ``month`` and ``day`` partition values.
     """
     cols = _event_columns()
     if with_parts:
-        cols += date_parts(folder_day(F.col("archive_file")))
+        cols += date_parts(record_day(records))
     return records.select(*cols)
 
 
@@ -64,5 +64,5 @@ def to_fact_rows(stage_events: DataFrame, load_date=None) -> DataFrame:
 
 def records_to_fact_rows(records: DataFrame) -> DataFrame:
     """Typed fact rows straight from raw records, the folder day as load day."""
-    events = records.select(*_event_columns(), folder_day(F.col("archive_file")).alias("_load"))
+    events = records.select(*_event_columns(), record_day(records).alias("_load"))
     return to_fact_rows(events, load_date=F.col("_load"))

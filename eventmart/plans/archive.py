@@ -144,20 +144,14 @@ def run_daily_load_from_archive_files(spark, tables_dir, day=None):
     aggregate.
     """
     from eventmart.functions.expressions import as_date
-    from eventmart.plans.jobs import daily_load
+    from eventmart.plans.jobs import daily_load, raw_records
     from eventmart.plans.mart_queries import ARCHIVE_LOAD_DAY, new_mart
-    from eventmart.sources.raw import read_raw_day
 
     d = as_date(day or ARCHIVE_LOAD_DAY)
     mart, stage_root = new_mart(spark, tables_dir, "archive-load")
     raw_root = f"{mart.root.rsplit('/', 1)[0]}/raw"
     land_lines(_lines(spark, tables_dir), raw_root).write.mode("overwrite").parquet(
         f"{raw_root}/_landed")
-    parsed = parse_lines(read_raw_day(spark, raw_root, d)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine(parsed).write.mode("overwrite").parquet(
-            f"{mart.root.rsplit('/', 1)[0]}/quarantine/{d.isoformat()}")
-        daily_load(spark, good_records(parsed), mart, stage_root, d)
-    finally:
-        parsed.unpersist()
+    with raw_records(spark, raw_root, [d], f"{mart.root.rsplit('/', 1)[0]}/quarantine") as records:
+        daily_load(spark, records, mart, stage_root, d)
     return mart.daily().where(F.col("event_date") == F.lit(d))

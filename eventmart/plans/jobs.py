@@ -19,19 +19,22 @@ already have a commit, so it resumes where a stopped run ended.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions.expressions import as_date, day_range, folder_day
+from eventmart.functions.expressions import as_date, day_range, record_day
 from eventmart.operators.dimensions import stage_to_source, upsert_entity
 from eventmart.operators.facts import daily_event_counts
 from eventmart.operators.latest import latest_entity
 from eventmart.operators.normalize import flatten_events, to_fact_rows
 from eventmart.sources.mart import Mart
 from eventmart.schemas import STAGE
+from eventmart.sources.raw import good_records, parse_lines, quarantine, read_raw_days
 from eventmart.sources.stage import ENTITIES, read_stage_day, write_stage_day, write_stage_days
 
 DIM_ENTITIES = ("repo", "actor", "org")
@@ -44,8 +47,26 @@ def folder_day_records(records: DataFrame, day) -> DataFrame:
     disk, read the day's folder instead (``sources.raw.read_raw_day``).
     """
     d = as_date(day)
-    return (records.where(F.col("archive_file").startswith(d.isoformat()))
-            .where(folder_day(F.col("archive_file")) == F.lit(d)))
+    if "load_date" not in records.columns:
+        records = records.where(F.col("archive_file").startswith(d.isoformat()))
+    return records.where(record_day(records) == F.lit(d))
+
+
+@contextmanager
+def raw_records(spark: SparkSession, raw_root: str, days: list, quarantine_root: str) -> Iterator[DataFrame]:
+    """Records of the raw day folders, parsed once and kept at hand while the context lasts.
+
+    Every line is either among them or, with the reason, in its day's folder of the quarantine, which
+    is replaced when the day is read again.
+    """
+    parsed = parse_lines(read_raw_days(spark, raw_root, days), for_mart=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = quarantine(parsed)
+        run_together([lambda d=as_date(d): bad.where(F.col("load_date") == F.lit(d)).write.mode("overwrite").parquet(
+            f"{quarantine_root}/{d.isoformat()}") for d in days])
+        yield good_records(parsed)
+    finally:
+        parsed.unpersist()
 
 
 def stage_day(records: DataFrame, stage_root: str, day) -> dict[str, str]:
@@ -134,25 +155,34 @@ def reload_fact(spark: SparkSession, mart: Mart, stage_root: str, day) -> None:
 
 
 def daily_counts_for_day(spark: SparkSession, mart: Mart, day,
-                         versions: dict[str, str] | None = None) -> DataFrame:
-    """The aggregate of event day ``day`` from the stored fact and given dimensions."""
+                         versions: dict[str, str] | None = None, loading=None) -> DataFrame:
+    """The aggregate of event day ``day`` from the stored fact and given dimensions.
+
+    ``loading`` names a load whose rows count although it is not committed yet."""
     d = as_date(day)
     if versions is None:
         actor, org, repo = mart.dims()
     else:
         actor, org, repo = (mart.dim_version(e, versions[e]) for e in ("actor", "org", "repo"))
-    return daily_event_counts(mart.fact_event_day(d), actor, org, repo)
+    return daily_event_counts(mart.fact_event_day(d, loading), actor, org, repo)
 
 
 def recompute_daily(spark: SparkSession, mart: Mart, day,
-                    versions: dict[str, str] | None = None) -> None:
+                    versions: dict[str, str] | None = None, loading=None) -> None:
     """Replace the aggregate partition of event day ``day``; other days stay."""
-    mart.write_daily_day(daily_counts_for_day(spark, mart, day, versions), day)
+    mart.write_daily_day(daily_counts_for_day(spark, mart, day, versions, loading), day)
+
+
+def replace_fact_load(mart: Mart, rows: DataFrame, day) -> set:
+    """Replace load ``day`` of the fact; the event days of the rows it removed or added."""
+    touched = mart.load_event_days(day)
+    mart.write_fact_load(rows, day)
+    return touched | mart.load_event_days(day)
 
 
 def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: str, day,
                null_safe: bool = False, null_keys: str = "skip",
-               database: str | None = None, staged: bool = False) -> dict:
+               database: str | None = None, staged: bool = False, refresh_late: bool = False) -> dict:
     """Load one folder day from raw records to the mart and commit it.
 
     The day's narrow projection is persisted once.  It is written to the stage area and
@@ -161,9 +191,12 @@ def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root:
     fact reload do not depend on each other and run as concurrent jobs; the aggregate
     then reads the new fact and dimensions, and the commit comes last.  Passing an older
     day replays it: the last load wins.  ``database`` registers the mart tables in the
-    catalog (created if absent) after the commit.
+    catalog (created if absent) after the commit.  With ``refresh_late`` the aggregate of
+    every event day whose fact rows the load removed or added is counted anew, not only that of ``day``.
     """
     d = as_date(day)
+    mart.begin([d])
+    touched: set = set()
     rows = folder_day_records(records, d).select(
         "id", "type", "actor", "repo", "public", "created_at", "org")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -171,7 +204,7 @@ def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root:
     versions = {}
     try:
         events = flatten_events(rows, with_parts=False)
-        tasks = [lambda: mart.write_fact_load(to_fact_rows(events, load_date=d), d)]
+        tasks = [lambda: touched.update(replace_fact_load(mart, to_fact_rows(events, load_date=d), d))]
         if not staged:
             tasks.append(lambda: write_stage_day(events, stage_root, "events", d))
         for entity in DIM_ENTITIES:
@@ -187,7 +220,7 @@ def daily_load(spark: SparkSession, records: DataFrame, mart: Mart, stage_root:
         run_together(tasks)
     finally:
         rows.unpersist()
-    recompute_daily(spark, mart, d, versions)
+    run_together([lambda e=e: recompute_daily(spark, mart, e, versions, loading=d) for e in (touched if refresh_late else {d})])
     entry = mart.commit(d, versions)
     if database:
         mart.register(database)
@@ -201,20 +234,18 @@ def backfill(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: st
 
     Days with a commit are skipped, so a stopped backfill restarted with the same
     arguments carries on from the first day whose load did not complete.  That day is the
-    only one a stop can leave half-written; its fact load is cleared first, so nothing of
-    it is seen before it is loaded again.  ``repeat_last`` also reruns the last completed
-    day of the range, which changes nothing.  All pending days are staged first, one job
+    only one a stop can leave half-written, and stays hidden until it is loaded again.
+    ``repeat_last`` also reruns the last completed day of the range, which changes nothing.  All pending days are staged first, one job
     per entity, and each day's mart load then runs in date order.
     """
     done = mart.completed_loads()
     days = [d for d in day_range(start, end) if d not in done]
     if days and mart.head() is not None and mart.head()["load_date"] is not None:
-        mart.clear_fact_load(days[0])
         finished = [d for d in day_range(start, end) if d in done and d < days[0]]
         if repeat_last and finished:
             days = [finished[-1]] + days
     if days:
-        fday = folder_day(F.col("archive_file"))
+        fday = record_day(records)
         pending = records.where((fday >= F.lit(min(days))) & (fday <= F.lit(max(days))))
         stage_days(pending, stage_root)
         present = {r.d for r in pending.select(fday.alias("d")).distinct().collect()}
@@ -226,7 +257,7 @@ def backfill(spark: SparkSession, records: DataFrame, mart: Mart, stage_root: st
 
 
 def load_staged_days(spark: SparkSession, mart: Mart, stage_root: str, days: list,
-                     null_safe: bool = False, null_keys: str = "skip") -> None:
+                     null_safe: bool = False, null_keys: str = "skip", refresh_late: bool = False) -> None:
     """Load already staged folder days into the mart in date order, overlapping days.
 
     Each day does what ``daily_load`` does after staging, with the same result.  The
@@ -234,12 +265,15 @@ def load_staged_days(spark: SparkSession, mart: Mart, stage_root: str, days: lis
     dimension upserts of day D+1 need only day D's dimension versions, so they run
     while day D's aggregate is computed; the fact load of day D+1 holds late rows of
     event day D, so it is written only after day D's commit: a restart that counts day D
-    again must not find them.  Versions are numbered by day, so a stop anywhere leaves the last commit
+    again must not find them.  ``refresh_late`` is that of
+    ``daily_load``.  Versions are numbered by day, so a stop anywhere leaves the last commit
     consistent and a restart redoes the first uncommitted day.
     """
     days = [as_date(d) for d in days]
     seq0 = mart.next_seq()
     head = mart.head()
+    mart.begin(days)
+    touched: dict[int, set] = {}
     versions: list[dict | None] = [None] * len(days)
 
     def dims(i: int, previous: dict) -> None:
@@ -256,12 +290,13 @@ def load_staged_days(spark: SparkSession, mart: Mart, stage_root: str, days: lis
 
     def fact(i: int) -> None:
         events = read_stage_day(spark, stage_root, "events", days[i])
-        mart.write_fact_load(to_fact_rows(events, load_date=days[i]), days[i])
+        touched[i] = replace_fact_load(mart, to_fact_rows(events, load_date=days[i]), days[i])
 
     current = {e: head[f"dim_{e}"] for e in DIM_ENTITIES}
     run_together([lambda: dims(0, current), lambda: fact(0)])
     for i, d in enumerate(days):
-        step = [lambda i=i, d=d: recompute_daily(spark, mart, d, versions[i])]
+        step = [lambda i=i, d=d, e=e: recompute_daily(spark, mart, e, versions[i], loading=d)
+                for e in (touched[i] if refresh_late else {d})]
         if i + 1 < len(days):
             step.append(lambda i=i: dims(i + 1, versions[i]))
         run_together(step)

@@ -405,6 +405,7 @@ def run_resume_backfill_after_stop(spark, tables_dir, stop_day=dt.date(2024, 3,
     mart, stage_root = new_mart(spark, tables_dir, "resume")
     records = event_records(spark, tables_dir)
     backfill(spark, records, mart, stage_root, FIRST_DAY, stop_day - dt.timedelta(days=1))
+    mart.begin([stop_day])
     stage_day(records, stage_root, stop_day)
     upsert_dimensions(spark, mart, stage_root, stop_day)
     reload_fact(spark, mart, stage_root, stop_day)

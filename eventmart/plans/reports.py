@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.expressions import (ARCHIVE_FILE_RE, archive_hour, event_date,
-                                             event_ts, folder_day, try_event_ts)
+                                             event_ts, folder_day, is_event_id, try_event_ts)
 from eventmart.operators.latest import latest_per_key, latest_repo, record_order
 from eventmart.sources.tables import event_records
 from eventmart.session import entry_point
@@ -363,7 +363,7 @@ FROM latest WHERE repo_name IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
 def validate_event_records(records: DataFrame) -> DataFrame:
     """Records that would fail the casts to mart types or lose a key, one row per problem."""
     checks = [
-        ("bad_id", ~F.coalesce(F.col("id").rlike(r"^[0-9]{1,20}\z"), F.lit(False))),
+        ("bad_id", ~is_event_id(F.col("id"))),
         ("bad_created_at", try_event_ts(F.col("created_at")).isNull()),
         ("null_actor_id", F.col("actor.id").isNull()),
         ("null_repo_id", F.col("repo.id").isNull()),

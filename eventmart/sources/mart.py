@@ -9,9 +9,10 @@ Layout under ``root``:
   was loaded from, then by its own UTC day.  A load replaces exactly its ``load_date``
   folder, so reruns and late events keep each row exactly once.
 * ``fct_events_dd/event_date=E/`` - the daily aggregate, one folder per event day.
-* ``_commits/seq=N/`` - one row per completed load: its day, the dimension versions and
-  the last day loaded so far.  Readers see no fact or aggregate of later days, so a new
-  day becomes visible with its commit.
+* ``_commits/N/`` - one row per completed load: its day and the dimension versions.
+* ``_started/N-.../`` - the days of each load or backfill, written before anything else of
+  it.  Readers see no fact or aggregate of a day that was started and has no commit since,
+  so a new day becomes visible with its commit and a failed load stays hidden.
 
 Plain Parquet has no row-level DML, so every change is computed as a DataFrame and
 written to a folder that no running plan reads.  One writer at a time is assumed.
@@ -20,7 +21,9 @@ written to a folder that no running plan reads.  One writer at a time is assumed
 from __future__ import annotations
 
 import hashlib
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +41,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("dim_actor", T.StringType()),
     T.StructField("dim_org", T.StringType()),
     T.StructField("buckets", T.IntegerType()),
-    T.StructField("loaded_until", T.DateType()),
 ])
+STARTED_SCHEMA = "seq long, load_date date"
 
 
 TABLE_COMMENTS = {
@@ -69,6 +72,16 @@ def described_columns(schema: T.StructType) -> str:
                      for f in schema.fields)
 
 
+def read_if_present(reader, path: str) -> DataFrame | None:
+    """The Parquet files of a path, or None where nothing is."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_clustered(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
     """Write rows with nearby keys together: range-partitioned and sorted by ``key``.
 
@@ -92,6 +105,7 @@ class Mart:
         self.spark = spark
         self.root = root.rstrip("/")
         self._head: dict | None = None
+        self._unfinished: set | None = None
         self._buckets = buckets
         self.database = "mart_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
 
@@ -123,44 +137,61 @@ class Mart:
     def head(self) -> dict | None:
         """The last completed load (seq, load_date, dimension versions), or None."""
         if self._head is None:
-            try:
-                row = self._log().orderBy(F.col("seq").desc()).limit(1).collect()
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                row = []
+            log = self._log()
+            row = log.orderBy(F.col("seq").desc()).limit(1).collect() if log is not None else []
             self._head = row[0].asDict() if row else None
         return self._head
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commits_root}/*")
+    def _log(self) -> DataFrame | None:
+        return self._read_log("_commits", COMMIT_SCHEMA)
+
+    def _read_log(self, name: str, schema) -> DataFrame | None:
+        """One of the mart's logs, or None while it has no entry."""
+        return read_if_present(self.spark.read.schema(schema), f"{self.root}/{name}/*")
 
     def completed_loads(self) -> set:
-        """Load days with a commit (one small row per load)."""
+        """Load days whose last load was committed (one small row per load)."""
         if self.head() is None:
             return set()
-        log = self._log()
-        return {r.load_date for r in log.select("load_date").distinct().collect()
-                if r.load_date is not None}
-
-    def commit(self, load_date, versions: dict, loaded_until=None) -> dict:
+        return {r.load_date for r in self._log().select("load_date").distinct().collect()} - {None} - self.unfinished()
+
+    def begin(self, days: list) -> None:
+        """Hide the days about to be loaded, in this order, until each one commits."""
+        started = [(self.next_seq() + place, as_date(day)) for place, day in enumerate(days)]
+        (self.spark.createDataFrame(started, STARTED_SCHEMA).coalesce(1)
+         .write.parquet(f"{self.root}/_started/{self.next_seq():08d}-{uuid.uuid4().hex}"))
+        self._unfinished = self.unfinished() | {day for _, day in started}
+
+    def unfinished(self) -> set:
+        """Load days that were started and have no commit since: running or failed loads."""
+        if self._unfinished is None:
+            started = self._read_log("_started", STARTED_SCHEMA)
+            if started is None:
+                self._unfinished = set()
+            else:
+                commits = (self._log() if self.head() else self.spark.createDataFrame([], COMMIT_SCHEMA)).select(
+                    "load_date", F.col("seq").alias("done"))
+                last = started.groupBy("load_date").agg(F.max("seq").alias("seq")).join(
+                    commits.groupBy("load_date").agg(F.max("done").alias("done")), "load_date", "left")
+                self._unfinished = {r.load_date for r in last.where("done is null or done < seq").collect()}
+        return self._unfinished
+
+    def commit(self, load_date, versions: dict) -> dict:
         """Record a completed load.  Written last, so a stopped load is never visible."""
-        head = self.head() or {"seq": -1}
-        seq = head["seq"] + 1
-        days = [as_date(d) for d in (load_date, loaded_until, head.get("loaded_until")) if d]
+        unfinished = self.unfinished()
+        seq = self.next_seq()
         buckets = self.buckets
         entry = {"seq": seq, "load_date": as_date(load_date) if load_date else None,
                  "dim_repo": versions["repo"], "dim_actor": versions["actor"],
-                 "dim_org": versions["org"], "buckets": buckets,
-                 "loaded_until": max(days, default=None)}
+                 "dim_org": versions["org"], "buckets": buckets}
         row = self.spark.range(1).select(
             F.lit(seq).cast("bigint").alias("seq"),
             F.lit(entry["load_date"]).cast("date").alias("load_date"),
             *[F.lit(versions[e]).alias(f"dim_{e}") for e in ("repo", "actor", "org")],
-            F.lit(buckets).cast("int").alias("buckets"),
-            F.lit(entry["loaded_until"]).cast("date").alias("loaded_until"))
+            F.lit(buckets).cast("int").alias("buckets"))
         row.write.mode("overwrite").parquet(f"{self.commits_root}/{seq:08d}")
         self._head = entry
+        self._unfinished = unfinished - {entry["load_date"]}
         return entry
 
     def next_seq(self) -> int:
@@ -200,11 +231,11 @@ class Mart:
     def dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.dim("actor"), self.dim("org"), self.dim("repo")
 
-    def _loaded(self, df: DataFrame, day_col: str) -> DataFrame:
-        """Rows of days up to the last one committed; the filter prunes folders."""
-        until = (self.head() or {}).get("loaded_until")
+    def _loaded(self, df: DataFrame, day_col: str, loading=None) -> DataFrame:
+        """Rows without those of unfinished loads but ``loading``; the filter prunes folders."""
+        hidden = self.unfinished() - {loading}
         day = F.col(day_col)
-        return df if until is None else df.where(day.isNull() | (day <= F.lit(until)))
+        return df if not hidden else df.where(day.isNull() | ~day.isin(*hidden))
 
     def fact(self) -> DataFrame:
         """The stored fact of all committed loads; filters on its days prune folders."""
@@ -212,21 +243,24 @@ class Mart:
               .parquet(self.fact_root).select(*FACT_EVENTS_STORED.fieldNames()))
         return self._loaded(df, "load_date")
 
-    def fact_event_day(self, day) -> DataFrame:
-        """Fact rows of one event day from every load.
+    def load_event_days(self, load_date) -> set:
+        """The event days that one load's fact rows belong to (a few days)."""
+        rows = read_if_present(self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root),
+                               f"{self.fact_root}/load_date={as_date(load_date).isoformat()}")
+        return set() if rows is None else {r.event_date for r in rows.select("event_date").distinct().collect()} - {None}
+
+    def fact_event_day(self, day, loading=None) -> DataFrame:
+        """Fact rows of one event day from every completed load, and from ``loading``.
 
         Only the ``load_date=*/event_date=day`` folders are listed, so reading one day
         does not list the whole fact however many loads it holds.
         """
         d = as_date(day)
-        try:
-            df = (self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root)
-                  .parquet(f"{self.fact_root}/load_date=*/event_date={d.isoformat()}"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        df = read_if_present(self.spark.read.schema(FACT_EVENTS_STORED).option("basePath", self.fact_root),
+                             f"{self.fact_root}/load_date=*/event_date={d.isoformat()}")
+        if df is None:
             df = self.spark.createDataFrame([], FACT_EVENTS_STORED)
-        return df.select(*FACT_EVENTS_STORED.fieldNames())
+        return self._loaded(df.select(*FACT_EVENTS_STORED.fieldNames()), "load_date", loading)
 
     def daily(self) -> DataFrame:
         """The daily aggregate of all committed days."""
@@ -318,7 +352,6 @@ class Mart:
         """Start the mart from existing dimensions and fact, unless it already has loads."""
         if self.head() is not None:
             return self.head()
-        until = None if fact is None else fact.agg(F.max("load_date")).first()[0]
         from concurrent.futures import ThreadPoolExecutor
         seq = 0
         if fact is None:
@@ -330,7 +363,7 @@ class Mart:
             versions = {e: f.result() for e, f in dims.items()}
             for f in others:
                 f.result()
-        return self.commit(None, versions, until)
+        return self.commit(None, versions)
 
     def clone(self, root: str) -> "Mart":
         """A new mart at ``root`` holding this mart's committed state.
@@ -381,8 +414,8 @@ class Mart:
         return names
 
     def create_fact_tables(self, database: str = "eventmart") -> dict[str, str]:
-        """The event fact and the daily aggregate, partitioned by day, with every day
-        folder present registered as a partition."""
+        """The event fact and the daily aggregate, partitioned by day, with every completed
+        load's folders registered as partitions."""
         spark = self.spark
         self._create_database(database)
         names = {}
@@ -394,5 +427,7 @@ class Mart:
                       f"PARTITIONED BY ({parts}) COMMENT '{TABLE_COMMENTS[name]}' "
                       f"LOCATION '{root}'")
             spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
+            for day in self.unfinished():
+                spark.sql(f"ALTER TABLE {database}.{name} DROP IF EXISTS PARTITION ({parts.split(',')[0]} = DATE'{day}')")
             names[name] = f"{database}.{name}"
         return names

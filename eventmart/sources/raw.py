@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions.expressions import (date_parts, file_name_for,
-                                             folder_day, is_blank, is_single_json_object,
-                                             raw_day_folder)
+from eventmart.functions.expressions import (as_date, date_parts, file_name_for, folder_day,
+                                             is_blank, is_event_id, is_single_json_object,
+                                             raw_day_folder, try_event_ts)
 from eventmart.schemas import RAW_RECORD
 from eventmart.session import ship_package
 
@@ -28,18 +28,22 @@ DEFAULT_BASE_URL = "https://archive.example.test/"
 
 
 # ---------------------------------------------------------------- reading
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of archive files as (file_name, line).  Gzip files are not splittable,
-    so one hourly file is one scan task."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+def read_raw_days(spark: SparkSession, raw_root: str, days: list) -> DataFrame:
+    """Text lines of some days' archive files as (load_date, file_name, line).
+
+    Every file below ``YYYY/MM/DD`` counts, and belongs to that day whatever its name says.  Gzip
+    files are not splittable, so one hourly file is one scan task.
+    """
+    folders = [f"{raw_root.rstrip('/')}/{as_date(day):%Y/%m/%d}" for day in days]
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json.gz"))
+    day = F.regexp_extract("_metadata.file_path", r"^.*/(\d{4}/\d{2}/\d{2})/", 1)
+    return files.text(folders).select(F.to_date(day, "yyyy/MM/dd").alias("load_date"),
+                                      F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
 def read_raw_day(spark: SparkSession, raw_root: str, day) -> DataFrame:
-    """Lines of one folder day, reading only ``YYYY/MM/DD/*.json.gz``."""
-    from eventmart.functions.expressions import as_date
-    d = as_date(day)
-    return read_raw_lines(spark, f"{raw_root.rstrip('/')}/{d:%Y/%m/%d}/*.json.gz")
+    """``read_raw_days`` for one day."""
+    return read_raw_days(spark, raw_root, [day])
 
 
 def read_raw_json(spark: SparkSession, path: str, schema: T.StructType | None = RAW_RECORD
@@ -59,22 +63,27 @@ def line_status(line: F.Column) -> F.Column:
             .when(~is_single_json_object(line), "malformed"))
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, for_mart: bool = False) -> DataFrame:
     """Add ``reason`` (NULL for good lines) and ``record`` (the declared fields).
 
-    A good line of a file whose name has no date belongs to no day: its reason is 'undated'.
+    A good line without a ``load_date``, or a date in its file's name, belongs to no day: its reason is
+    'undated'.  ``for_mart`` also sets aside what the mart's types can't hold, as 'bad_id' and
+    'bad_created_at'.
     """
-    line = F.col(line_col)
-    undated = F.when(folder_day(F.col("file_name")).isNull(), "undated")
-    return lines.select("*", F.coalesce(line_status(line), undated).alias("reason"),
-                        F.from_json(line, RAW_RECORD).alias("record"))
+    day = F.col("load_date") if "load_date" in lines.columns else folder_day(F.col("file_name"))
+    parsed = lines.select("*", line_status(F.col("line")).alias("reason"), F.from_json("line", RAW_RECORD).alias("record"))
+    reasons = [F.col("reason"), F.when(day.isNull(), "undated")]
+    if for_mart:
+        reasons += [F.when(~is_event_id(F.col("record.id")), "bad_id"),
+                    F.when(try_event_ts(F.col("record.created_at")).isNull(), "bad_created_at")]
+    return parsed.withColumn("reason", F.coalesce(*reasons))
 
 
 def good_records(parsed: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Parsed good lines as raw records with ``archive_file``."""
+    """Parsed good lines as raw records with ``archive_file``, and ``load_date`` if known."""
     return parsed.where(F.col("reason").isNull()).select(
         *[F.col(f"record.{f}").alias(f) for f in RAW_RECORD.fieldNames()],
-        F.col(file_col).alias("archive_file"))
+        F.col(file_col).alias("archive_file"), *[c for c in parsed.columns if c == "load_date"])
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -224,7 +233,6 @@ def land_raw_files(spark: SparkSession, src_root: str, raw_root: str, day,
     source reads no content when only paths are selected); each executor task streams
     its files to the destination.  Returns one row per copied file, lazily.
     """
-    from eventmart.functions.expressions import as_date
     d = as_date(day)
     src = src_root.rstrip("/")
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

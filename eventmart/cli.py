@@ -10,7 +10,12 @@
     python -m eventmart backfill --raw_root RAW --stage_root STAGE --mart_root MART \\
         --start 2024-03-01 --end 2024-03-14
 
-An empty ``--load_date`` means the day before today (UTC).  Raw days are read from
+    python -m eventmart run --base_url https://archive.example.test/ --raw_root RAW \\
+        --stage_root STAGE --mart_root MART --start 2024-03-01 [--end 2024-03-14]
+    python -m eventmart land --source_root DOWNLOADED --raw_root RAW --load_date 2024-03-09
+
+``run`` fetches and loads every day from ``--start``, and stops at the first one that lacks a file;
+``land`` brings a tree of already downloaded files into the raw area.  An empty ``--load_date`` means the day before today (UTC).  Raw days are read from
 ``<raw_root>/YYYY/MM/DD/*.json.gz`` with the declared schema; bad lines go to
 ``<stage_root>/_quarantine/<day>/``.  ``--start_from`` starts a new mart from the
 ``repo_dim``, ``actor_dim``, ``org_dim`` and ``fact_history`` Parquet tables of a folder.
@@ -24,10 +29,10 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from eventmart.functions.expressions import as_date, day_range
-from eventmart.plans.jobs import backfill, daily_load, raw_records, stage_day, start_mart
+from eventmart.plans.jobs import backfill, daily_load, download_and_load, raw_records, stage_day, start_mart
 from eventmart.schemas import DIM_ACTOR, DIM_ORG, DIM_REPO
 from eventmart.session import build_session, configure
-from eventmart.sources.raw import FETCHED, fetch_files, hourly_manifest, require_complete
+from eventmart.sources.raw import FETCHED, fetch_files, hourly_manifest, land_raw_files, require_complete
 from eventmart.sources.tables import read_table
 
 
@@ -64,7 +69,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     fetch.add_argument("--base_url", required=True)
     fetch.add_argument("--load_date", default="")
     fetch.add_argument("--strict", action="store_true", help="fail unless all 24 files were found")
-    for name in ("daily-load", "backfill"):
+    land = sub.add_parser("land", help="copy a tree of downloaded files into a day's raw folder")
+    land.add_argument("--source_root", required=True)
+    land.add_argument("--raw_root", required=True)
+    land.add_argument("--load_date", default="")
+    for name in ("daily-load", "backfill", "run"):
         p = sub.add_parser(name)
         p.add_argument("--raw_root", required=True)
         p.add_argument("--stage_root", required=True)
@@ -76,7 +85,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
             p.add_argument("--load_date", default="")
         else:
             p.add_argument("--start", required=True)
-            p.add_argument("--end", required=True)
+            p.add_argument("--end", required=name == "backfill", default="")
+            if name == "run":
+                p.add_argument("--base_url", required=True)
     args = parser.parse_args(argv)
     spark = configure(spark) if spark is not None else build_session()
 
@@ -87,6 +98,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         status.select("file_name", "status", "bytes", "message").show(24, truncate=False)
         if args.strict:
             require_complete(status)
+    elif args.command == "land":
+        land_raw_files(spark, args.source_root, args.raw_root, resolve_day(args.load_date)).show(10_000, truncate=False)
+    elif args.command == "run":
+        days = spark.createDataFrame([(day,) for day in day_range(args.start, resolve_day(args.end))], "load_date date")
+        download_and_load(spark, hourly_manifest(days, args.base_url), args.raw_root, _mart(spark, args), args.stage_root,
+                          database=args.database).orderBy("load_date").show(10_000, truncate=False)
     elif args.command == "raw-to-stage":
         day = resolve_day(args.load_date)
         with raw_records(spark, args.input_path, [day], f"{args.output_path}/_quarantine") as records:

@@ -59,16 +59,13 @@ def filter_event_day(fact: DataFrame, day) -> DataFrame:
     return fact.where(F.col("event_date") == F.lit(str(day)).cast("date"))
 
 
-def semi_join_days(fact: DataFrame, days: list, column: str = "event_date") -> DataFrame:
-    """Fact rows whose ``column`` is one of ``days``.
+def semi_join_days(fact: DataFrame, days: DataFrame, column: str = "event_date") -> DataFrame:
+    """Fact rows whose ``column`` is among the dates in the first column of ``days``.
 
-    The days are a short list given by the caller, so they are broadcast; with literal
-    days the filter also prunes partitions of a stored fact.
+    The dates never reach the driver: a stored fact's folders are pruned while the query runs, by the days found.
     """
-    spark = fact.sparkSession
-    wanted = spark.createDataFrame([(str(d),) for d in days], "d string").select(
-        F.col("d").cast("date").alias("_day"))
-    return fact.join(F.broadcast(wanted), F.col(column) == F.col("_day"), "left_semi")
+    wanted = days.select(F.col(days.columns[0]).alias("_day")).distinct()
+    return fact.join(wanted, F.col(column) == F.col("_day"), "left_semi")
 
 
 def replace_load(fact: DataFrame, new_rows: DataFrame, day) -> DataFrame:

@@ -19,6 +19,7 @@ already have a commit, so it resumes where a stopped run ended.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,12 +30,13 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.expressions import as_date, day_range, record_day
 from eventmart.operators.dimensions import stage_to_source, upsert_entity
-from eventmart.operators.facts import daily_event_counts
+from eventmart.operators.facts import daily_event_counts, semi_join_days
 from eventmart.operators.latest import latest_entity
 from eventmart.operators.normalize import flatten_events, to_fact_rows
+from eventmart.session import checkpoint_root
 from eventmart.sources.mart import Mart
 from eventmart.schemas import STAGE
-from eventmart.sources.raw import good_records, parse_lines, quarantine, read_raw_days
+from eventmart.sources.raw import fetch_files, good_records, parse_lines, quarantine, read_raw_days
 from eventmart.sources.stage import ENTITIES, read_stage_day, write_stage_day, write_stage_days
 
 DIM_ENTITIES = ("repo", "actor", "org")
@@ -314,3 +316,84 @@ def start_mart(spark: SparkSession, root: str, repo_dim: DataFrame, actor_dim: D
     mart = Mart(spark, root, buckets=buckets)
     mart.bootstrap(repo_dim, actor_dim, org_dim, fact)
     return mart
+
+
+def download_and_load(spark: SparkSession, manifest: DataFrame, raw_root: str, mart: Mart, stage_root: str,
+                      database: str | None = None) -> DataFrame:
+    """The scheduled run: fetch every file of the manifest's days, then load the days in date order.
+
+    It stops at the first day that lacks a file; neither that day nor a later one is loaded, so running it
+    again later carries on there.  Returns a row for each day with its ``status``: 'loaded', 'incomplete'
+    (where the run stopped) or 'waiting', and for loaded days what became of their lines.
+    """
+    fetched = f"{stage_root}/_fetched/{uuid.uuid4().hex}"
+    fetch_files(manifest, raw_root).write.parquet(fetched)
+    found = manifest.select("load_date", "hour", "raw_path").join(
+        spark.read.parquet(fetched).where("status = 'ok'").select("raw_path", F.lit(True).alias("ok")), "raw_path", "left")
+    days = found.groupBy("load_date").agg(
+        F.count("ok").cast("int").alias("files"),
+        F.sort_array(F.collect_list(F.when(F.col("ok").isNull(), F.col("hour")))).alias("missing_hours"))
+    rows = days.orderBy("load_date").collect()  # one for each day of the run
+    stop = next((row.load_date for row in rows if row.missing_hours), None)
+    due = [row.load_date for row in rows if stop is None or row.load_date < stop]
+    quarantine_root = f"{stage_root}/_quarantine"
+    if due:
+        with raw_records(spark, raw_root, due, quarantine_root) as records:
+            backfill(spark, records, mart, stage_root, due[0], due[-1], database=database)
+    days = spark.createDataFrame(rows, days.schema).withColumn(
+        "status", F.when(F.col("load_date") == F.lit(stop), "incomplete").when(F.col("load_date") > F.lit(stop), "waiting").otherwise("loaded"))
+    counts = {"fact_rows": mart.fact().groupBy("load_date").agg(F.count("*").alias("fact_rows")),
+              "aggregated": mart.daily().groupBy(F.col("event_date").alias("load_date")).agg(F.sum("count").cast("long").alias("aggregated"))}
+    if due:
+        bad = spark.read.parquet(*[f"{quarantine_root}/{day.isoformat()}" for day in due])
+        counts["bad_lines"] = bad.groupBy("load_date").agg(F.count("*").alias("bad_lines"))
+    for count in counts.values():
+        days = days.join(count, "load_date", "left")
+    return days.select("load_date", "files", "missing_hours", "status", *[
+        F.when(F.col("status") == "loaded", F.coalesce(F.col(name) if name in counts else F.lit(0), F.lit(0))).otherwise(0).cast("long").alias(name)
+        for name in ("bad_lines", "fact_rows", "aggregated")])
+
+
+def load_with_accounts(spark: SparkSession, raw_root: str, days: list, mart: Mart, stage_root: str) -> DataFrame:
+    """Load raw day folders and say per source file where its lines went: the fact or the quarantine.
+
+    A day whose fact does not hold a row for every line loaded is an error.
+    """
+    quarantine_root = f"{stage_root}/_quarantine"
+    files = f"{stage_root}/_accounts/{uuid.uuid4().hex}"
+    with raw_records(spark, raw_root, days, quarantine_root) as records:
+        backfill(spark, records, mart, stage_root, min(days), max(days))
+        (records.groupBy("load_date", F.col("archive_file").alias("file_name")).agg(F.count("*").alias("fact_rows"))
+         .write.parquet(files))
+    loaded = spark.read.parquet(files)
+    stored = mart.fact().groupBy("load_date").agg(F.count("*").alias("stored"))
+    short = loaded.groupBy("load_date").agg(F.sum("fact_rows").alias("sent")).join(stored, "load_date", "left").where("not stored <=> sent")
+    if lost := [str(row.load_date) for row in short.collect()]:
+        raise RuntimeError(f"the fact lacks lines of {', '.join(lost)}")
+    bad = spark.read.parquet(*[f"{quarantine_root}/{as_date(day).isoformat()}" for day in days])
+    bad = bad.groupBy("load_date", "file_name").agg(F.count("*").alias("quarantined"))
+    lines = read_raw_days(spark, raw_root, days).groupBy("load_date", "file_name").agg(F.count("*").alias("lines"))
+    return lines.join(loaded, ["load_date", "file_name"], "left").join(bad, ["load_date", "file_name"], "left").fillna(
+        0, ["fact_rows", "quarantined"])
+
+
+def erase_actors(spark: SparkSession, mart: Mart, ids: DataFrame) -> None:
+    """Erase people from the mart: their dimension rows, their ids in the fact and their names in the aggregate.
+
+    ``ids`` has one column of actor ids.  Their events stay, with a NULL actor, and the aggregate of each event
+    day that has any is counted anew.  Only folders with such events are rewritten, and every stored version of
+    the dimension.  Asking again changes nothing.  The new fact rows are kept in the shared folder until they have replaced the old.
+    """
+    kept = f"{checkpoint_root(spark)}/eventmart/erased-{uuid.uuid4().hex}"
+    erased = ids.select(F.col(ids.columns[0]).cast("decimal(20,0)").alias("_id")).where("_id is not null").distinct().checkpoint()
+    theirs = F.col("actor_id") == F.col("_id")
+    folders = mart.fact().join(erased, theirs, "left_semi").select("load_date", "event_date").distinct().checkpoint()
+    held = mart.fact().join(folders.withColumnsRenamed({"load_date": "_l", "event_date": "_e"}),
+                            F.col("load_date").eqNullSafe(F.col("_l")) & F.col("event_date").eqNullSafe(F.col("_e")), "left_semi")
+    (held.join(erased, theirs, "left").withColumn("actor_id", F.when(F.col("_id").isNull(), F.col("actor_id")))
+     .drop("_id").write.parquet(kept))
+    mart.replace_fact_folders(spark.read.parquet(kept))
+    for path in mart.dim_versions("actor"):
+        left = mart.dim_version("actor", path).join(erased, theirs, "left_anti").checkpoint()
+        mart.write_dim("actor", left, int(path.rsplit("/v", 1)[1]))
+    mart.write_daily_days(daily_event_counts(semi_join_days(mart.fact(), folders.select("event_date")), *mart.dims()))

@@ -20,12 +20,12 @@ from eventmart.operators.dimensions import (DIMENSIONS, classify_changes, day_so
 from eventmart.operators.facts import daily_event_counts, star_join
 from eventmart.operators.latest import ENTITY_FIELDS, latest_entity
 from eventmart.operators.normalize import flatten_events, records_to_fact_rows
-from eventmart.plans.jobs import (backfill, daily_load, folder_day_records, recompute_daily,
+from eventmart.plans.jobs import (backfill, daily_load, erase_actors, folder_day_records, recompute_daily,
                                   reload_fact, stage_day, stage_days, start_mart,
                                   upsert_dimensions)
 from eventmart.plans.reports import ranked
 from eventmart.session import entry_point, run_folder
-from eventmart.sources.mart import Mart
+from eventmart.sources.mart import Mart, write_clustered
 from eventmart.sources.stage import read_stage, read_stage_day, register_stage_tables
 from eventmart.sources.tables import event_records, read_table
 
@@ -414,6 +414,46 @@ def run_resume_backfill_after_stop(spark, tables_dir, stop_day=dt.date(2024, 3,
     return restarted.daily()
 
 
+@entry_point
+def run_refresh_late_event_days(spark, tables_dir):
+    """The backfill, with the aggregate of every event day that a load's rows belong to counted anew."""
+    mart, stage_root = new_mart(spark, tables_dir, "refresh-late")
+    backfill(spark, event_records(spark, tables_dir), mart, stage_root, FIRST_DAY, LAST_DAY,
+             database=_database(mart.root), refresh_late=True)
+    return mart.daily()
+
+
+@entry_point
+def run_erase_actors(spark, tables_dir):
+    """Erase every actor whose id is divisible by 20 from the mart; the whole aggregate afterwards."""
+    mart, _ = new_mart(spark, tables_dir, "erase")
+    mart.write_daily_days(daily_event_counts(mart.fact().where("event_date is not null"), *mart.dims()))
+    asked = mart.dim("actor").select("actor_id").union(mart.fact().select("actor_id")).where("actor_id % 20 = 0")
+    erase_actors(spark, mart, asked)
+    return mart.daily()
+
+
+def find_events(fact: DataFrame, ids: DataFrame) -> DataFrame:
+    """Fact rows of the asked event ids, equal rows once with their number of ``copies``.
+
+    ``ids`` has one column. An id without a row has one with no copies. On a fact written by
+    ``sources.mart.write_clustered`` a lookup of few ids reads few row groups.
+    """
+    asked = ids.select(F.col(ids.columns[0]).cast("decimal(20,0)").alias("event_id")).where("event_id is not null").distinct()
+    found = fact.join(asked, "event_id", "left_semi").groupBy(*fact.columns).agg(F.count("*").alias("copies"))
+    return asked.join(found, "event_id", "left").fillna(0, ["copies"]).select(*fact.columns, "copies")
+
+
+@entry_point
+def run_find_events(spark, tables_dir):
+    """Look up every event id divisible by 50 in a fact stored by event id."""
+    path = f"{run_folder(spark, 'find-events')}/fct_events"
+    records = event_records(spark, tables_dir)
+    write_clustered(records_to_fact_rows(records), path, "event_id")
+    ids = records.select(F.col("id").cast("decimal(20,0)").alias("id")).union(read_table(spark, tables_dir, "fact_history").select("event_id"))
+    return find_events(spark.read.parquet(path), ids.where("id % 50 = 0"))
+
+
 def top_repositories_from_daily(daily: DataFrame, k: int = 10, start=None, end=None) -> DataFrame:
     """The k repositories with the largest total count in the daily aggregate.
 
@@ -801,3 +841,29 @@ def _change_log_sql(days) -> str:
 
 
 DIMENSION_CHANGE_LOG_SQL = _change_log_sql(_BACKFILL_DAYS)
+
+
+def _refresh_late_sql(days) -> str:
+    """Each event day counted from the final fact, with the names after the last load that touched it."""
+    first, last = days[0], days[-1]
+    touched = (f"touched AS (SELECT event_date, MAX(load_date) AS load FROM (SELECT event_date, load_date FROM ({_new_fact_sql()}) "
+               f"UNION ALL SELECT event_date, load_date FROM fact_history) WHERE load_date BETWEEN DATE '{first}' AND DATE '{last}' GROUP BY 1)")
+    parts = [_star_counts_sql(f"SELECT * FROM ({_FINAL_FACT_SQL}) WHERE event_date IN (SELECT event_date FROM touched WHERE load = DATE '{d}')",
+                              _named("actor", f"actor_{i}"), _named("org", f"org_{i}"), _named("repo", f"repo_{i}"))
+             for i, d in enumerate(days, 1)]
+    return "WITH " + ",\n".join(_history_ctes(days) + [touched]) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+REFRESH_LATE_EVENT_DAYS_SQL = _refresh_late_sql(_BACKFILL_DAYS)
+
+ERASE_ACTORS_SQL = _star_counts_sql(
+    "SELECT * REPLACE (CASE WHEN actor_id % 20 <> 0 THEN actor_id END AS actor_id) FROM fact_history WHERE event_date IS NOT NULL",
+    "SELECT * FROM actor_dim WHERE actor_id % 20 <> 0", "SELECT * FROM org_dim WHERE org_id IS NOT NULL", "SELECT * FROM repo_dim")
+
+FIND_EVENTS_SQL = f"""
+WITH fact AS ({_new_fact_sql()}),
+asked AS (SELECT CAST(id AS DECIMAL(20,0)) AS id FROM event_records UNION SELECT event_id FROM fact_history),
+found AS (SELECT {_FACT_COLS}, COUNT(*) AS copies FROM fact GROUP BY ALL)
+SELECT a.id AS event_id, f.* EXCLUDE (event_id, copies), COALESCE(copies, 0) AS copies
+FROM (SELECT id FROM asked WHERE id % 50 = 0) a LEFT JOIN found f ON f.event_id = a.id
+"""

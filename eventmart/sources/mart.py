@@ -54,21 +54,22 @@ TABLE_COMMENTS = {
 }
 
 COLUMN_COMMENTS = {
-    "repo_id": "Repository id", "repo_name": "Repository name as owner/project",
-    "repo_url": "Repository address", "actor_id": "Id of the user or bot that acted",
-    "actor_login": "Login of the user or bot", "actor_url": "Address of the user or bot",
-    "org_id": "Id of the owning organization, NULL without one", "org_login": "Organization login",
-    "org_url": "Organization address", "event_id": "Event id, unique but for repeated deliveries",
-    "event_ts": "When the event happened, UTC", "public": "Whether the event was public",
-    "type": "Kind of event", "event_type": "Kind of event",
-    "load_date": "Day of the archive folder the row was loaded from",
-    "event_date": "UTC day of the event", "count": "Events, repeated deliveries included",
+    "dim_repo": {"repo_id": "Repository ID", "repo_name": "Repository name", "repo_url": "Repository URL"},
+    "dim_actor": {"actor_id": "Actor ID", "actor_login": "Actor login", "actor_url": "Actor URL"},
+    "dim_org": {"org_id": "Organization ID", "org_login": "Organization login", "org_url": "Organization URL"},
+    "fct_events": {"event_id": "Event ID", "event_ts": "Event timestamp", "actor_id": "Actor ID", "org_id": "Org ID",
+                   "repo_id": "Repo ID", "public": "Public flag", "type": "Event type", "load_date": "Load date",
+                   "event_date": "Event date"},
+    "fct_events_dd": {"event_date": "Event date", "actor_login": "Actor login", "actor_url": "Actor URL",
+                      "org_login": "Organization login", "org_url": "Organization URL", "repo_name": "Repository name",
+                      "repo_url": "Repository URL", "public": "Public flag", "event_type": "Event type",
+                      "count": "Number of events, repeated deliveries included"},
 }
 
 
-def described_columns(schema: T.StructType) -> str:
+def described_columns(table: str, schema: T.StructType) -> str:
     """The columns of a table definition, each with its type and description."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{COLUMN_COMMENTS[f.name]}'"
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT '{COLUMN_COMMENTS[table][f.name]}'"
                      for f in schema.fields)
 
 
@@ -85,10 +86,12 @@ def read_if_present(reader, path: str) -> DataFrame | None:
 def write_clustered(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
     """Write rows with nearby keys together: range-partitioned and sorted by ``key``.
 
-    Files then hold disjoint key ranges, so Parquet min/max statistics prune lookups.  The
-    range shuffle samples its input first, which computes ``df`` one more time.
+    Files and row groups then hold disjoint key ranges, so Parquet's least and greatest values and its
+    Bloom filters spare a lookup nearly all of them.  The range shuffle samples its input first,
+    which computes ``df`` one more time.
     """
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode(mode).parquet(path)
+    (df.repartitionByRange(key).sortWithinPartitions(key).write.mode(mode)
+     .option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path))
 
 
 class Mart:
@@ -341,6 +344,21 @@ class Mart:
         path = f"{self.daily_root}/event_date={as_date(day).isoformat()}"
         rows.drop("event_date").write.mode("overwrite").parquet(path)
 
+    def replace_fact_folders(self, rows: DataFrame) -> None:
+        """Replace the fact of every load and event day present in ``rows``, which must not read it."""
+        (rows.select(*FACT_EVENTS_STORED.fieldNames()).sortWithinPartitions("load_date", "event_date", "event_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_date", "event_date").parquet(self.fact_root))
+
+    def write_daily_days(self, rows: DataFrame) -> None:
+        """Replace the aggregate of every event day present in ``rows``; other days stay untouched."""
+        (rows.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(self.daily_root))
+
+    def dim_versions(self, entity: str) -> list[str]:
+        """The folders of one dimension's committed versions (one for each load)."""
+        return sorted({r[0] for r in self._log().select(f"dim_{entity}").distinct().collect()})
+
     def ensure_daily(self) -> None:
         """Create the aggregate folder if absent, so reads of a new mart see no rows."""
         empty = self.spark.createDataFrame([], DAILY_COUNTS)
@@ -402,7 +420,7 @@ class Mart:
         names = {}
         for entity in ("repo", "actor", "org"):
             name = f"{database}.dim_{entity}"
-            cols = described_columns(DIM_SCHEMAS[entity])
+            cols = described_columns(f"dim_{entity}", DIM_SCHEMAS[entity])
             location = self.head()[f"dim_{entity}"]
             key = DIM_KEYS[entity]
             clustered = (f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS "
@@ -422,7 +440,7 @@ class Mart:
         for name, schema, parts, root in (
                 ("fct_events", FACT_EVENTS_STORED, "load_date, event_date", self.fact_root),
                 ("fct_events_dd", DAILY_COUNTS, "event_date", self.daily_root)):
-            cols = described_columns(schema)
+            cols = described_columns(name, schema)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
                       f"PARTITIONED BY ({parts}) COMMENT '{TABLE_COMMENTS[name]}' "
                       f"LOCATION '{root}'")

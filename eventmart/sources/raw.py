@@ -160,9 +160,11 @@ LANDED = T.StructType([T.StructField("raw_path", T.StringType()),
                        T.StructField("lines", T.LongType())])
 
 
-def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
+def land_lines(lines: DataFrame, raw_root: str, folder: F.Column | None = None) -> DataFrame:
     """Write lines as gzip JSON-lines files ``raw_root/YYYY/MM/DD/<file_name>``.
 
+    ``folder`` puts files elsewhere than under the date in their name; it depends on the file alone.
+
     Each file holds its lines in ``line_no`` order, bytes unchanged, each followed by a
     newline.  A file whose name has no date goes to ``raw_root/undated/``.  Lines are shuffled by file name and sorted, so one task writes one whole
     hourly file while streaming through it; files of other names stay as they are and a
@@ -189,14 +191,14 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
             path = f"{base}/{rel}"
             parent = path.rsplit("/", 1)[0]
             filesystem.create_dir(parent, recursive=True)
-            tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+            tmp = f"{parent}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.tmp"
             stream = filesystem.open_output_stream(tmp, compression=None)
-            open_file.update(name=name, rel=rel, path=path, tmp=tmp, stream=stream, count=0,
+            open_file.update(rel=rel, path=path, tmp=tmp, stream=stream, count=0,
                              gz=gzip.GzipFile(fileobj=stream, mode="wb", mtime=0))
 
         for pdf in batches:
             for folder, name, line in zip(pdf["folder"], pdf["file_name"], pdf["line"]):
-                if open_file.get("name") != name:
+                if open_file.get("rel") != f"{folder}/{name}":
                     finish()
                     start(folder, name)
                 open_file["gz"].write(line.encode("utf-8") + b"\n")
@@ -206,9 +208,10 @@ def land_lines(lines: DataFrame, raw_root: str) -> DataFrame:
 
     ship_package(lines.sparkSession)
     named = lines.withColumn("file_name", F.coalesce("file_name", F.lit("unnamed.json.gz")))
-    folder = F.coalesce(raw_day_folder(folder_day(F.col("file_name"))), F.lit("undated"))
-    ordered = (named.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-               .select(folder.alias("folder"), "file_name", "line"))
+    dated = raw_day_folder(folder_day(F.col("file_name"))) if folder is None else folder
+    named = named.select(F.coalesce(dated, F.lit("undated")).alias("folder"), "file_name", "line_no", "line")
+    ordered = (named.repartition("folder", "file_name").sortWithinPartitions("folder", "file_name", "line_no")
+               .select("folder", "file_name", "line"))
     return ordered.mapInPandas(write_files, LANDED)
 
 
@@ -305,6 +308,14 @@ def fetch_files(manifest: DataFrame, dest_root: str, partitions: int | None = No
     return spread.mapInPandas(fetch, FETCHED)
 
 
+def line_counts(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Newline characters in each unpacked file below some folders of ``root``: (raw_path, lines)."""
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    base = root.rstrip("/").rsplit("/", 1)[1]
+    return (files.text([f"{root.rstrip('/')}/{folder}" for folder in folders])
+            .groupBy(F.substring_index("_metadata.file_path", f"/{base}/", -1).alias("raw_path")).agg(F.count("*").alias("lines")))
+
+
 def require_complete(status: DataFrame) -> None:
     """Raise if any file of a fetch is missing or failed, naming each."""
     lost = status.where(F.col("status") != "ok").orderBy("file_name").collect()

@@ -74,4 +74,4 @@ def test_fetch_from_file_addresses_to_the_aggregate(spark, scratch):
           "--load_date", "2024-03-09", "--database", "fetched_mart"], spark=spark)
     assert Mart(spark, f"{scratch}/mart").daily().agg(F.sum("count")).first()[0] == 7
     described = {row.col_name: row.comment for row in spark.sql("DESCRIBE fetched_mart.fct_events").collect()}
-    assert described["event_ts"] == "When the event happened, UTC"
+    assert described["event_ts"] == "Event timestamp"

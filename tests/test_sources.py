@@ -87,6 +87,6 @@ def test_semi_join_days_and_top_range(spark):
         [(dt.date(2024, 3, 1), "a", "u/a", 5), (dt.date(2024, 3, 2), "b", "u/b", 3),
          (dt.date(2024, 3, 3), "b", "u/b", 4)],
         "event_date date, repo_name string, repo_url string, count int")
-    assert semi_join_days(daily, [dt.date(2024, 3, 2)]).count() == 1
+    assert semi_join_days(daily, spark.createDataFrame([(dt.date(2024, 3, 2),)] * 2, "d date")).count() == 1
     top = top_repositories_from_daily(daily, k=1, start="2024-03-02").collect()
     assert [(r.rank, r.repo_name, r.events) for r in top] == [(1, "b", 7)]

@@ -445,7 +445,10 @@ class Mart:
                       f"PARTITIONED BY ({parts}) COMMENT '{TABLE_COMMENTS[name]}' "
                       f"LOCATION '{root}'")
             spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
-            for day in self.unfinished():
-                spark.sql(f"ALTER TABLE {database}.{name} DROP IF EXISTS PARTITION ({parts.split(',')[0]} = DATE'{day}')")
+            hidden = tuple(f"{parts.split(',')[0]}={day}" for day in self.unfinished())
+            found = spark.sql(f"SHOW PARTITIONS {database}.{name}").collect() if hidden else []
+            for partition in [row.partition for row in found if row.partition.startswith(hidden)]:
+                spec = ", ".join("{} = '{}'".format(*pair.split("=", 1)) for pair in partition.split("/"))
+                spark.sql(f"ALTER TABLE {database}.{name} DROP PARTITION ({spec})")
             names[name] = f"{database}.{name}"
         return names

@@ -8,7 +8,7 @@ from tests.compare import assert_same, duck
 QUERIES = ["backfill_days", "top_repositories_from_aggregate", "event_timeline_from_aggregate",
            "aggregate_reconciliation", "backfill_dimensions", "dimension_changes_per_day",
            "dimension_change_log",
-           "replay_day", "replay_range", "resume_backfill_after_stop"]
+           "replay_day", "replay_range", "refresh_late_event_days", "resume_backfill_after_stop"]
 
 
 @pytest.fixture(scope="module")

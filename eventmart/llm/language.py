@@ -26,46 +26,56 @@ class LanguageModel:
     """Log frequencies of words and character runs in each language.
 
     ``words`` and ``runs`` map a term to its counts by language. Every count gets 0.5 added, and
-    each table is a distribution per language.
+    each table is a distribution per language. All frequencies are rows of one table, with room at its end
+    for those of unseen words that were met before, so a model takes the same memory however long it is used.
     """
 
     REMEMBERED = 100_000
 
     def __init__(self, languages: list[str], words: dict[str, list[float]], runs: dict[str, list[float]]):
         self.languages = languages
-        self.words = self._log_frequencies(words)
-        self.runs = {}
-        for length in RUNS:
-            self.runs |= self._log_frequencies({run: n for run, n in runs.items() if len(run) == length})
-        self.unseen: dict[str, np.ndarray] = {}
-
-    def _log_frequencies(self, counts: dict[str, list[float]]) -> dict[str, np.ndarray]:
-        if not counts:
-            return {}
-        table = np.array(list(counts.values()), float) + 0.5
-        return dict(zip(counts, np.log(table / table.sum(axis=0))))
-
-    def word(self, word: str) -> np.ndarray:
-        """The word's log frequencies, or for an unseen word the mean over its character runs."""
-        known = self.words.get(word)
-        if known is None:
-            known = self.unseen.get(word)
-        if known is None:
-            if len(self.unseen) > self.REMEMBERED:
-                self.unseen.clear()
-            known = self.unseen[word] = self._from_runs(f" {word} ")
-        return known
-
-    def _from_runs(self, framed: str) -> np.ndarray:
+        by_length = [{run: n for run, n in runs.items() if len(run) == length} for length in RUNS]
+        tables = [np.zeros((1, len(languages)))] + [self._log_frequencies(counts) for counts in (words, *by_length)]
+        self.table = np.concatenate(tables).astype(np.float32)  # row 0 says nothing
+        self.words = {word: row for row, word in enumerate(words, 1)}
+        self.runs = {run: row for row, run in enumerate((run for counts in by_length for run in counts), len(words) + 1)}
+        self.unseen: dict[str, int] = {}
+        self.known = len(self.table)
+
+    def _log_frequencies(self, counts: dict[str, list[float]]) -> np.ndarray:
+        table = np.array(list(counts.values()), float).reshape(len(counts), len(self.languages)) + 0.5
+        return np.log(table / table.sum(axis=0)) if counts else table
+
+    def row(self, word: str) -> int:
+        """The row with the word's log frequencies, or for an unseen word the mean over its character runs."""
+        found = self.words.get(word) or self.unseen.get(word)
+        if found is None:
+            found = self.unseen[word] = self.known + len(self.unseen)
+            self.table[found] = self.table[self._runs_of(f" {word} ")].mean(axis=0)
+        return found
+
+    def _runs_of(self, framed: str) -> list[int]:
         for length in RUNS:
             found = [self.runs[run] for i in range(len(framed) - length + 1)
                      if (run := framed[i:i + length]) in self.runs]
             if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages))
+                return found
+        return [0]
+
+    def evidence(self, words: list[str], counts: list[int]) -> np.ndarray:
+        """The log frequencies of all words added up, a bounded number of different words at a time."""
+        if len(self.table) == self.known:
+            self.table = np.concatenate([self.table, np.zeros((self.REMEMBERED, len(self.languages)), np.float32)])
+        total = np.zeros(len(self.languages))
+        for i in range(0, len(words), self.REMEMBERED):
+            part = words[i:i + self.REMEMBERED]
+            if len(self.unseen) + len(part) > self.REMEMBERED:
+                self.unseen.clear()
+            total += np.array(counts[i:i + self.REMEMBERED], float) @ self.table[[self.row(word) for word in part]]
+        return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share, by the mean evidence of a word.
+        """The likeliest language and its share, by the mean evidence of a word; ties go to the first in the alphabet.
 
         The share is that of a ten-word text with the same mean, so that it doesn't approach 1
         just because a text is long.
@@ -73,8 +83,7 @@ class LanguageModel:
         words = Counter(LETTERS.findall((text or "").lower()))
         if not self.languages or not any(char.isalpha() for word in words for char in word):
             return UNKNOWN, 0.0
-        total = sum(self.word(word) * n for word, n in words.items())
-        evidence = total / words.total() * min(10, words.total())
+        evidence = self.evidence(list(words), list(words.values())) / words.total() * min(10, words.total())
         shares = np.exp(evidence - evidence.max())
         best = int(shares.argmax())
         return self.languages[best], float(shares[best] / shares.sum())

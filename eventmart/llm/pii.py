@@ -13,7 +13,7 @@ import math
 import random
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,21 +47,44 @@ def passes_luhn(number: str) -> bool:
     return (sum(map(int, number[::-2])) + sum(doubled)) % 10 == 0
 
 
-#: Kinds with a fixed format: pattern and check.
+#: The characters before the @ of an email address, and what follows them.
+NAME_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Email addresses, leftmost first, looked for around each @ so that long words cost no more than others."""
+    after, at = 0, text.find("@")
+    while at >= 0:
+        start = after + len(text[after:at].rstrip(NAME_CHARS))
+        domain = DOMAIN.match(text, at) if start < at else None
+        if domain:
+            yield start, domain.end()
+        after = domain.end() if domain else at + 1
+        at = text.find("@", after)
+
+
+def matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
+    """A function that gives the places of a pattern in a text."""
+    find = re.compile(pattern).finditer
+    return lambda text: (match.span() for match in find(text))
+
+
+#: Kinds with a fixed format: where it is found, and a check.
 FORMATS = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda found: True),
-    "ip": (re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": (emails, lambda found: True),
+    "ip": (matches(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
            lambda found: all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))),
-    "card": (re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "card": (matches(r"[0-9]([\x20-]?[0-9])+"),
              lambda found: 16 <= len(number := digits(found)) <= 19 and passes_luhn(number)),
-    "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda found: 8 <= len(digits(found)) <= 15),
+    "phone": (matches(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda found: 8 <= len(digits(found)) <= 15),
 }
 #: Kinds without one: what might be such a span.
 GENERATORS = {
     "secret": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}={0,2}"),
     "number": re.compile(r"(?<![0-9A-Za-z])[0-9][0-9 ()/.-]{5,24}[0-9](?![0-9A-Za-z])"),
     "account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}\b"),
-    "address": re.compile(r"[\w.+-]+ ?[\[(] ?at ?[\])] ?[\w-]+(?: ?[\[(] ?dot ?[\])] ?[\w-]+|\.[\w-]+)+", re.I),
+    "address": re.compile(r"(?<![\w.+-])[\w.+-]+ ?[\[(] ?at ?[\])] ?[\w-]+(?: ?[\[(] ?dot ?[\])] ?[\w-]+|\.[\w-]+)+", re.I),
 }
 KINDS = [*FORMATS, *GENERATORS]
 #: A text without any of these has no span of any kind.
@@ -90,8 +113,8 @@ EXAMPLES = {
 
 def fixed_spans(text: str) -> list[Span]:
     """The spans of each kind with a fixed format, leftmost first; what fails its check is dropped."""
-    return [Span(kind, *match.span(), True, 1.0) for kind, (pattern, is_right) in FORMATS.items()
-            if kind != "email" or "@" in text for match in pattern.finditer(text) if is_right(match[0])]
+    return [Span(kind, start, end, True, 1.0) for kind, (places, is_right) in FORMATS.items()
+            for start, end in places(text) if is_right(text[start:end])]
 
 
 def candidates(text: str) -> Iterator[tuple[str, int, int]]:
@@ -120,16 +143,18 @@ class Detector(NamedTuple):
         """All spans, in order of kind and start.
 
         Of candidates that overlap one another the likeliest stays, the longest of equals; one that
-        overlaps a span of fixed format goes.
+        overlaps a span of fixed format goes. The time is in proportion to the text, whatever its words are like.
         """
         if not text or not SIGNS.search(text):
             return []
-        taken = fixed_spans(text)
+        taken, covered = fixed_spans(text), bytearray(len(text))
+        for span in taken:
+            covered[span.start:span.end] = b"\1" * (span.end - span.start)
         judged = [Span(kind, start, end, False, probability(self.trees, features(text, kind, start, end)))
                   for kind, start, end in candidates(text)]
         for span in sorted(judged, key=lambda span: (-span.score, span.start - span.end, span.start)):
-            if span.score >= self.thresholds[span.kind] and all(span.end <= other.start or other.end <= span.start
-                                                                for other in taken):
+            if span.score >= self.thresholds[span.kind] and 1 not in covered[span.start:span.end]:
+                covered[span.start:span.end] = b"\1" * (span.end - span.start)
                 taken.append(span)
         return sorted(taken, key=lambda span: (KINDS.index(span.kind), span.start))
 
@@ -208,4 +233,5 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = docs.select("doc_id", personal_spans(F.col("text"), share_detector(spark)).alias("found"))
     fixed = found.withColumn("fixed", F.expr("filter(found, s -> s.fixed)"))
     counts = [F.expr(f"size(filter(fixed, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in FORMATS]
-    return fixed.select("doc_id", *counts, F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("found").alias("spans"))
+    return fixed.select("doc_id", *counts, F.sha2(joined("fixed"), 256).alias("base_sha256"), joined("found").alias("spans"),
+                        F.size("found").cast("long").alias("n_spans"))

@@ -1,4 +1,9 @@
+import random
+import re
+import time
+
 import numpy as np
+import pytest
 
 from eventmart.llm.pii import GENERATORS, labelled, personal_spans, probability, redact, share_detector, train
 from tests.llm.rows import documents, odd_texts
@@ -18,6 +23,26 @@ def test_fixed_formats():
     assert found("1.2.3." + "9" * 5000) == []
 
 
+def test_fixed_formats_equal_plain_patterns():
+    """Leftmost matches that don't overlap, kind by kind, on texts made of the formats' own characters."""
+    from eventmart.llm.pii import FORMATS, fixed_spans
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = random.Random(12)
+    for alphabet in ("a@.-+ é", "12.. ", "0123456789- ", "+12() .-a"):
+        for _ in range(3000):
+            text = "".join(rng.choices(alphabet, k=60))
+            assert [span[:3] for span in fixed_spans(text)] == [
+                (kind, *match.span()) for kind, pattern in plain.items() for match in re.finditer(pattern, text) if FORMATS[kind][1](match[0])]
+
+
+@pytest.mark.parametrize("text", ["@ 1 " + "a" * 300_000, "1" * 300_000 + " @", "+1 555 0100 123, " * 10_000, "a.b@" * 50_000, "(at) " + "x-" * 150_000])
+def test_long_texts_take_no_longer_a_character(text):
+    start = time.process_time()
+    DETECTOR.find(text)
+    assert time.process_time() - start < 10
+
+
 def test_keys_are_found_by_their_context():
     key = "5d190bd7c06284de91015a36974748794293dd8a"
     assert found(f'so token = "{key}" then') == [("secret", key)]

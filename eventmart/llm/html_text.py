@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -22,13 +23,15 @@ from eventmart.llm.trees import Tree, fill, grow, value
 from eventmart.session import entry_point, ship_package
 from eventmart.sources.tables import read_table
 
+#: A tag's attributes. As in browsers, a quote counts only where a value begins, and a tag left open takes the rest of the page.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
 #: Comments and declarations, elements whose content is no text, tags, and text.  As in browsers, a drawing ends at the
 #: next tag that can't be in one, and the other elements at the end of the page if they are never closed.
-PARTS = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|noscript|template|textarea|select|title|iframe|object)\b.*?(?:</\1\s*>|$)
-    |<svg\b(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>
+PARTS = re.compile(rf"""<!--.*?(?:-->|$)|<[!?][^>]*+(?:>|$)|<(script|style|noscript|template|textarea|select|title|iframe|object)\b.*?(?:</\1\s*>|$)
+    |<svg\b{ATTRIBUTES}(?<=/)>
     |<svg\b(?:<foreignobject\b.*?(?:</foreignobject\s*>|$)|.)*?(?:</svg\s*>|$|(?=</?(?:article|aside|blockquote|body|div|dl|footer|h[1-6]|header|
         hr|img|li|main|menu|nav|ol|p|pre|section|table|ul)\b))
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|([^<]+|<)""", re.I | re.S | re.X)
+    |<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|$)|([^<]+|<)""", re.I | re.S | re.X)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -76,6 +79,7 @@ def region_of(tag: str, attributes: str, outer: int) -> int:
 def blocks(page: str | None) -> list[Block]:
     """The non-empty text blocks of a page, with references decoded and white space as single spaces."""
     found, block, opened, links = [], Block(0), [], 0
+    still_open: Counter = Counter()
     for match in PARTS.finditer(page or ""):
         raw, closing, tag, attributes, text = match.groups()
         if text:
@@ -90,14 +94,18 @@ def blocks(page: str | None) -> list[Block]:
                 block.pieces.append("\n")
             continue
         if closing:
-            names = [name for name, _ in opened]
-            if tag in names:
-                del opened[len(names) - 1 - names[::-1].index(tag):]
+            while still_open[tag]:
+                ended, _ = opened.pop()
+                still_open[ended] -= 1
+                if ended == tag:
+                    break
         elif tag not in VOID:
             if tag == "p" and opened and opened[-1][0] == "p":  # a paragraph ends where the next begins
                 opened.pop()
+                still_open["p"] -= 1
             outer = opened[-1][1] if opened else 0
             opened.append((tag, region_of(tag, attributes, outer) or outer))
+            still_open[tag] += 1
         found.append(block)
         block = Block(opened[-1][1] if opened else 0, heading=not closing and bool(re.fullmatch("h[1-6]", tag)))
         links = 0
@@ -128,6 +136,9 @@ LABELLED = [
     '<p>+{w4}</p><div class="related"><a href="/r">{w7}</a></div></article><footer><p>{w30}</p></footer>',
     '<body class="right-sidebar"><div class="site-header"><p>{w9}</p></div><div class="has-sidebar"><h1>+{w5}</h1><p>+{w42}</p><p>+{w24}</p></div>'
     '<div class="footer-widget"><p>{w26}</p></div></body>',
+    '<body><div class="story"><p>+{w30}</p><p>+{w14}</p></div></body>',
+    '<article><h1>+{w5}</h1><p>+{w22}</p><p>+{w3}</p></article>',
+    '<nav><a href="/">{w1}</a></nav><h1>+{w4}</h1><p>+{w35}</p><p>+{w16}</p><p>+{w9}</p>',
     '<body class="social"><article class="post category-social tags"><h1>+{w4}</h1><p>+{w36}</p><p>+{w9}</p></article>'
     '<section class="comments"><article class="comment"><p>{w24}</p></article></section></body>',
 ]

@@ -1,4 +1,7 @@
 import random
+import time
+
+import pytest
 
 from eventmart.llm.html_text import LABELLED, blocks, extract, main_text
 from eventmart.llm.trees import fill
@@ -23,6 +26,25 @@ def test_elements_left_open_do_not_take_the_article():
         assert main_text(PAGE.replace("<h1>", f"{drawing}<h1>")) == want
 
 
+def test_pages_that_end_with_the_article():
+    assert main_text('<body><div class="story"><p>One two three four five.</p><p>Six seven eight nine.</p></div></body>') == (
+        "One two three four five.\n\nSix seven eight nine.")
+    assert main_text(PAGE.replace("<footer>&copy; us</footer>", "")) == main_text(PAGE)
+
+
+def test_quotes_count_only_where_a_value_begins():
+    want = main_text(PAGE)
+    assert main_text(PAGE.replace('<a href="/x">', "<a title=it's href=x>")) == want
+    assert main_text(PAGE.replace("<h1>", '<h1 title="5"">').replace("<p>Of", "<p title='a>b'>Of")) == want
+
+
+@pytest.mark.parametrize("part", ["<b ", "<div>", "</i></x>", '<p a="', "<!", "<svg>", "<p>a"])
+def test_time_grows_with_the_page(part):
+    start = time.process_time()
+    main_text(part * (200_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
 def test_names_of_layouts_and_topics_do_not_make_an_aside():
     want = main_text(PAGE)
     assert main_text(PAGE.replace("<body>", '<body class="right-sidebar">')) == want

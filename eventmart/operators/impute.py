@@ -7,10 +7,21 @@ average).  NULL and NaN are both missing.  A column with no value keeps its NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.session import checkpoint_root
+
+#: The most values of one group that a task sorts.
+HELD = 100_000
+#: Bins of the histograms that narrow larger groups.
+BINS = 200
+#: The most groups whose bounds are sent to every task; more are joined by shuffling.
+SENT_GROUPS = 50_000
+
 
 def present(df: DataFrame, c: str) -> Column:
     """The column with NaN turned into NULL, so both count as missing."""
@@ -25,61 +36,92 @@ def select_number_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def _long(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, v) rows of the present values of ``cols``, as double."""
+def _long(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
+    """(keys, column_name, v) rows of the present values of ``cols``, as double."""
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), present(df, c).cast("double").alias("v"))
         for c in cols]))
-    return df.select(stacked.alias("r")).select("r.*").where(F.col("v").isNotNull())
+    return df.select(*(keys or []), stacked.alias("_r")).select(*(keys or []), "_r.*").where(F.col("v").isNotNull())
 
 
-def upper_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
-    """One row per column: name, exact upper median as double (NULL if none), value count.
+def _inside(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The values between the open bounds ``lo`` and ``hi`` of their group, NULL being no bound."""
+    return rows.join(groups, "_group").where(
+        (F.col("lo").isNull() | (F.col("_v") > F.col("lo"))) & (F.col("hi").isNull() | (F.col("_v") < F.col("hi"))))
 
-    The selection is distributed; no task ever holds all values of a column:
 
-    1. one aggregate gives n and an approximate bracket [lo, hi] around rank floor(n/2)
-       (``percentile_approx`` ranks are within n/accuracy of the target);
-    2. one aggregate counts the values below ``lo`` and checks that rank floor(n/2) lies
-       inside the bracket (otherwise the bracket widens to the whole column);
-    3. the distinct values inside the bracket, at most a few n/accuracy of them plus ties
-       at its ends, are counted and the one reaching the target rank is taken.
+def _narrowed(rows: DataFrame, groups: DataFrame, near: Callable[[DataFrame], DataFrame], accuracy: int) -> DataFrame:
+    """``groups`` with their median, or with closer bounds around it.
+
+    A histogram with ``BINS`` bins of about equal counts is made of each group's values between its bounds.
+    The bins around the wanted place give the next bounds. Counting what lies below, at and between them
+    tells where the place really is, so an inexact histogram costs time and never changes the result.
+    """
+    edges = [i / BINS for i in range(BINS + 1)]
+    histograms = _inside(rows, near(groups)).groupBy("_group").agg(F.percentile_approx("_v", edges, accuracy).alias("edges"))
+    bin_ = F.floor(F.col("place") * BINS / F.col("inside")).cast("int")
+    bounded = groups.join(histograms, "_group").select(
+        *groups.columns, F.get("edges", F.greatest(bin_ - 1, F.lit(0))).alias("low"),
+        F.get("edges", F.least(bin_ + 2, F.lit(BINS))).alias("high"))
+    v, low, high, place = F.col("_v"), F.col("low"), F.col("high"), F.col("place")
+    counted = _inside(rows, near(bounded)).groupBy(*bounded.columns).agg(
+        F.count_if(v < low).alias("to_low"), F.count_if(v <= low).alias("through_low"),
+        F.count_if((v < high) | (v <= low)).alias("to_high"), F.count_if(v <= high).alias("through_high"))
+    below, above = place < F.col("to_low"), place >= F.col("through_high")
+    at_low, at_high = place < F.col("through_low"), place >= F.col("to_high")
+
+    def pick(if_below, if_above, if_between):
+        return F.when(below, if_below).when(above, if_above).otherwise(if_between)
+
+    return counted.select(
+        "_group", "values", pick(place, place - F.col("through_high"), place - F.col("through_low")).alias("place"),
+        pick(F.col("to_low"), F.col("inside") - F.col("through_high"), F.col("to_high") - F.col("through_low")).alias("inside"),
+        pick(F.col("lo"), high, low).alias("lo"), pick(low, F.col("hi"), high).alias("hi"),
+        F.when(below | above, None).when(at_low, low).when(at_high, high).alias("median"))
+
+
+def medians_by_group(df: DataFrame, keys: list[str], value: str, held: int = HELD, accuracy: int = 10000) -> DataFrame:
+    """``keys, median, values``: each group's exact upper median and number of present values.
+
+    Groups of up to ``held`` values are sorted, each in one task. All larger ones are narrowed at once, about
+    sixtyfold in each pass over the table, until so few values are left between their bounds. So no task ever
+    holds more than ``held`` values of a group, whatever share of the table it has. NULL keys form groups, too.
+    Groups without any value have no row.
     """
-    values = _long(df, cols)
-    margin = 3.0 / accuracy
-    probs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
-    bounds = (values.groupBy("column_name")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx("v", probs, accuracy).alias("b"))
-              .select("column_name", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")))
-    bounds = bounds.withColumn("k", F.floor(F.col("n") / 2))
-    below = (values.join(F.broadcast(bounds), "column_name")
-             .groupBy("column_name")
-             .agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"),
-                  F.count(F.when(F.col("v") <= F.col("hi"), 1)).alias("through_hi")))
-    checked = bounds.join(below, "column_name").select(
-        "column_name", "n", "k",
-        F.when((F.col("below") <= F.col("k")) & (F.col("k") < F.col("through_hi")),
-               F.col("lo")).alias("lo"),
-        F.when((F.col("below") <= F.col("k")) & (F.col("k") < F.col("through_hi")),
-               F.col("hi")).alias("hi"),
-        F.when((F.col("below") <= F.col("k")) & (F.col("k") < F.col("through_hi")),
-               F.col("below")).otherwise(F.lit(0)).alias("below"))
-    inside = (values.join(F.broadcast(checked), "column_name")
-              .where(F.col("lo").isNull() | F.col("v").between(F.col("lo"), F.col("hi")))
-              .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
-    order = Window.partitionBy("column_name").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.join(F.broadcast(checked.select("column_name", "k", "below")), "column_name")
-              .withColumn("through", F.col("below") + F.sum("c").over(order))
-              .where(F.col("through") > F.col("k"))
-              .groupBy("column_name").agg(F.min("v").alias("median")))
+    checkpoint_root(df.sparkSession)
+    rows = df.select(F.struct(*keys).alias("_group"), present(df, value).alias("_v")).where("_v is not null")
+    kind = rows.schema["_v"].dataType
+    large = rows.groupBy("_group").agg(F.count("*").alias("values")).where(F.col("values") > held).select(
+        "_group", "values", F.floor(F.col("values") / 2).alias("place"), F.col("values").alias("inside"),
+        F.lit(None).cast(kind).alias("lo"), F.lit(None).cast(kind).alias("hi"), F.lit(None).cast(kind).alias("median")).checkpoint()
+    count = large.count()
+
+    def near(groups: DataFrame) -> DataFrame:
+        return F.broadcast(groups) if count <= SENT_GROUPS else groups
+
+    def middle(place: Column) -> Column:
+        return F.get(F.sort_array(F.collect_list("_v")), place.cast("int"))
+
+    small = rows.join(near(large.select("_group")), "_group", "left_anti") if count else rows
+    found = small.groupBy("_group").agg(middle(F.floor(F.count("*") / 2)).alias("median"), F.count("*").alias("values"))
+    unfinished = (F.col("median").isNull()) & (F.col("inside") > held)
+    while count:
+        step = _narrowed(rows, large, near, accuracy).checkpoint()
+        found = found.union(step.where("median is not null").select("_group", "median", "values"))
+        last = step.where(F.col("median").isNull() & ~unfinished)
+        found = found.union(_inside(rows, near(last)).groupBy("_group", "values", "place").agg(
+            F.sort_array(F.collect_list("_v")).alias("left")).select("_group", F.get("left", F.col("place").cast("int")), "values"))
+        large = step.where(unfinished)
+        count = large.count()
+    return found.select("_group.*", "median", "values")
+
+
+def upper_medians(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per column: name, exact upper median as double (NULL if none), value count."""
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
                                             "column_name string, _pos int")
-    out = (names.join(bounds.select("column_name", "n"), "column_name", "left")
-           .join(ranked, "column_name", "left").orderBy("_pos"))
-    return out.select("column_name", F.col("median").cast("double").alias("median"),
-                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("values"))
+    out = names.join(medians_by_group(_long(df, cols), ["column_name"], "v"), "column_name", "left").orderBy("_pos")
+    return out.select("column_name", "median", F.coalesce("values", F.lit(0)).cast("bigint").alias("values"))
 
 
 def approx_upper_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
@@ -131,3 +173,19 @@ def impute_median(df: DataFrame, cols: list[str], keep: list[str] | None = None)
         fill = F.lit(fills.get(c)).cast(dtype)
         out.append(F.coalesce(present(df, c), fill).cast(dtype).alias(c))
     return df.select(*(keep or []), *out)
+
+
+def impute_group_median(df: DataFrame, groups: list[str], cols: list[str], keep: list[str] | None = None) -> DataFrame:
+    """``impute_median`` with the median of the row's own group, as given by the columns ``groups``.
+
+    A group without any value of a column takes the median of the whole column.  Rows whose group is NULL
+    form a group.
+    """
+    overall = {r.column_name: r.median for r in upper_medians(df, cols).collect()}
+    medians = medians_by_group(_long(df, cols, groups), [*groups, "column_name"], "v")
+    fills = medians.groupBy(F.struct(*groups).alias("_of")).agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("median"))).alias(f"_fill_{i}") for i, c in enumerate(cols)])
+    joined = df.withColumn("_of", F.struct(*groups)).join(fills, "_of", "left")
+    filled = [F.coalesce(present(df, c), F.col(f"_fill_{i}").cast(df.schema[c].dataType),
+                         F.lit(overall[c]).cast(df.schema[c].dataType)).alias(c) for i, c in enumerate(cols)]
+    return joined.select(*(keep or []), *filled)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators.impute import (approx_upper_medians, impute_median, missing_profile,
-                                        select_number_columns, upper_medians)
+from eventmart.operators.impute import (approx_upper_medians, impute_group_median, impute_median,
+                                        missing_profile, select_number_columns, upper_medians)
 from eventmart.schemas import PASSENGER_NUMBERS
 from eventmart.sources.tables import read_table
 from eventmart.session import entry_point
@@ -46,6 +46,27 @@ IMPUTE_PASSENGERS_SQL = "WITH m AS (" + "\nUNION ALL\n".join(
     + "\nFROM passengers"
 
 
+@entry_point
+def run_impute_passengers_by_class(spark, tables_dir):
+    """Age and fare with missing values filled by the upper median of the passenger's class.
+
+    Fares differ several times between classes, so the median of all passengers fits few of them.
+    """
+    return impute_group_median(_passengers(spark, tables_dir), ["Pclass"], ["Age", "Fare"], keep=["passenger_id", "Pclass"])
+
+
+IMPUTE_PASSENGERS_BY_CLASS_SQL = """
+WITH p AS (SELECT passenger_id, Pclass, CASE WHEN NOT isnan(Age) THEN Age END AS Age, CASE WHEN NOT isnan(Fare) THEN Fare END AS Fare
+           FROM passengers),
+own AS (SELECT Pclass, list_sort(list(Age) FILTER (WHERE Age IS NOT NULL))[count(Age) // 2 + 1] AS age,
+               list_sort(list(Fare) FILTER (WHERE Fare IS NOT NULL))[count(Fare) // 2 + 1] AS fare FROM p GROUP BY Pclass),
+every AS (SELECT list_sort(list(Age) FILTER (WHERE Age IS NOT NULL))[count(Age) // 2 + 1] AS age,
+                 list_sort(list(Fare) FILTER (WHERE Fare IS NOT NULL))[count(Fare) // 2 + 1] AS fare FROM p)
+SELECT passenger_id, p.Pclass, COALESCE(p.Age, own.age, every.age) AS Age, COALESCE(p.Fare, own.fare, every.fare) AS Fare
+FROM p JOIN own ON p.Pclass IS NOT DISTINCT FROM own.Pclass CROSS JOIN every
+"""
+
+
 @entry_point
 def run_passenger_missing_profile(spark, tables_dir):
     """NULL and NaN counts per numeric passenger column."""

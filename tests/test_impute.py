@@ -3,8 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.operators.impute import (approx_upper_medians, impute_median, missing_profile,
-                                        upper_medians)
+from eventmart.operators.impute import (approx_upper_medians, impute_group_median, impute_median,
+                                        medians_by_group, missing_profile, upper_medians)
 
 NAN = float("nan")
 
@@ -63,7 +63,8 @@ def test_passenger_queries_match_sql(spark, sf001, duck_sf001, odd, duck_odd):
     from eventmart.plans import passengers as P
     from tests.compare import assert_same
     for folder, con in ((sf001, duck_sf001), (odd, duck_odd)):
-        for name in ("passenger_upper_medians", "impute_passengers", "passenger_missing_profile"):
+        for name in ("passenger_upper_medians", "impute_passengers", "passenger_missing_profile",
+                     "impute_passengers_by_class"):
             assert_same(getattr(P, "run_" + name)(spark, folder), con,
                         getattr(P, name.upper() + "_SQL"))
 
@@ -115,3 +116,38 @@ def test_passengers_without_a_label_are_scored_but_not_learnt_from(spark):
     # Learnt from labels made up for the missing ones, the model would miss the rule.
     right = scored.where("Survived is not null").where("prediction = Survived").count()
     assert right > 270
+
+
+@pytest.mark.parametrize("sent", [50_000, 0])
+def test_medians_of_all_groups_equal_sorting(spark, monkeypatch, sent):
+    import random
+    monkeypatch.setattr("eventmart.operators.impute.SENT_GROUPS", sent)
+    rng = random.Random(17)
+    groups = {
+        ("wide", 1): [rng.lognormvariate(0, 40) * rng.choice([-1, 1]) for _ in range(6000)],
+        ("ties", 1): [5.0] * 2500 + [float(i) for i in range(6, 2506)],  # the first value after the ties is the median
+        ("same", 1): [7.0] * 3000,
+        ("two", 1): [1.0] * 1500 + [2.0] * 1500,
+        (None, 1): [rng.random() for _ in range(2001)],
+        ("small", None): [3.0, 1.0, 2.0, 4.0],
+        ("one", 2): [9.0],
+    }
+    rows = [(name, part, v) for (name, part), values in groups.items() for v in values]
+    rows += [("small", None, None), ("small", None, NAN), ("none", 1, None)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "name string, part int, values double")
+    found = {(r[0], r[1]): (r[2], r[3]) for r in medians_by_group(df, ["name", "part"], "values", held=20, accuracy=500).collect()}
+    assert found == {key: (sorted(values)[len(values) // 2], len(values)) for key, values in groups.items()}
+
+
+def test_medians_of_an_empty_table(spark):
+    assert medians_by_group(spark.createDataFrame([], "a int, v int"), ["a"], "v").count() == 0
+
+
+def test_missing_values_take_the_median_of_their_group(spark):
+    rows = [("a", 1.0, 1), ("a", 3.0, None), ("a", None, 5), (None, 8.0, 2), (None, NAN, 2), ("b", None, 7)]
+    df = spark.createDataFrame(rows, "kind string, x double, y long")
+    out = impute_group_median(df, ["kind"], ["x", "y"], keep=["kind"])
+    assert dict(out.dtypes) == {"kind": "string", "x": "double", "y": "bigint"}
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [("a", 1.0, 1), ("a", 3.0, 5), ("a", 3.0, 5), (None, 8.0, 2), (None, 8.0, 2), ("b", 3.0, 7)], key=str)

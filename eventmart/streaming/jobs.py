@@ -233,19 +233,21 @@ def start_dedup(spark: SparkSession, raw_root: str, out_root: str, checkpoint: s
                          F.col("archive_file"), *[F.col(c) for c in fields])
         first = flat.groupBy("id").agg(F.min_by(F.struct(*fields), order).alias("r"))
         rows = first.select("id", *[F.col(f"r.{c}").alias(c) for c in fields]).withColumn(
-            "event_date", event_date(event_ts(F.col("created_at"))))
+            "event_date", event_date(event_ts(F.col("created_at")))).persist(StorageLevel.MEMORY_AND_DISK)
         days = [r.event_date for r in rows.select("event_date").distinct().collect()]
+        fresh = rows
         try:
             seen = (bspark.read.parquet(out_root)
                     .where(F.col("event_date").isin(days) & (F.col("batch") < batch_id))
                     .select("id"))
-            rows = rows.join(seen, "id", "left_anti")
+            fresh = rows.join(seen, "id", "left_anti")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) \
                     and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch").parquet(out_root))
+        rows.unpersist()
 
     stream = record_stream(spark, raw_root, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint),

@@ -1,15 +1,16 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-Spark counts the n-grams of a bounded sample of trusted texts.  Every task then looks the words of its
-texts up in these counts, so that no row per word is ever shuffled.  A text is kept unless its perplexity is above what trusted texts of
-its language have.
+Spark counts the n-grams of all trusted texts.  While the counts are few, every task looks the words of its texts up in a
+copy of them; larger ones stay a distributed table that the words are joined with.  Both ways give the same scores.  A text is
+kept unless its perplexity is above what trusted texts of its language have.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,16 @@ QUANTILE, SLACK = 0.995, 0.25
 OTHER = "other"
 #: Words scored at once.
 PART = 200_000
+#: Up to so many different runs of three words, every task gets a copy of the counts.
+HELD = 2_500_000
+#: What texts begin and end with. No word has a space in it.
+START, END = "<s> ", "</s> "
 
 
 def trigrams(text: Column) -> Column:
     """The hashes of the words of a text, with two starts before them and an end after them."""
     words = F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+")
-    marked = F.concat(F.array(F.lit("<s>"), F.lit("<s>")), words, F.array(F.lit("</s>")))
+    marked = F.concat(F.array(F.lit(START), F.lit(START)), words, F.array(F.lit(END)))
     return F.transform(marked, lambda word: F.xxhash64(word))
 
 
@@ -138,15 +143,21 @@ def written(grams: DataFrame) -> DataFrame:
     return grams.sparkSession.read.schema(grams.schema).parquet(path)
 
 
-def learn(trusted: DataFrame) -> Model:
-    """A model of the texts of ``trusted``, which has about two numbers for each different run of up to three words.
-
-    Trigrams are counted; shorter n-grams by the number of words that they follow. Counting is left to Spark;
-    the counts come to the driver, so ``trusted`` has to be of bounded size.
-    """
+def counted(trusted: DataFrame) -> dict[str, DataFrame]:
+    """``n`` of each run of one to three words: trigrams are counted, shorter ones by the number of words that they follow."""
     three = written(spread(trusted).groupBy("a", "b", "c").agg(F.count("*").alias("n")))
     two = written(three.groupBy("b", "c").agg(F.count("*").alias("n")))
-    one = two.groupBy("c").agg(F.count("*").alias("n"))
+    return {"one": two.groupBy("c").agg(F.count("*").alias("n")), "two": two, "three": three}
+
+
+def learn(trusted: DataFrame) -> Model:
+    """A model of the texts of ``trusted`` in memory."""
+    return held(counted(trusted))
+
+
+def held(grams: dict[str, DataFrame]) -> Model:
+    """The model of these counts, which has about two numbers for each of them and comes to the driver."""
+    one, two, three = grams["one"], grams["two"], grams["three"]
     tables = {}
     for name, grams, words in (("one", one, ["c"]), ("two", two, ["b", "c"]), ("three", three, ["a", "b", "c"])):
         taken = discounts(grams)
@@ -187,24 +198,69 @@ def word_scores(docs: DataFrame, model: Model) -> DataFrame:
     return rows.groupBy("doc_id", "lang").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, sample: int = 1500) -> DataFrame:
+def weights(grams: dict[str, DataFrame]) -> tuple[DataFrame, float, float]:
+    """``key, weight`` of each counted run of words; the weight of any word, and that of a text's start.
+
+    The log10 probability of a text is the sum of the weights of its runs: each has what it adds to the probability
+    that its shorter runs give, and what it leaves to those when it is the context of the next word.
+    """
+    one, two, three = grams["one"], grams["two"], grams["three"]
+
+    def contexts(counts: DataFrame, *words: str) -> DataFrame:
+        taken = discounts(counts)
+        return counts.withColumn("own", F.col("n") - taken).groupBy(*words).agg(
+            F.sum("n").alias("total"), ((F.sum("n") - F.sum("own")) / F.sum("n")).alias("rest"))
+
+    whole = contexts(one).join(one.agg(F.count("*").alias("words"))).first()
+    if not whole.words:
+        return grams["one"].select(F.col("c").alias("key"), F.lit(0.0).alias("weight")), 0.0, 0.0
+    unknown = whole.rest / (whole.words + 1)
+    p1 = one.select("c", ((F.col("n") - discounts(one)) / whole.total + unknown).alias("p1"))
+    after_one, after_two = contexts(two, "b"), written(contexts(three, "a", "b"))
+    p2 = written(two.withColumn("own", F.col("n") - discounts(two)).join(after_one, "b").join(p1, "c").select(
+        "b", "c", (F.col("own") / F.col("total") + F.col("rest") * F.col("p1")).alias("p2"), (F.col("rest") * F.col("p1")).alias("shorter")))
+    p3 = three.withColumn("own", F.col("n") - discounts(three)).join(after_two, ["a", "b"]).join(p2.drop("shorter"), ["b", "c"])
+    shorter = F.col("rest") * F.col("p2")
+    a, b, c = map(F.col, "abc")
+    parts = [p1.select(c.alias("key"), F.log10(F.col("p1") / unknown).alias("weight")), after_one.select(b, F.log10("rest")),
+             p2.select(gram(b, c), F.log10(F.col("p2") / F.col("shorter"))), after_two.select(gram(a, b), F.log10("rest")),
+             p3.select(gram(a, b, c), F.log10((F.col("own") / F.col("total") + shorter) / shorter))]
+    table = reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("weight").alias("weight"))
+    start = F.xxhash64(F.lit(START))
+    first = after_one.where(b == start).select("rest").union(after_two.where((a == start) & (b == start)).select("rest"))
+    return table, math.log10(unknown), sum(math.log10(row.rest) for row in first.collect())
+
+
+def joined_scores(docs: DataFrame, grams: dict[str, DataFrame]) -> DataFrame:
+    """What ``word_scores`` returns, from counts of any size: the runs of words of all texts are joined with their weights."""
+    table, word, start = weights(grams)
+    size = F.size(trigrams(F.col("text"))) - 2
+    texts = docs.select("doc_id", "lang", size.cast("long").alias("n_words"), (size * F.lit(word) + F.lit(start)).alias("total"))
+    a, b, c = map(F.col, "abc")
+    runs = spread(docs, "doc_id", "lang").select("doc_id", "lang", F.explode(F.array(c, gram(b, c), gram(a, b, c))).alias("key"))
+    found = runs.join(table, "key").groupBy("doc_id", "lang").agg(F.sum("weight").alias("total"))
+    return texts.union(found.select("doc_id", "lang", F.lit(0).cast("long"), "total")).groupBy("doc_id", "lang").agg(
+        F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+
+
+def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``perplexity`` and ``keep`` for each (doc_id, lang) of ``docs``.
 
-    ``trusted`` has the ids of good texts.  About ``sample`` of them in each language, from one half by
-    the hash of their ids, train the model, and all of that half in rarer languages; the others show what
-    perplexity is usual in each language.  A language without any is judged by all of them.  An empty or null text has only its end to score.
-    Rows that share doc_id and lang are scored together.
+    ``trusted`` has the ids of good texts.  The hash of its id puts each text in one of two halves, and the trusted texts of one
+    half train the model that scores the other.  So all of them train, and as none is scored by a model that knows it, all of them
+    show what perplexity is usual in their language.  A language without any is judged by all of them.  An empty or null text has only
+    its end to score.  Rows that share doc_id and lang are scored together.
     """
-    ids = trusted.select("doc_id").distinct().withColumn("order", F.xxhash64("doc_id"))
-    half = docs.select("doc_id", F.coalesce("lang", F.lit(OTHER)).alias("group")).join(ids.where("order % 2 = 0"), "doc_id")
-    sizes = half.groupBy("group").agg(F.count("*").alias("size"))  # a row per language
-    place = F.pmod("order", F.lit(1_000_000)) / 1_000_000
-    chosen = half.join(F.broadcast(sizes), "group").where(place * F.col("size") < sample).select("doc_id").distinct()
-    chosen = F.broadcast(stored(chosen))
-    model = learn(docs.join(chosen, "doc_id", "left_semi").select("text"))
-    scored = stored(word_scores(docs, model))
+    ids = trusted.select("doc_id").distinct()
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    scores = []
+    for own in (0, 1):
+        grams = counted(docs.where(half != own).join(ids, "doc_id", "left_semi").select("text"))
+        scored = docs.where(half == own)
+        scores.append(word_scores(scored, held(grams)) if grams["three"].count() <= HELD else joined_scores(scored, grams))
+    scored = stored(scores[0].union(scores[1]))
     mean = -F.col("total") / F.col("n_words")
-    usual = scored.join(ids, "doc_id", "left_semi").join(chosen, "doc_id", "left_anti")
+    usual = scored.join(ids, "doc_id", "left_semi")
     language = F.coalesce("lang", F.lit(OTHER))
     groups = usual.select(F.explode(F.array_distinct(F.array(language, F.lit(OTHER)))).alias("group"), "n_words", mean.alias("mean"))
     medians = groups.groupBy("group").agg(F.percentile_approx("mean", 0.5).alias("median"))

@@ -3,9 +3,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from eventmart.llm.quality import Counts, judge, learn, run_source_quality, word_scores
+from eventmart.llm.quality import Counts, counted, joined_scores, judge, learn, run_source_quality, word_scores
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -54,6 +55,9 @@ def test_equals_the_smoothing_written_out(spark):
         runs = list(zip(framed(text), framed(text)[1:], framed(text)[2:]))
         assert found[i].n_words == len(runs)
         assert math.isclose(found[i].total, sum(math.log10(probability(*run)) for run in runs), rel_tol=1e-5)
+    joined = {row.doc_id: row for row in joined_scores(documents(spark, texts), counted(documents(spark, known))).collect()}
+    assert {i: row.n_words for i, row in joined.items()} == {i: row.n_words for i, row in found.items()}
+    assert all(math.isclose(row.total, found[i].total, rel_tol=1e-5) for i, row in joined.items())
 
 
 def test_long_texts_are_scored_in_parts_with_the_same_result(spark, monkeypatch):
@@ -89,10 +93,20 @@ def test_a_rare_language_has_training_texts_of_its_own(spark):
     texts = good + noise + [sentence(rng, "en", 80) for _ in range(1500)]
     docs = documents(spark, texts, ["de"] * 80 + ["en"] * 1500)
     trusted = docs.where("doc_id < 60 or lang = 'en'").select("doc_id")
-    found = {row.doc_id: row for row in judge(docs, trusted, sample=20).where("lang = 'de'").collect()}
+    found = {row.doc_id: row for row in judge(docs, trusted).where("lang = 'de'").collect()}
     assert sum(found[i].keep for i in range(60)) >= 58 and not any(found[i].keep for i in range(60, 80))
 
 
+@pytest.mark.parametrize("held", [0, 10**6])
+def test_every_trusted_text_trains(spark, monkeypatch, held):
+    monkeypatch.setattr("eventmart.llm.quality.HELD", held)
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(12)]
+    docs = documents(spark, texts * 9)  # the first twelve are trusted, and each has copies in both halves
+    found = judge(docs, spark.range(12).withColumnRenamed("id", "doc_id")).where("doc_id >= 12")
+    best = found.groupBy(F.col("doc_id") % 12).agg(F.min("perplexity").alias("least"), F.max("perplexity").alias("most")).collect()
+    assert len(best) == 12 and all(row.least < 0.6 * row.most for row in best)
+
+
 def test_without_trusted_texts_everything_stays(spark):
     docs = documents(spark, ["a b", "a b", None])
     assert all(row.keep for row in judge(docs, spark.range(0).withColumnRenamed("id", "doc_id")).collect())

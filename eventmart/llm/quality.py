@@ -1,24 +1,25 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-Spark counts the n-grams of all trusted texts.  While the counts are few, every task looks the words of its texts up in a
-copy of them; larger ones stay a distributed table that the words are joined with.  Both ways give the same scores.  A text is
+Spark counts the n-grams of all trusted texts.  While these are few, every task looks the words of its texts up in a copy of
+the counts; else the counts stay spread over the tasks, and the words are sent to them.  Both ways give the same scores.  A text is
 kept unless its perplexity is above what trusted texts of its language have.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.llm import middle_words
 from eventmart.llm.components import stored
-from eventmart.session import entry_point, run_folder, ship_package
+from eventmart.llm.middle_words import amounts, gram, written
+from eventmart.session import entry_point, ship_package
 from eventmart.sources.tables import read_table
 
 #: Words of usual perplexity that every text is taken to have beside its own, so that a few
@@ -30,8 +31,8 @@ QUANTILE, SLACK = 0.995, 0.25
 OTHER = "other"
 #: Words scored at once.
 PART = 200_000
-#: Up to so many different runs of three words, every task gets a copy of the counts.
-HELD = 2_500_000
+#: Up to so many characters of trusted text, every task gets a copy of the counts.
+HELD = 15_000_000
 #: What texts begin and end with. No word has a space in it.
 START, END = "<s> ", "</s> "
 
@@ -50,17 +51,6 @@ def spread(docs: DataFrame, *keys: str) -> DataFrame:
     return hashed.select(*keys, F.inline(shifted)).toDF(*keys, "a", "b", "c")
 
 
-def gram(*words):
-    """The key of a run of words from their hashes, given as columns or as numpy arrays of unsigned integers."""
-    key = words[0]
-    for word in words[1:]:
-        if isinstance(key, Column):
-            key = F.shiftleft(key, 21).bitwiseOR(F.shiftrightunsigned(key, 43)).bitwiseXOR(word)
-        else:
-            key = (key << np.uint64(21) | key >> np.uint64(43)) ^ word
-    return key
-
-
 class Counts:
     """Numbers by key, in a few bytes a key since every executor gets a copy.
 
@@ -130,24 +120,15 @@ class Model:
 
 def discounts(grams: DataFrame) -> Column:
     """What to take off each count ``n``: one amount for counts of one, of two, and of three or more."""
-    n = grams.agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5)]).first()
-    share = n.n1 / max(1, n.n1 + 2 * n.n2)
-    off = [min(k, max(0.1, k - (k + 1) * share * n[k] / max(1, n[k - 1]))) for k in range(1, 4)]
+    off = amounts(list(grams.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()))
     return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
-def written(grams: DataFrame) -> DataFrame:
-    """``grams`` as a table in the shared folder. Few different words make up all n-grams, so Parquet packs them well."""
-    path = run_folder(grams.sparkSession, "ngrams")
-    grams.write.parquet(path)
-    return grams.sparkSession.read.schema(grams.schema).parquet(path)
-
-
 def counted(trusted: DataFrame) -> dict[str, DataFrame]:
     """``n`` of each run of one to three words: trigrams are counted, shorter ones by the number of words that they follow."""
-    three = written(spread(trusted).groupBy("a", "b", "c").agg(F.count("*").alias("n")))
-    two = written(three.groupBy("b", "c").agg(F.count("*").alias("n")))
-    return {"one": two.groupBy("c").agg(F.count("*").alias("n")), "two": two, "three": three}
+    three = written(spread(trusted).groupBy("a", "b", "c").agg(F.count("*").alias("n")), "ngrams")
+    two = written(three.groupBy("b", "c").agg(F.count("*").alias("n")), "ngrams")
+    return {"one": two.groupBy("c").agg(F.count("*").alias("n")), "two": two, "three": three, "texts": trusted}
 
 
 def learn(trusted: DataFrame) -> Model:
@@ -198,49 +179,9 @@ def word_scores(docs: DataFrame, model: Model) -> DataFrame:
     return rows.groupBy("doc_id", "lang").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
 
 
-def weights(grams: dict[str, DataFrame]) -> tuple[DataFrame, float, float]:
-    """``key, weight`` of each counted run of words; the weight of any word, and that of a text's start.
-
-    The log10 probability of a text is the sum of the weights of its runs: each has what it adds to the probability
-    that its shorter runs give, and what it leaves to those when it is the context of the next word.
-    """
-    one, two, three = grams["one"], grams["two"], grams["three"]
-
-    def contexts(counts: DataFrame, *words: str) -> DataFrame:
-        taken = discounts(counts)
-        return counts.withColumn("own", F.col("n") - taken).groupBy(*words).agg(
-            F.sum("n").alias("total"), ((F.sum("n") - F.sum("own")) / F.sum("n")).alias("rest"))
-
-    whole = contexts(one).join(one.agg(F.count("*").alias("words"))).first()
-    if not whole.words:
-        return grams["one"].select(F.col("c").alias("key"), F.lit(0.0).alias("weight")), 0.0, 0.0
-    unknown = whole.rest / (whole.words + 1)
-    p1 = one.select("c", ((F.col("n") - discounts(one)) / whole.total + unknown).alias("p1"))
-    after_one, after_two = contexts(two, "b"), written(contexts(three, "a", "b"))
-    p2 = written(two.withColumn("own", F.col("n") - discounts(two)).join(after_one, "b").join(p1, "c").select(
-        "b", "c", (F.col("own") / F.col("total") + F.col("rest") * F.col("p1")).alias("p2"), (F.col("rest") * F.col("p1")).alias("shorter")))
-    p3 = three.withColumn("own", F.col("n") - discounts(three)).join(after_two, ["a", "b"]).join(p2.drop("shorter"), ["b", "c"])
-    shorter = F.col("rest") * F.col("p2")
-    a, b, c = map(F.col, "abc")
-    parts = [p1.select(c.alias("key"), F.log10(F.col("p1") / unknown).alias("weight")), after_one.select(b, F.log10("rest")),
-             p2.select(gram(b, c), F.log10(F.col("p2") / F.col("shorter"))), after_two.select(gram(a, b), F.log10("rest")),
-             p3.select(gram(a, b, c), F.log10((F.col("own") / F.col("total") + shorter) / shorter))]
-    table = reduce(DataFrame.union, parts).groupBy("key").agg(F.sum("weight").alias("weight"))
-    start = F.xxhash64(F.lit(START))
-    first = after_one.where(b == start).select("rest").union(after_two.where((a == start) & (b == start)).select("rest"))
-    return table, math.log10(unknown), sum(math.log10(row.rest) for row in first.collect())
-
-
 def joined_scores(docs: DataFrame, grams: dict[str, DataFrame]) -> DataFrame:
-    """What ``word_scores`` returns, from counts of any size: the runs of words of all texts are joined with their weights."""
-    table, word, start = weights(grams)
-    size = F.size(trigrams(F.col("text"))) - 2
-    texts = docs.select("doc_id", "lang", size.cast("long").alias("n_words"), (size * F.lit(word) + F.lit(start)).alias("total"))
-    a, b, c = map(F.col, "abc")
-    runs = spread(docs, "doc_id", "lang").select("doc_id", "lang", F.explode(F.array(c, gram(b, c), gram(a, b, c))).alias("key"))
-    found = runs.join(table, "key").groupBy("doc_id", "lang").agg(F.sum("weight").alias("total"))
-    return texts.union(found.select("doc_id", "lang", F.lit(0).cast("long"), "total")).groupBy("doc_id", "lang").agg(
-        F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+    """What ``word_scores`` returns, with the counts spread over the tasks."""
+    return middle_words.scores(docs, grams["texts"])
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -255,9 +196,10 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     scores = []
     for own in (0, 1):
-        grams = counted(docs.where(half != own).join(ids, "doc_id", "left_semi").select("text"))
+        known = docs.where(half != own).join(ids, "doc_id", "left_semi").select("text")
         scored = docs.where(half == own)
-        scores.append(word_scores(scored, held(grams)) if grams["three"].count() <= HELD else joined_scores(scored, grams))
+        few = (known.agg(F.sum(F.char_length("text"))).first()[0] or 0) <= HELD
+        scores.append(word_scores(scored, learn(known)) if few else joined_scores(scored, {"texts": known}))
     scored = stored(scores[0].union(scores[1]))
     mean = -F.col("total") / F.col("n_words")
     usual = scored.join(ids, "doc_id", "left_semi")

@@ -107,6 +107,20 @@ def test_every_trusted_text_trains(spark, monkeypatch, held):
     assert len(best) == 12 and all(row.least < 0.6 * row.most for row in best)
 
 
+def test_spread_counts_leave_few_shuffle_files(spark, monkeypatch):
+    monkeypatch.setattr("eventmart.llm.quality.HELD", 0)
+    rng = random.Random(19)
+    texts = [" ".join(f"{rng.randrange(10**6)}" for _ in range(200)) for _ in range(1000)]
+
+    def size():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    before = size()
+    judge(documents(spark, texts), spark.range(1000).withColumnRenamed("id", "doc_id")).count()
+    assert size() - before < sum(map(len, texts))
+
+
 def test_without_trusted_texts_everything_stays(spark):
     docs = documents(spark, ["a b", "a b", None])
     assert all(row.keep for row in judge(docs, spark.range(0).withColumnRenamed("id", "doc_id")).collect())
